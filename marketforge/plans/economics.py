@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketforge.operators import analysis as an
 from marketforge.operators import candles as cn
 from marketforge.operators import labor as lb
 from marketforge.operators import pricing as pr
@@ -281,3 +282,79 @@ def recipe_quarantine(spark: SparkSession, data_dir: str, clean_path: str | None
     clean, quarantine = rc.recipe_quarantine_checks(t.recipes, t.buildings, t.materials)
     write_and_read(spark, clean, clean_path, "recipes_clean")
     return write_and_read(spark, quarantine, quarantine_path, "recipes_quarantine")
+
+
+# What-if analyses -----------------------------------------------------------
+
+def efficiency_sweep(spark: SparkSession, data_dir: str,
+                     efficiencies: tuple[float, ...] = (0.5, 0.75, 1.0, 1.25, 1.4, 1.5, 1.75, 2.0),
+                     cx: str = "CI1", buy: str = "BID", sell: str = "ASK") -> DataFrame:
+    """Profitability of every recipe output across a range of efficiencies."""
+    return an.efficiency_sweep(_econ(spark, data_dir, cx, buy, sell).profitability(), list(efficiencies))
+
+
+def breakeven_efficiency(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID",
+                         sell: str = "ASK") -> DataFrame:
+    """Efficiency at which each recipe output stops losing money."""
+    return an.breakeven_efficiency(_econ(spark, data_dir, cx, buy, sell).profitability())
+
+
+def building_best_recipe(spark: SparkSession, data_dir: str, efficiency: float = 1.0,
+                         cx: str = "CI1", buy: str = "BID", sell: str = "ASK") -> DataFrame:
+    """The most profitable recipe output of each building."""
+    return an.building_best_recipe(_econ(spark, data_dir, cx, buy, sell).rescaled(efficiency))
+
+
+def cheapest_producer(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID",
+                      sell: str = "ASK") -> DataFrame:
+    """The cheapest recipe for each good, compared with buying it."""
+    e = _econ(spark, data_dir, cx, buy, sell)
+    return an.cheapest_producer(e.profitability(), e.prices())
+
+
+def building_construction_cost(spark: SparkSession, data_dir: str, cx: str = "CI1",
+                               buy: str = "BID") -> DataFrame:
+    """Construction material cost of each building at current prices."""
+    e = _econ(spark, data_dir, cx, buy=buy)
+    return an.building_construction_cost(e.t.buildings, e.t.building_costs, e.prices(), buy)
+
+
+def building_payback_days(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID",
+                          sell: str = "ASK", efficiency: float = 1.0) -> DataFrame:
+    """Days of running each building's best recipe to repay its construction."""
+    e = _econ(spark, data_dir, cx, buy, sell)
+    construction = an.building_construction_cost(e.t.buildings, e.t.building_costs, e.prices(), buy)
+    return an.building_payback_days(construction, an.building_best_recipe(e.rescaled(efficiency)))
+
+
+def override_impact(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID",
+                    sell: str = "ASK") -> DataFrame:
+    """Change in each recipe output's daily profit caused by the user's overrides."""
+    with_o = _econ(spark, data_dir, cx, buy, sell, overrides=True).profitability()
+    without = _econ(spark, data_dir, cx, buy, sell, overrides=False).profitability()
+    return an.override_impact(with_o, without)
+
+
+def price_basis_matrix(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
+    """Recipe profit under every pair of buy and sell price basis."""
+    bases = ("BID", "ASK", "AVERAGE")
+    frames = []
+    for buy in bases:
+        for sell in bases:
+            rows = _econ(spark, data_dir, cx, buy, sell).profitability()
+            frames.append(rows.select(F.lit(buy).alias("BuyBasis"), F.lit(sell).alias("SellBasis"),
+                                      "Building", "Duration", "Recipe", "OutputMaterial",
+                                      "InputCostPerRun", "RevenuePerRun", "ProfitPerDay"))
+    return pr.stack_frames(frames)
+
+
+def all_exchange_profitability(spark: SparkSession, data_dir: str, buy: str = "BID",
+                               sell: str = "ASK") -> DataFrame:
+    """Recipe profitability on every exchange, each in its own currency."""
+    t = Tables(spark, data_dir)
+    currencies = t.exchanges.select(F.col("ExchangeCode").alias("CX"), "Currency")
+    frames = [_econ(spark, data_dir, cx, buy, sell).profitability()
+              .select(F.lit(cx).alias("CX"), *pf.PROFIT_COLUMNS)
+              for cx in pr.EXCHANGES]
+    return (pr.stack_frames(frames).join(F.broadcast(currencies), "CX")
+            .select("CX", "Currency", *pf.PROFIT_COLUMNS))

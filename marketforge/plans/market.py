@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketforge.operators import candles as cn
+from marketforge.session import job_dir
+from marketforge.sources import history as hs
+from marketforge.sources.stored import write_and_read
 from marketforge.sources.tables import Tables
 
 
@@ -72,3 +75,41 @@ def stale_volume_report(spark: SparkSession, data_dir: str, as_of: str = "2024-0
                         max_age_days: float = 3.0) -> DataFrame:
     """Latest volume figures flagged when their candle is old."""
     return cn.stale_volume_report(latest_avg_volume(spark, data_dir), as_of, max_age_days)
+
+
+# Stored candle tables ---------------------------------------------------------
+
+def material_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The goods catalog's tickers, exactly as stored."""
+    return Tables(spark, data_dir).materials.select("Ticker")
+
+
+def refresh_candles(spark: SparkSession, raw: DataFrame, materials: DataFrame, path: str,
+                    cx: str = "CI1") -> DataFrame:
+    """Replace the stored daily candle table with the catalog goods' candles on ``cx``."""
+    catalog = materials.select("Ticker").distinct()
+    fresh = cn.daily_candles(raw.where(F.col("CX") == cx)).join(catalog, "Ticker", "left_semi")
+    return hs.replace_candle_table(spark, fresh, path)
+
+
+def candle_refresh(spark: SparkSession, data_dir: str, cx: str = "CI1",
+                   path: str | None = None) -> DataFrame:
+    """The whole candle refresh job; returns the stored table after the run."""
+    t = Tables(spark, data_dir)
+    return refresh_candles(spark, t.candles_raw, t.materials, path or job_dir(spark, "candles"), cx)
+
+
+def candle_history_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merge every landed candle row into a candle history; returns the history."""
+    target = path or job_dir(spark, "candle_history")
+    hs.merge_candle_history(spark, Tables(spark, data_dir).candles_raw, target)
+    return hs.read_candle_history(spark, target)
+
+
+def candle_feed_validation(spark: SparkSession, data_dir: str, clean_path: str | None = None,
+                           quarantine_path: str | None = None) -> DataFrame:
+    """Check landed candle rows; write the clean feed and the quarantine; return the quarantine."""
+    t = Tables(spark, data_dir)
+    clean, quarantine = cn.candle_feed_validation(t.candles_raw, t.materials, t.exchanges)
+    write_and_read(spark, clean, clean_path, "candles_clean")
+    return write_and_read(spark, quarantine, quarantine_path, "candles_quarantine")
