@@ -222,3 +222,77 @@ def candle_feed_validation(raw: DataFrame, materials: DataFrame,
     clean = (flagged.where(F.size(F.array_remove("reasons", "repeated_row")) == 0)
              .select(*RAW_CANDLE_COLUMNS))
     return clean, quarantine
+
+
+CORRELATION_SCHEMA = "CX string, TickerA string, TickerB string, N long, Correlation double"
+
+
+def _pair_statistics(min_points: int):
+    """Pearson correlation of every ticker pair of two blocks, by masked matrix products."""
+    import numpy as np
+    import pandas as pd
+
+    def compute(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        cx, lo, hi = key
+        wide = pdf.pivot_table(index="Day", columns="Ticker", values="r", aggfunc="first")
+        blocks = pdf.drop_duplicates("Ticker").set_index("Ticker")["block"]
+        a_names = sorted(t for t in wide.columns if blocks[t] == lo)
+        b_names = sorted(t for t in wide.columns if blocks[t] == hi)
+        if not a_names or not b_names:
+            return pd.DataFrame(columns=["CX", "TickerA", "TickerB", "N", "Correlation"])
+        xa, xb = wide[a_names].to_numpy(float), wide[b_names].to_numpy(float)
+        ma, mb = ~np.isnan(xa), ~np.isnan(xb)
+        # Centre each series on its own mean to keep the sums well conditioned.
+        xa = np.where(ma, xa - np.nanmean(xa, axis=0), 0.0)
+        xb = np.where(mb, xb - np.nanmean(xb, axis=0), 0.0)
+        fa, fb = ma.astype(float), mb.astype(float)
+        n = fa.T @ fb
+        sx, sy = xa.T @ fb, fa.T @ xb
+        sxx, syy = (xa * xa).T @ fb, fa.T @ (xb * xb)
+        sxy = xa.T @ xb
+        with np.errstate(divide="ignore", invalid="ignore"):
+            vx = sxx - sx * sx / n
+            vy = syy - sy * sy / n
+            cov = sxy - sx * sy / n
+            corr = cov / np.sqrt(vx * vy)
+        scale_x = np.maximum(sxx, 1e-300)
+        scale_y = np.maximum(syy, 1e-300)
+        ok = (n >= min_points) & (vx > 1e-12 * scale_x) & (vy > 1e-12 * scale_y)
+        ia, ib = np.nonzero(ok)
+        first = np.array(a_names, dtype=object)[ia]
+        second = np.array(b_names, dtype=object)[ib]
+        if lo == hi:
+            keep = first < second
+        else:
+            keep = first != second
+        first, second, ia, ib = first[keep], second[keep], ia[keep], ib[keep]
+        swap = first > second
+        return pd.DataFrame({
+            "CX": cx,
+            "TickerA": np.where(swap, second, first),
+            "TickerB": np.where(swap, first, second),
+            "N": n[ia, ib].astype("int64"),
+            "Correlation": np.clip(corr[ia, ib], -1.0, 1.0),
+        })
+
+    return compute
+
+
+def close_return_correlation(keyed: DataFrame, min_points: int = 20, blocks: int = 4) -> DataFrame:
+    """Correlation of daily log returns for every pair of tickers on the same exchange.
+
+    Tickers are hashed into ``blocks`` groups per exchange.  Each ticker's
+    return series is sent to the ``blocks`` block pairs it belongs to, and
+    every block pair computes all its ticker pairs at once with masked matrix
+    products, so no row per ticker pair and day is ever materialised.  Work
+    per task is bounded by two blocks of series of at most one value per day;
+    raise ``blocks`` as the number of tickers grows.
+    """
+    returns = daily_returns(keyed).withColumn(
+        "block", F.pmod(F.xxhash64("Ticker"), F.lit(blocks)).cast("int"))
+    others = F.sequence(F.lit(0), F.lit(blocks - 1))
+    routed = returns.select("*", F.explode(others).alias("other")).select(
+        "CX", "Ticker", "Day", "r", "block",
+        F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"))
+    return routed.groupBy("CX", "lo", "hi").applyInPandas(_pair_statistics(min_points),
+                                                          CORRELATION_SCHEMA)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketforge.operators import analysis as an
 from marketforge.operators import candles as cn
+from marketforge.operators import graph as gr
 from marketforge.operators import labor as lb
 from marketforge.operators import pricing as pr
 from marketforge.operators import profitability as pf
@@ -358,3 +359,31 @@ def all_exchange_profitability(spark: SparkSession, data_dir: str, buy: str = "B
               for cx in pr.EXCHANGES]
     return (pr.stack_frames(frames).join(F.broadcast(currencies), "CX")
             .select("CX", "Currency", *pf.PROFIT_COLUMNS))
+
+
+# Recipe graph -----------------------------------------------------------------
+
+def _lines(e: Economics):
+    sides = e.sides()
+    return gr.recipe_lines(rc.recipe_inputs(sides), rc.recipe_outputs(sides))
+
+
+def production_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production depth of every catalog good."""
+    e = _econ(spark, data_dir)
+    ins, outs = _lines(e)
+    return gr.production_tier(ins, outs, e.t.materials)
+
+
+def upstream_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every good needed, directly or indirectly, to make each catalog good."""
+    e = _econ(spark, data_dir)
+    ins, outs = _lines(e)
+    return gr.upstream_materials(ins, outs, e.t.materials)
+
+
+def make_or_buy_cost(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID") -> DataFrame:
+    """Cheapest unit cost of every good, bought or made through any chain of recipes."""
+    e = _econ(spark, data_dir, cx, buy=buy)
+    ins, outs = _lines(e)
+    return gr.make_or_buy_cost(ins, outs, e.prices(), e.building_labor(), pr.basis_column(buy))

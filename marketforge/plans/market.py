@@ -113,3 +113,28 @@ def candle_feed_validation(spark: SparkSession, data_dir: str, clean_path: str |
     clean, quarantine = cn.candle_feed_validation(t.candles_raw, t.materials, t.exchanges)
     write_and_read(spark, clean, clean_path, "candles_clean")
     return write_and_read(spark, quarantine, quarantine_path, "candles_quarantine")
+
+
+# Cross-sectional analyses -------------------------------------------------------
+
+def close_return_correlation(spark: SparkSession, data_dir: str, min_points: int = 20,
+                             blocks: int = 4) -> DataFrame:
+    """Correlation of daily returns for every pair of goods on the same exchange."""
+    return cn.close_return_correlation(_keyed(spark, data_dir), min_points, blocks)
+
+
+def ticker_clustering(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Clusters of goods with similar price level, volatility and liquidity."""
+    from marketforge.operators import models
+    t = Tables(spark, data_dir)
+    return models.ticker_clustering(models.ticker_features(_keyed(spark, data_dir), t.materials), k)
+
+
+def fill_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out fill probabilities of resting asks from a model of premium, good and exchange."""
+    from marketforge.operators import books as bk
+    from marketforge.operators import models
+    t = Tables(spark, data_dir)
+    deduped = bk.dedup(bk.with_side(t.asks, "ask"))
+    predictions, _ = models.fill_probability_model(models.ask_fill_labels(deduped))
+    return predictions
