@@ -168,7 +168,12 @@ def inferred_fill_pairs(deduped: DataFrame) -> DataFrame:
     never holds more rows than there are captures of that order.
     """
     rows = deduped.where(F.col("ItemCount").isNotNull())
-    w = Window.partitionBy("Side", "OrderId").orderBy(F.col("captured_at"), F.col("ItemCount").desc())
+    # Equal capture times: larger count first, then earliest arrival, then the
+    # row's exchange and good (nulls first) and price, so the order is total.
+    w = Window.partitionBy("Side", "OrderId").orderBy(
+        F.col("captured_at"), F.col("ItemCount").desc(), F.col("landed_at"),
+        F.col("ExchangeCode").asc_nulls_first(), F.col("MaterialTicker").asc_nulls_first(),
+        F.col("ItemCost"))
     prev = F.lag("ItemCount").over(w)
     return (rows.select("Side", "OrderId", "MaterialTicker", "ExchangeCode", "ItemCost",
                         "captured_at", "ItemCount", prev.alias("prev"))

@@ -81,17 +81,17 @@ def recipe_labor(output_revenue: DataFrame, labor: DataFrame) -> DataFrame:
 
 
 def _daily_figures(df: DataFrame, duration: Column) -> DataFrame:
-    """Recompute every duration-dependent column from ``duration``."""
-    runs = runs_per_day(duration)
-    revenue_day = F.col("RevenuePerRun") * F.col("RunsPerDay")
-    input_day = F.col("InputCostPerRun") * F.col("RunsPerDay")
-    total_day = F.col("InputCostPerDay") + F.col("TotalLaborCostPerDay")
+    """Recompute every duration-dependent column from ``duration``.
+
+    Each step reads the columns written by the step before, so the new
+    duration is applied exactly once.
+    """
     return (df.withColumn("Duration", duration)
-            .withColumn("RunsPerDay", runs)
+            .withColumn("RunsPerDay", runs_per_day(F.col("Duration")))
             .withColumn("UnitsPerDay", F.col("RunsPerDay") * F.col("OutputQuantity"))
-            .withColumn("RevenuePerDay", revenue_day)
-            .withColumn("InputCostPerDay", input_day)
-            .withColumn("TotalCostPerDay", total_day)
+            .withColumn("RevenuePerDay", F.col("RevenuePerRun") * F.col("RunsPerDay"))
+            .withColumn("InputCostPerDay", F.col("InputCostPerRun") * F.col("RunsPerDay"))
+            .withColumn("TotalCostPerDay", F.col("InputCostPerDay") + F.col("TotalLaborCostPerDay"))
             .withColumn("CostPerUnit", F.try_divide(F.col("TotalCostPerDay"), F.col("UnitsPerDay")))
             .withColumn("ProfitPerDay", F.col("RevenuePerDay") - F.col("TotalCostPerDay"))
             .select(*PROFIT_COLUMNS))
