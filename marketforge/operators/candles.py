@@ -232,7 +232,7 @@ def _pair_statistics(min_points: int):
     import numpy as np
     import pandas as pd
 
-    def compute(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def compute(key, pdf):
         cx, lo, hi = key
         wide = pdf.pivot_table(index="Day", columns="Ticker", values="r", aggfunc="first")
         blocks = pdf.drop_duplicates("Ticker").set_index("Ticker")["block"]
