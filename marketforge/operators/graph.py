@@ -4,15 +4,21 @@ Each recipe is a hyper-edge from its input tickers to its output tickers.
 The three analyses are fixed-point iterations expressed as a few joins and
 aggregates per round.  The driver only loops over rounds and reads one
 count per round; every round's result is checkpointed to the shared folder
-so lineage stays short and a lost executor recomputes one round at most.
+(written once and read back) so lineage stays short and a lost executor
+recomputes one round at most.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketforge.functions.columns import SECONDS_PER_DAY
+from marketforge.sources.stored import materialize
+
+log = logging.getLogger(__name__)
 
 RECIPE_ID = ["Key", "Building", "Duration"]
 MAX_ROUNDS = 100
@@ -38,8 +44,8 @@ def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame,
     untiered outputs of recipes whose inputs all got a tier; this assigns
     each ticker the least ``1 + max(input tiers)`` over its producers.
     """
-    recipe_inputs = ins.select(*RECIPE_ID, "Ticker").distinct()
-    recipe_outputs = outs.select(*RECIPE_ID, "Ticker").distinct()
+    recipe_inputs = materialize(ins.select(*RECIPE_ID, "Ticker").distinct(), "tier_inputs")
+    recipe_outputs = materialize(outs.select(*RECIPE_ID, "Ticker").distinct(), "tier_outputs")
     universe = (materials.select("Ticker").unionByName(recipe_inputs.select("Ticker"))
                 .unionByName(recipe_outputs.select("Ticker")).distinct())
     produced = recipe_outputs.select("Ticker").distinct()
@@ -47,8 +53,9 @@ def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame,
     seeds = (universe.join(produced, "Ticker", "left_anti")
              .unionByName(input_free.select("Ticker")).distinct()
              .select("Ticker", F.lit(0).cast("bigint").alias("Tier")))
-    tiers = seeds.checkpoint(eager=True)
-    input_counts = recipe_inputs.groupBy(*RECIPE_ID).agg(F.count(F.lit(1)).alias("needed"))
+    tiers = materialize(seeds, "tiers")
+    input_counts = materialize(recipe_inputs.groupBy(*RECIPE_ID).agg(F.count(F.lit(1)).alias("needed")),
+                               "tier_input_counts")
     for round_no in range(1, max_rounds + 1):
         ready = (recipe_inputs.join(tiers, "Ticker")
                  .groupBy(*RECIPE_ID).agg(F.count(F.lit(1)).alias("have"))
@@ -57,11 +64,11 @@ def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame,
         new = (recipe_outputs.join(ready.select(*RECIPE_ID), RECIPE_ID, "left_semi")
                .select("Ticker").distinct()
                .join(tiers, "Ticker", "left_anti")
-               .select("Ticker", F.lit(round_no).cast("bigint").alias("Tier"))
-               .checkpoint(eager=True))
+               .select("Ticker", F.lit(round_no).cast("bigint").alias("Tier")))
+        new = materialize(new, "tiers_new")
         if new.isEmpty():
             break
-        tiers = tiers.unionByName(new).checkpoint(eager=True)
+        tiers = materialize(tiers.unionByName(new), "tiers")
     producers = recipe_outputs.groupBy("Ticker").agg(F.count(F.lit(1)).alias("Producers"))
     return (materials.select("Ticker")
             .join(tiers, "Ticker", "left")
@@ -79,22 +86,23 @@ def upstream_materials(ins: DataFrame, outs: DataFrame, materials: DataFrame,
     """
     edges = (ins.select(*RECIPE_ID, F.col("Ticker").alias("Upstream"))
              .join(outs.select(*RECIPE_ID, F.col("Ticker").alias("Via")), RECIPE_ID)
-             .select("Upstream", "Via").distinct().checkpoint(eager=True))
+             .select("Upstream", "Via").distinct())
+    edges = materialize(edges, "recipe_edges")
     targets = materials.select(F.col("Ticker").alias("Via")).distinct()
-    frontier = (edges.join(targets, "Via", "left_semi")
-                .select(F.col("Via").alias("Ticker"), "Upstream", F.lit(1).cast("bigint").alias("Depth"))
-                .checkpoint(eager=True))
+    frontier = materialize(edges.join(targets, "Via", "left_semi")
+                           .select(F.col("Via").alias("Ticker"), "Upstream",
+                                   F.lit(1).cast("bigint").alias("Depth")), "upstream_frontier")
     found = frontier
     for depth in range(2, max_rounds + 1):
         step = (frontier.select("Ticker", F.col("Upstream").alias("Via"))
                 .join(edges, "Via")
                 .select("Ticker", "Upstream").distinct()
                 .join(found.select("Ticker", "Upstream"), ["Ticker", "Upstream"], "left_anti")
-                .select("Ticker", "Upstream", F.lit(depth).cast("bigint").alias("Depth"))
-                .checkpoint(eager=True))
+                .select("Ticker", "Upstream", F.lit(depth).cast("bigint").alias("Depth")))
+        step = materialize(step, "upstream_frontier")
         if step.isEmpty():
             break
-        found = found.unionByName(step).checkpoint(eager=True)
+        found = materialize(found.unionByName(step), "upstream_found")
         frontier = step
     return found
 
@@ -114,14 +122,14 @@ def make_or_buy_cost(ins: DataFrame, outs: DataFrame, prices: DataFrame, labor:
     recipe_labor = usable.select(
         *RECIPE_ID,
         (F.col("TotalLaborCostPerDay") * F.col("Duration") / F.lit(float(SECONDS_PER_DAY))).alias("L"))
-    out_q = (outs.join(usable.select(*RECIPE_ID), RECIPE_ID, "left_semi")
-             .groupBy(*RECIPE_ID, "Ticker").agg(F.sum("Quantity").alias("Q")))
-    in_lines = ins.join(usable.select(*RECIPE_ID), RECIPE_ID, "left_semi")
+    out_q = materialize(outs.join(usable.select(*RECIPE_ID), RECIPE_ID, "left_semi")
+                        .groupBy(*RECIPE_ID, "Ticker").agg(F.sum("Quantity").alias("Q")), "recipe_yields")
+    in_lines = materialize(ins.join(usable.select(*RECIPE_ID), RECIPE_ID, "left_semi"), "recipe_inputs")
     needed = in_lines.groupBy(*RECIPE_ID).agg(F.count(F.lit(1)).alias("needed"))
-    recipe_labor = recipe_labor.join(needed, RECIPE_ID, "left") \
-        .withColumn("needed", F.coalesce("needed", F.lit(0))).checkpoint(eager=True)
-    buy = (prices.where(F.col(buy_column).isNotNull())
-           .select("Ticker", F.col(buy_column).alias("C0")).checkpoint(eager=True))
+    recipe_labor = materialize(recipe_labor.join(needed, RECIPE_ID, "left")
+                               .withColumn("needed", F.coalesce("needed", F.lit(0))), "recipe_labor")
+    buy = materialize(prices.where(F.col(buy_column).isNotNull())
+                      .select("Ticker", F.col(buy_column).alias("C0")), "buy_prices")
 
     def best_recipe_costs(costs: DataFrame) -> DataFrame:
         priced = (in_lines.join(costs.select("Ticker", "Cost"), "Ticker")
@@ -144,14 +152,19 @@ def make_or_buy_cost(ins: DataFrame, outs: DataFrame, prices: DataFrame, labor:
         return (buy.join(best, "Ticker", "full")
                 .select("Ticker", F.least("C0", "made").alias("Cost"), "C0", "made", "MadeBy"))
 
-    costs = buy.select("Ticker", F.col("C0").alias("Cost")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = next_costs(costs).checkpoint(eager=True)
-        moved = (nxt.join(costs.select("Ticker", F.col("Cost").alias("prev")), "Ticker", "full")
-                 .where(F.col("prev").isNull() | F.col("Cost").isNull()
-                        | (F.abs(F.col("Cost") - F.col("prev"))
-                           > F.lit(tolerance) * F.greatest(F.abs("prev"), F.lit(1e-300)))))
-        changed = not moved.isEmpty()
+    costs = buy.select("Ticker", F.col("C0").alias("Cost"))
+    for round_no in range(1, max_rounds + 1):
+        step = (next_costs(costs).select("Ticker", "Cost")
+                .join(costs.select("Ticker", F.col("Cost").alias("prev")), "Ticker", "full")
+                .select("Ticker", "Cost",
+                        (F.col("prev").isNull() | F.col("Cost").isNull()
+                         | (F.abs(F.col("Cost") - F.col("prev"))
+                            > F.lit(tolerance) * F.greatest(F.abs("prev"), F.lit(1e-300))))
+                        .alias("moved")))
+        step = materialize(step, "make_or_buy_round")
+        nxt = step.where(F.col("Cost").isNotNull()).select("Ticker", "Cost")
+        changed = not step.where("moved").isEmpty()
+        log.info("make-or-buy round %d: costs still moving: %s", round_no, changed)
         costs = nxt
         if not changed:
             break

@@ -19,48 +19,53 @@ def consumption_baskets(baskets: DataFrame) -> DataFrame:
     return baskets.select("EmployeeType", "Provision", F.col("RatePer100").cast("double")).distinct()
 
 
-def provision_costs(baskets: DataFrame, prices: DataFrame) -> DataFrame:
+MARKET_KEYS = ("CX",)
+
+
+def provision_costs(baskets: DataFrame, prices: DataFrame, keys=MARKET_KEYS) -> DataFrame:
     """Each basket line priced at the ask: TotalCost = RatePer100 x AskPrice.
 
     The basket table is small and fixed, so it is broadcast against the price
-    table; lines whose provision has no price row drop out.
+    table; lines whose provision has no price row drop out.  ``keys`` are the
+    price table's market columns (the exchange, and any scenario) carried along.
     """
     lines = consumption_baskets(baskets)
-    priced = prices.select(F.col("Ticker").alias("Provision"), "AskPrice")
-    return (F.broadcast(lines).join(priced, "Provision")
-            .select("EmployeeType", "Provision", "RatePer100", "AskPrice",
+    priced = prices.select(*keys, F.col("Ticker").alias("Provision"), "AskPrice")
+    return (priced.join(F.broadcast(lines), "Provision")
+            .select(*keys, "EmployeeType", "Provision", "RatePer100", "AskPrice",
                     (F.col("RatePer100") * F.col("AskPrice")).alias("TotalCost")))
 
 
-def labor_cost_per_tier(baskets: DataFrame, prices: DataFrame) -> DataFrame:
+def labor_cost_per_tier(baskets: DataFrame, prices: DataFrame, keys=MARKET_KEYS) -> DataFrame:
     """Daily provision cost of 100 workers of each tier.
 
     A null ask adds 0; a tier with no priced line has no row.
     """
-    return (provision_costs(baskets, prices)
-            .groupBy("EmployeeType")
+    return (provision_costs(baskets, prices, keys)
+            .groupBy(*keys, "EmployeeType")
             .agg(F.coalesce(money_sum("TotalCost"), F.lit(0.0)).alias("TotalCostPerDayPer100")))
 
 
-def workforce_costs(buildings: DataFrame, workforces: DataFrame, tier_costs: DataFrame) -> DataFrame:
+def workforce_costs(buildings: DataFrame, workforces: DataFrame, tier_costs: DataFrame,
+                    keys=MARKET_KEYS) -> DataFrame:
     """Daily labor cost of each staffed tier of each listed building.
 
-    Tier costs hold one row per tier (bounded by the basket table), so they
-    are broadcast.
+    Tier costs hold one row per market and tier (bounded by the basket table
+    times the markets priced), so they are broadcast.
     """
     listed = buildings.select(F.col("Ticker").alias("Building")).distinct()
-    tiers = tier_costs.select(F.col("EmployeeType").alias("Level"), "TotalCostPerDayPer100")
+    tiers = tier_costs.select(*keys, F.col("EmployeeType").alias("Level"), "TotalCostPerDayPer100")
     return (workforces.select("Building", "Level", F.col("Capacity").cast("bigint"))
             .join(listed, "Building", "left_semi")
             .join(F.broadcast(tiers), "Level")
-            .select("Building", "Level", "Capacity", "TotalCostPerDayPer100",
+            .select(*keys, "Building", "Level", "Capacity", "TotalCostPerDayPer100",
                     (F.col("Capacity") / F.lit(100.0) * F.col("TotalCostPerDayPer100"))
                     .alias("LaborCostPerDay")))
 
 
-def building_labor_cost(workforce_cost_rows: DataFrame) -> DataFrame:
+def building_labor_cost(workforce_cost_rows: DataFrame, keys=MARKET_KEYS) -> DataFrame:
     """Total daily labor cost per staffed building."""
-    return (workforce_cost_rows.groupBy("Building")
+    return (workforce_cost_rows.groupBy(*keys, "Building")
             .agg(money_sum("LaborCostPerDay").alias("TotalLaborCostPerDay")))
 
 

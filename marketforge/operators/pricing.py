@@ -54,39 +54,56 @@ def exchange_quotes(board: DataFrame, cx: str = "CI1") -> DataFrame:
     )
 
 
-def _override_side(side: str) -> tuple[Column, Column]:
-    price = F.when(F.col("OverrideType") == side, F.col("OverridePrice"))
-    return F.min(price), F.max(price)
-
-
-def resolved_overrides(overrides: DataFrame, cx: str = "CI1") -> DataFrame:
-    """Reduce one exchange's overrides to a row per ticker.
-
-    Columns: Ticker, AskOverride (from BUY), BidOverride (from SELL).  Null
-    prices replace nothing; equal repeats collapse; two different non-null
-    prices for one ticker and side stop the job with an error when the plan
-    runs.  Tickers whose overrides are all unusable still get a row, so they
-    appear in the evaluated table.
+def _conflict_checked(lo: str, hi: str, side: str) -> Column:
+    message = F.concat(F.lit(f"conflicting {side} overrides on "), F.col("CX"),
+                       F.lit(" for ticker '"), F.col("Ticker"), F.lit("'"))
+    return F.when(F.col(lo) != F.col(hi), F.raise_error(message)).otherwise(F.col(lo))
+
+
+def market_prices(board: DataFrame, overrides: DataFrame | None,
+                  exchanges: list[str] | tuple[str, ...] = ("CI1",)) -> DataFrame:
+    """Evaluated prices of several exchanges at once, keyed by (CX, Ticker).
+
+    Board quotes (unpivoted to one row per exchange) and the exchanges'
+    overrides are stacked and reduced by a single aggregation per exchange
+    and ticker, so no outer join and only one shuffle is needed.  Columns:
+    CX, Ticker, AveragePrice, AskPrice, BidPrice, AskOverridden, BidOverridden.
+    Null-price overrides replace nothing; equal repeats collapse; two
+    different prices for one ticker, exchange and side stop the job.
     """
-    o = (overrides
-         .where(F.col("CX") == F.lit(cx))
-         .select("Ticker", "OverrideType", F.col("OverridePrice").cast("double")))
-    buy_lo, buy_hi = _override_side("BUY")
-    sell_lo, sell_hi = _override_side("SELL")
-    grouped = o.groupBy("Ticker").agg(
-        buy_lo.alias("buy_lo"), buy_hi.alias("buy_hi"),
-        sell_lo.alias("sell_lo"), sell_hi.alias("sell_hi"))
-
-    def checked(lo: str, hi: str, side: str) -> Column:
-        message = F.concat(F.lit(f"conflicting {side} overrides on {cx} for ticker '"),
-                           F.col("Ticker"), F.lit("'"))
-        return F.when(F.col(lo) != F.col(hi), F.raise_error(message)).otherwise(F.col(lo))
-
-    return grouped.select(
+    cxs = list(exchanges)
+    null = F.lit(None).cast("double")
+    quotes = board.select(
         "Ticker",
-        checked("buy_lo", "buy_hi", "BUY").cast("double").alias("AskOverride"),
-        checked("sell_lo", "sell_hi", "SELL").cast("double").alias("BidOverride"),
-    )
+        F.inline(F.array(*[
+            F.struct(F.lit(cx).alias("CX"),
+                     board_column(board, cx, "Average").alias("AveragePrice"),
+                     board_column(board, cx, "AskPrice").alias("AskPrice"),
+                     board_column(board, cx, "BidPrice").alias("BidPrice"),
+                     null.alias("buy"), null.alias("sell"))
+            for cx in cxs])))
+    stacked = quotes
+    if overrides is not None:
+        price = F.col("OverridePrice").cast("double")
+        stacked = stacked.unionByName(
+            overrides.where(F.col("CX").isin(*cxs)).select(
+                "Ticker", "CX", null.alias("AveragePrice"), null.alias("AskPrice"),
+                null.alias("BidPrice"),
+                F.when(F.col("OverrideType") == "BUY", price).alias("buy"),
+                F.when(F.col("OverrideType") == "SELL", price).alias("sell")))
+    reduced = stacked.groupBy("CX", "Ticker").agg(
+        F.max("AveragePrice").alias("AveragePrice"), F.max("AskPrice").alias("board_ask"),
+        F.max("BidPrice").alias("board_bid"),
+        F.min("buy").alias("buy_lo"), F.max("buy").alias("buy_hi"),
+        F.min("sell").alias("sell_lo"), F.max("sell").alias("sell_hi"))
+    ask_override = _conflict_checked("buy_lo", "buy_hi", "BUY").cast("double")
+    bid_override = _conflict_checked("sell_lo", "sell_hi", "SELL").cast("double")
+    return reduced.select(
+        "CX", "Ticker", "AveragePrice",
+        F.coalesce(ask_override, F.col("board_ask")).alias("AskPrice"),
+        F.coalesce(bid_override, F.col("board_bid")).alias("BidPrice"),
+        F.col("buy_lo").isNotNull().alias("AskOverridden"),
+        F.col("sell_lo").isNotNull().alias("BidOverridden"))
 
 
 def price_overrides(board: DataFrame, overrides: DataFrame | None, cx: str = "CI1") -> DataFrame:
@@ -95,21 +112,8 @@ def price_overrides(board: DataFrame, overrides: DataFrame | None, cx: str = "CI
     Tickers known only from overrides are kept with a null average and a null
     price on the side not overridden.
     """
-    quotes = exchange_quotes(board, cx).drop("CX")
-    if overrides is None:
-        joined = quotes.select("*", F.lit(None).cast("double").alias("AskOverride"),
-                               F.lit(None).cast("double").alias("BidOverride"))
-    else:
-        joined = quotes.join(resolved_overrides(overrides, cx), "Ticker", "full")
-    return joined.select(
-        "Ticker",
-        F.lit(cx).alias("CX"),
-        "AveragePrice",
-        F.coalesce("AskOverride", "AskPrice").alias("AskPrice"),
-        F.coalesce("BidOverride", "BidPrice").alias("BidPrice"),
-        F.col("AskOverride").isNotNull().alias("AskOverridden"),
-        F.col("BidOverride").isNotNull().alias("BidOverridden"),
-    )
+    return market_prices(board, overrides, [cx]).select(
+        "Ticker", "CX", "AveragePrice", "AskPrice", "BidPrice", "AskOverridden", "BidOverridden")
 
 
 def evaluated_prices(board: DataFrame, overrides: DataFrame | None, cx: str = "CI1") -> DataFrame:

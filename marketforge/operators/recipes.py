@@ -49,24 +49,28 @@ def _items(side: Column) -> Column:
             F.get(F.split(item, "x"), 1).alias("ticker")))
 
 
-def _item_rows(sides: DataFrame, side_col: str, qty_name: str, ticker_name: str) -> DataFrame:
-    exploded = sides.select(*RECIPE_KEY, "Recipe", F.inline(_items(F.col(side_col))))
+def _item_rows(sides: DataFrame, side_col: str, qty_name: str, ticker_name: str,
+               extra=()) -> DataFrame:
+    exploded = sides.select(*RECIPE_KEY, "Recipe", *extra, F.inline(_items(F.col(side_col))))
     return (exploded
             .where(integer_text("qty_text"))
-            .select(*RECIPE_KEY, "Recipe",
+            .select(*RECIPE_KEY, "Recipe", *extra,
                     F.col("qty_text").try_cast("bigint").alias(qty_name),
                     F.col("ticker").alias(ticker_name))
             .where(F.col(qty_name).isNotNull()))
 
 
-def recipe_inputs(sides: DataFrame) -> DataFrame:
-    """One row per well-formed input item: InputQuantity and InputMaterial."""
-    return _item_rows(sides, "RecipeInputs", "InputQuantity", "InputMaterial")
+def recipe_inputs(sides: DataFrame, extra=()) -> DataFrame:
+    """One row per well-formed input item: InputQuantity and InputMaterial.
+
+    ``extra`` names further columns of ``sides`` to carry along.
+    """
+    return _item_rows(sides, "RecipeInputs", "InputQuantity", "InputMaterial", extra)
 
 
-def recipe_outputs(sides: DataFrame) -> DataFrame:
+def recipe_outputs(sides: DataFrame, extra=()) -> DataFrame:
     """One row per well-formed output item: OutputQuantity and OutputMaterial."""
-    return _item_rows(sides, "RecipeOutputs", "OutputQuantity", "OutputMaterial")
+    return _item_rows(sides, "RecipeOutputs", "OutputQuantity", "OutputMaterial", extra)
 
 
 def runs_per_day(duration: Column) -> Column:

@@ -35,17 +35,23 @@ class Market:
 
 
 class Economics:
-    """The priced recipe model of one exchange, built lazily from the tables."""
+    """The priced recipe model, built lazily from the tables.
 
-    def __init__(self, spark: SparkSession, data_dir: str, market: Market | None = None):
+    Every frame is keyed by exchange (CX).  ``exchanges`` prices several
+    exchanges in one plan; by default only the market's exchange is priced.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, market: Market | None = None,
+                 exchanges: tuple[str, ...] | None = None):
         self.t = Tables(spark, data_dir)
         self.m = market or Market()
+        self.exchanges = tuple(exchanges or (self.m.cx,))
         pr.basis_column(self.m.buy)
         pr.basis_column(self.m.sell)
 
     def prices(self) -> DataFrame:
         overrides = self.t.price_overrides if self.m.overrides else None
-        return pr.evaluated_prices(self.t.price_board, overrides, self.m.cx)
+        return pr.market_prices(self.t.price_board, overrides, self.exchanges)
 
     def tier_costs(self) -> DataFrame:
         return lb.labor_cost_per_tier(self.t.provision_baskets, self.prices())
@@ -59,24 +65,26 @@ class Economics:
     def sides(self) -> DataFrame:
         return rc.recipe_sides(self.t.recipes)
 
-    def priced_inputs(self) -> DataFrame:
-        return pf.priced_inputs(rc.recipe_inputs(self.sides()), self.prices(), self.m.buy)
+    def inputs(self) -> DataFrame:
+        return rc.recipe_inputs(self.sides(), extra=("RecipeOutputs",))
 
-    def priced_outputs(self) -> DataFrame:
-        throughput = rc.recipe_throughput(rc.recipe_outputs(self.sides()))
-        return pf.priced_outputs(throughput, self.prices(), self.m.sell)
+    def outputs(self) -> DataFrame:
+        return rc.recipe_outputs(self.sides())
 
-    def input_cost(self) -> DataFrame:
-        return pf.recipe_input_cost(self.priced_inputs(), self.sides())
+    def input_costs(self, bases=None) -> DataFrame:
+        return pf.input_costs(self.inputs(), self.prices(), bases or (self.m.buy,))
 
-    def output_revenue(self) -> DataFrame:
-        return pf.recipe_output_revenue(self.input_cost(), self.priced_outputs())
+    def output_revenues(self, bases=None) -> DataFrame:
+        return pf.output_revenues(self.outputs(), self.prices(), bases or (self.m.sell,))
 
-    def recipe_labor(self) -> DataFrame:
-        return pf.recipe_labor(self.output_revenue(), self.building_labor())
+    def costed(self, buys=None, sells=None) -> DataFrame:
+        """Costed outputs with labor, for the given buy and sell bases."""
+        outputs = pf.costed_outputs(self.input_costs(buys), self.output_revenues(sells))
+        return pf.with_labor(outputs, self.building_labor())
 
-    def profitability(self) -> DataFrame:
-        return pf.recipe_profitability(self.recipe_labor())
+    def profitability(self, keep=()) -> DataFrame:
+        chosen = pf.choose_basis(self.costed(), self.m.buy, self.m.sell)
+        return pf.recipe_profitability(chosen, keep)
 
     def rescaled(self, efficiency: float = 1.0) -> DataFrame:
         return pf.efficiency_rescale(self.profitability(), efficiency)
@@ -103,7 +111,8 @@ def exchange_quotes(spark: SparkSession, data_dir: str, cx: str = "CI1") -> Data
 
 def evaluated_prices(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
     """One exchange's quotes after every user override."""
-    return _econ(spark, data_dir, cx).prices()
+    return _econ(spark, data_dir, cx).prices().select(
+        "Ticker", "CX", "AveragePrice", "AskPrice", "BidPrice")
 
 
 def price_overrides(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
@@ -134,22 +143,22 @@ def consumption_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def provision_costs(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
     """Basket lines priced at the exchange's ask."""
     e = _econ(spark, data_dir, cx)
-    return lb.provision_costs(e.t.provision_baskets, e.prices())
+    return lb.provision_costs(e.t.provision_baskets, e.prices()).drop("CX")
 
 
 def labor_cost_per_tier(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
     """Daily provision cost of 100 workers per tier."""
-    return _econ(spark, data_dir, cx).tier_costs()
+    return _econ(spark, data_dir, cx).tier_costs().drop("CX")
 
 
 def workforce_costs(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
     """Daily labor cost of each staffed tier of each building."""
-    return _econ(spark, data_dir, cx).workforce_costs()
+    return _econ(spark, data_dir, cx).workforce_costs().drop("CX")
 
 
 def building_labor_cost(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
     """Total daily labor cost per staffed building."""
-    return _econ(spark, data_dir, cx).building_labor()
+    return _econ(spark, data_dir, cx).building_labor().drop("CX")
 
 
 def building_provision_needs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,39 +191,44 @@ def recipe_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priced_inputs(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID") -> DataFrame:
     """Input lines valued at the buy basis."""
-    return _econ(spark, data_dir, cx, buy=buy).priced_inputs()
+    e = _econ(spark, data_dir, cx, buy=buy)
+    return pf.priced_inputs(rc.recipe_inputs(e.sides()), e.prices(), buy).drop("CX")
 
 
 def priced_outputs(spark: SparkSession, data_dir: str, cx: str = "CI1", sell: str = "ASK") -> DataFrame:
     """Recipe outputs valued at the sell basis."""
-    return (_econ(spark, data_dir, cx, sell=sell).priced_outputs()
-            .select("Key", "Building", "Duration", "Recipe", "OutputMaterial", "OutputQuantity",
-                    "SellPrice", "RevenuePerRun"))
+    e = _econ(spark, data_dir, cx, sell=sell)
+    return pf.priced_outputs(rc.recipe_throughput(e.outputs()), e.prices(), sell).drop("CX")
 
 
 def recipe_input_cost(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID") -> DataFrame:
     """Input cost of one run of each recipe."""
-    return _econ(spark, data_dir, cx, buy=buy).input_cost()
+    e = _econ(spark, data_dir, cx, buy=buy)
+    return e.input_costs().select("Building", "Duration", "Recipe", "RecipeOutputs",
+                                  F.col(f"InputCostPerRun_{buy.upper()}").alias("InputCostPerRun"))
 
 
 def recipe_output_revenue(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID",
                           sell: str = "ASK") -> DataFrame:
     """Revenue per run and throughput of each output of each costed recipe."""
-    return _econ(spark, data_dir, cx, buy, sell).output_revenue()
+    e = _econ(spark, data_dir, cx, buy, sell)
+    costed = pf.choose_basis(pf.costed_outputs(e.input_costs(), e.output_revenues()), buy, sell)
+    return costed.select("Building", "Duration", "Recipe", "InputCostPerRun", "OutputMaterial",
+                         "OutputQuantity", "RunsPerDay", "UnitsPerDay", "RevenuePerRun")
 
 
 def recipe_labor(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID",
                  sell: str = "ASK") -> DataFrame:
     """Costed recipe outputs with their building's daily labor cost."""
-    return (_econ(spark, data_dir, cx, buy, sell).recipe_labor()
+    return (_econ(spark, data_dir, cx, buy, sell).costed()
             .select("Building", "Duration", "Recipe", "OutputMaterial", "RunsPerDay",
                     "TotalLaborCostPerDay"))
 
 
 def recipe_profitability(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID",
-                         sell: str = "ASK") -> DataFrame:
+                         sell: str = "ASK", overrides: bool = True) -> DataFrame:
     """Daily revenue, cost and profit of every recipe output at full efficiency."""
-    return _econ(spark, data_dir, cx, buy, sell).profitability()
+    return _econ(spark, data_dir, cx, buy, sell, overrides).profitability()
 
 
 def efficiency_rescale(spark: SparkSession, data_dir: str, efficiency: float = 1.0, cx: str = "CI1",
@@ -259,19 +273,24 @@ def liquidity_enrichment(spark: SparkSession, data_dir: str, efficiency: float =
 def opportunity_screen(spark: SparkSession, data_dir: str, efficiency: float = 1.40,
                        cx: str = "CI1", buy: str = "BID", sell: str = "ASK",
                        expertise: str = "MANUFACTURING", excluded=("SPF",),
-                       min_volume: float = 750000, max_cost: float = 60000) -> DataFrame:
+                       min_volume: float = 750000, max_cost: float = 60000,
+                       overrides: bool = True) -> DataFrame:
     """Liquid, affordable manufacturing opportunities."""
-    liquid = _econ(spark, data_dir, cx, buy, sell).liquid(efficiency)
+    liquid = _econ(spark, data_dir, cx, buy, sell, overrides).liquid(efficiency)
     return sc.opportunity_screen(liquid, expertise, excluded, min_volume, max_cost)
 
 
 def top_opportunities(spark: SparkSession, data_dir: str, efficiency: float = 1.40,
                       cx: str = "CI1", buy: str = "BID", sell: str = "ASK", k: int = 20,
                       expertise: str = "MANUFACTURING", excluded=("SPF",),
-                      min_volume: float = 750000, max_cost: float = 60000) -> DataFrame:
-    """The k most profitable screened recipe outputs (the flagship report)."""
+                      min_volume: float = 750000, max_cost: float = 60000,
+                      overrides: bool = True) -> DataFrame:
+    """The k most profitable screened recipe outputs (the flagship report).
+
+    ``overrides=False`` prices from the board alone, ignoring the user's overrides.
+    """
     screened = opportunity_screen(spark, data_dir, efficiency, cx, buy, sell, expertise,
-                                  excluded, min_volume, max_cost)
+                                  excluded, min_volume, max_cost, overrides)
     return sc.top_opportunities(screened, k)
 
 
@@ -310,7 +329,7 @@ def cheapest_producer(spark: SparkSession, data_dir: str, cx: str = "CI1", buy:
                       sell: str = "ASK") -> DataFrame:
     """The cheapest recipe for each good, compared with buying it."""
     e = _econ(spark, data_dir, cx, buy, sell)
-    return an.cheapest_producer(e.profitability(), e.prices())
+    return an.cheapest_producer(e.profitability(), e.prices().drop("CX"))
 
 
 def building_construction_cost(spark: SparkSession, data_dir: str, cx: str = "CI1",
@@ -337,27 +356,31 @@ def override_impact(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: st
 
 
 def price_basis_matrix(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
-    """Recipe profit under every pair of buy and sell price basis."""
+    """Recipe profit under every pair of buy and sell price basis.
+
+    Costs and revenues of all three bases come out of one aggregation each;
+    the nine pairs are a literal array exploded over the costed rows.
+    """
     bases = ("BID", "ASK", "AVERAGE")
-    frames = []
-    for buy in bases:
-        for sell in bases:
-            rows = _econ(spark, data_dir, cx, buy, sell).profitability()
-            frames.append(rows.select(F.lit(buy).alias("BuyBasis"), F.lit(sell).alias("SellBasis"),
-                                      "Building", "Duration", "Recipe", "OutputMaterial",
-                                      "InputCostPerRun", "RevenuePerRun", "ProfitPerDay"))
-    return pr.stack_frames(frames)
+    e = _econ(spark, data_dir, cx)
+    pairs = F.array(*[F.struct(F.lit(b).alias("BuyBasis"), F.lit(s).alias("SellBasis"))
+                      for b in bases for s in bases])
+    costed = e.costed(bases, bases).select("*", F.inline(pairs))
+    chosen = pf.choose_basis(costed, F.col("BuyBasis"), F.col("SellBasis"))
+    return (pf.recipe_profitability(chosen, keep=("BuyBasis", "SellBasis"))
+            .select("BuyBasis", "SellBasis", "Building", "Duration", "Recipe", "OutputMaterial",
+                    "InputCostPerRun", "RevenuePerRun", "ProfitPerDay"))
 
 
 def all_exchange_profitability(spark: SparkSession, data_dir: str, buy: str = "BID",
                                sell: str = "ASK") -> DataFrame:
-    """Recipe profitability on every exchange, each in its own currency."""
-    t = Tables(spark, data_dir)
-    currencies = t.exchanges.select(F.col("ExchangeCode").alias("CX"), "Currency")
-    frames = [_econ(spark, data_dir, cx, buy, sell).profitability()
-              .select(F.lit(cx).alias("CX"), *pf.PROFIT_COLUMNS)
-              for cx in pr.EXCHANGES]
-    return (pr.stack_frames(frames).join(F.broadcast(currencies), "CX")
+    """Recipe profitability on every exchange, each in its own currency.
+
+    One plan prices all exchanges, with the exchange as a key of every join.
+    """
+    e = Economics(spark, data_dir, Market("CI1", buy, sell, True), exchanges=pr.EXCHANGES)
+    currencies = e.t.exchanges.select(F.col("ExchangeCode").alias("CX"), "Currency")
+    return (e.profitability(keep=("CX",)).join(F.broadcast(currencies), "CX")
             .select("CX", "Currency", *pf.PROFIT_COLUMNS))
 
 
@@ -386,4 +409,5 @@ def make_or_buy_cost(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: s
     """Cheapest unit cost of every good, bought or made through any chain of recipes."""
     e = _econ(spark, data_dir, cx, buy=buy)
     ins, outs = _lines(e)
-    return gr.make_or_buy_cost(ins, outs, e.prices(), e.building_labor(), pr.basis_column(buy))
+    return gr.make_or_buy_cost(ins, outs, e.prices().drop("CX"), e.building_labor().drop("CX"),
+                               pr.basis_column(buy))

@@ -25,3 +25,16 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str | None, name: s
     writer.parquet(target)
     stored = spark.read.parquet(target)
     return stored.select(*df.columns)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the shared folder and read it back.
+
+    Used to cut the lineage of iterative jobs: unlike an eager ``checkpoint``
+    of an unpersisted frame, the plan runs once, and a lost executor only
+    re-reads files instead of replaying earlier rounds.
+    """
+    spark = df.sparkSession
+    target = job_dir(spark, name)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

@@ -124,3 +124,50 @@ def test_breakeven_gives_zero_profit(spark, worked):
         rescaled = econ.efficiency_rescale(spark, worked, efficiency=r.BreakevenEfficiency)
         row = [x for x in rescaled.collect() if (x.Recipe, x.OutputMaterial) == (r.Recipe, r.OutputMaterial)]
         assert row[0].ProfitPerDay == pytest.approx(0.0, abs=1e-6)
+
+
+def test_all_exchanges_match_single_exchange_runs(spark, odd):
+    everything = econ.all_exchange_profitability(spark, odd)
+    for cx in ("CI1", "NC1"):
+        single = econ.recipe_profitability(spark, odd, cx=cx)
+        mine = everything.where(everything.CX == cx).drop("CX", "Currency")
+        assert sorted(map(tuple, mine.collect())) == sorted(map(tuple, single.collect()))
+    currencies = {(r.CX, r.Currency) for r in everything.select("CX", "Currency").distinct().collect()}
+    assert currencies <= {("CI1", "CIS"), ("CI2", "CIS"), ("NC1", "NCC"), ("NC2", "NCC"), ("AI1", "AIC"),
+                          ("IC1", "ICA")}
+
+
+@pytest.mark.parametrize("buy,sell", [("BID", "ASK"), ("ASK", "AVERAGE"), ("AVERAGE", "BID")])
+def test_basis_matrix_matches_each_pricing(spark, odd, buy, sell):
+    matrix = econ.price_basis_matrix(spark, odd)
+    cols = ["Building", "Duration", "Recipe", "OutputMaterial", "InputCostPerRun", "RevenuePerRun",
+            "ProfitPerDay"]
+    mine = matrix.where((matrix.BuyBasis == buy) & (matrix.SellBasis == sell)).select(*cols)
+    single = econ.recipe_profitability(spark, odd, buy=buy, sell=sell).select(*cols)
+    assert sorted(map(tuple, mine.collect())) == sorted(map(tuple, single.collect()))
+
+
+def test_override_impact_matches_two_runs(spark, odd):
+    impact = {(r.Building, r.Recipe, r.Duration, r.OutputMaterial): r
+              for r in econ.override_impact(spark, odd).collect()}
+    with_o = econ.recipe_profitability(spark, odd).collect()
+    without = econ.recipe_profitability(spark, odd, overrides=False).collect()
+    for rows, field in ((with_o, "ProfitWith"), (without, "ProfitWithout")):
+        for r in rows:
+            assert impact[(r.Building, r.Recipe, r.Duration, r.OutputMaterial)][field] == r.ProfitPerDay
+
+
+def test_efficiency_laws(spark, odd):
+    base = {(r.Building, r.Recipe, r.OutputMaterial): r for r in econ.recipe_profitability(spark, odd).collect()}
+    same = {(r.Building, r.Recipe, r.OutputMaterial): r
+            for r in econ.efficiency_rescale(spark, odd, efficiency=1.0).collect()}
+    assert same == base
+    fast = econ.efficiency_rescale(spark, odd, efficiency=1.75).collect()
+    for r in fast:
+        b = base[(r.Building, r.Recipe, r.OutputMaterial)]
+        if b.UnitsPerDay is not None:
+            assert r.UnitsPerDay == approx(1.75 * b.UnitsPerDay)
+            assert r.ProfitPerDay + r.TotalLaborCostPerDay == pytest.approx(
+                1.75 * (b.ProfitPerDay + b.TotalLaborCostPerDay), rel=1e-9, abs=1e-6)
+    sweep = econ.efficiency_sweep(spark, odd).collect()
+    assert len(sweep) == 8 * len(base)
