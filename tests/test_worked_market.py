@@ -158,16 +158,21 @@ def test_override_impact_matches_two_runs(spark, odd):
 
 
 def test_efficiency_laws(spark, odd):
-    base = {(r.Building, r.Recipe, r.OutputMaterial): r for r in econ.recipe_profitability(spark, odd).collect()}
-    same = {(r.Building, r.Recipe, r.OutputMaterial): r
-            for r in econ.efficiency_rescale(spark, odd, efficiency=1.0).collect()}
-    assert same == base
+    def key(r, factor=1.0):
+        return (r.Building, r.Recipe, r.OutputMaterial, round(r.Duration * factor, 6))
+
+    base_rows = econ.recipe_profitability(spark, odd).collect()
+    base = {key(r): r for r in base_rows}
+    assert len(base) == len(base_rows)
+    same = econ.efficiency_rescale(spark, odd, efficiency=1.0).collect()
+    assert sorted(map(tuple, same)) == sorted(map(tuple, base_rows))
     fast = econ.efficiency_rescale(spark, odd, efficiency=1.75).collect()
+    assert len(fast) == len(base_rows)
     for r in fast:
-        b = base[(r.Building, r.Recipe, r.OutputMaterial)]
+        b = base[key(r, 1.75)]
         if b.UnitsPerDay is not None:
             assert r.UnitsPerDay == approx(1.75 * b.UnitsPerDay)
             assert r.ProfitPerDay + r.TotalLaborCostPerDay == pytest.approx(
                 1.75 * (b.ProfitPerDay + b.TotalLaborCostPerDay), rel=1e-9, abs=1e-6)
     sweep = econ.efficiency_sweep(spark, odd).collect()
-    assert len(sweep) == 8 * len(base)
+    assert len(sweep) == 8 * len(base_rows)
