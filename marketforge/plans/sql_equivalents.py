@@ -364,6 +364,12 @@ FROM latest"""
 
 MATERIAL_CATALOG_SCAN = "SELECT Ticker FROM materials"
 
+CSV_FEED_SCAN = "SELECT Ticker, Name, CategoryName, Weight, Volume FROM materials"
+BUILDING_CATALOG_SCAN = "SELECT Key, Building, Duration FROM recipes"
+PRICE_BOARD_SCAN = "SELECT * FROM price_board"
+CANDLE_FEED_SCAN = """
+SELECT Ticker, CX, "Interval", TimeEpochMs, Open, Close, High, Low, Volume, Traded, fetched_at FROM candles_raw"""
+
 CANDLE_REFRESH = CANDLE_CONSOLIDATION
 CANDLE_HISTORY_SCAN = DAILY_CANDLES
 CANDLE_HISTORY_REPLACE = DAILY_CANDLES
@@ -516,6 +522,10 @@ ALL_QUERIES = {
     "price_anomaly_scores": PRICE_ANOMALY_SCORES,
     "stale_volume_report": STALE_VOLUME_REPORT,
     "material_catalog_scan": MATERIAL_CATALOG_SCAN,
+    "csv_feed_scan": CSV_FEED_SCAN,
+    "building_catalog_scan": BUILDING_CATALOG_SCAN,
+    "price_board_scan": PRICE_BOARD_SCAN,
+    "candle_feed_scan": CANDLE_FEED_SCAN,
     "candle_refresh": CANDLE_REFRESH,
     "candle_history_scan": CANDLE_HISTORY_SCAN,
     "candle_history_replace": CANDLE_HISTORY_REPLACE,

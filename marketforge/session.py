@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,18 @@ def job_dir(spark: SparkSession, name: str) -> str:
 def unique_table_name(prefix: str) -> str:
     """A catalog table name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwriting write replaces only the partitions it writes."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from marketforge.operators.books import SNAPSHOT_COLUMNS
 from marketforge.operators.candles import CANDLE_COLUMNS, RAW_CANDLE_COLUMNS, upsert_candles
+from marketforge.session import dynamic_partition_overwrite
+from marketforge.sources.stored import materialize
 
 BOOK_HISTORY_DDL = (
     "Side STRING, OrderId STRING, MaterialTicker STRING, ExchangeCode STRING, CompanyId STRING, "
@@ -58,8 +60,8 @@ def append_book_history(spark: SparkSession, stamped: DataFrame, table: str, bat
     rows = stamped.select(*SNAPSHOT_COLUMNS,
                           F.to_date("timestamp").alias("snapshot_date"),
                           F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-    (rows.write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(table, overwrite=True))
+    with dynamic_partition_overwrite(spark):
+        rows.write.insertInto(table, overwrite=True)
 
 
 def _partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
@@ -98,7 +100,7 @@ def apply_book_retention(spark: SparkSession, table: str, as_of: dt.datetime | s
                            & (F.col("timestamp") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")))
                     .select(*SNAPSHOT_COLUMNS))
             # Materialise the survivors before replacing the partition they come from.
-            survivors = keep.checkpoint(eager=True)
+            survivors = materialize(keep, "retained_rows")
             view = f"retained_{abs(hash((table, day, spec['batch_id'])))}"
             survivors.createOrReplaceTempView(view)
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({_spec_sql(spec)}) "
@@ -111,12 +113,13 @@ def apply_book_retention(spark: SparkSession, table: str, as_of: dt.datetime | s
 def replace_candle_table(spark: SparkSession, candles: DataFrame, path: str) -> DataFrame:
     """Replace the stored daily candle table, partitioned by exchange.
 
-    The new content is checkpointed first: if computing it fails, the old
-    table is untouched, and the overwrite never reads the path it replaces.
+    The new content is staged in the shared folder first: if computing it
+    fails, the old table is untouched, and the overwrite never reads the path
+    it replaces.
     """
-    fresh = candles.select(*CANDLE_COLUMNS).checkpoint(eager=True)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("CX").parquet(path))
+    fresh = materialize(candles.select(*CANDLE_COLUMNS), "candles_staged")
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("CX").parquet(path)
     return read_candle_table(spark, path)
 
 
@@ -135,8 +138,8 @@ def merge_candle_history(spark: SparkSession, batch: DataFrame, path: str,
     """Merge landed candle rows into the stored history, one row per key.
 
     Only the exchanges present in the batch are rewritten (dynamic partition
-    overwrite).  The merged rows are checkpointed before the write because
-    they are read from the partitions being replaced.
+    overwrite).  The merged rows are staged in the shared folder before the
+    write because they are read from the partitions being replaced.
     """
     typed = batch.select(*RAW_CANDLE_COLUMNS)
     if exists is None:
@@ -147,9 +150,9 @@ def merge_candle_history(spark: SparkSession, batch: DataFrame, path: str,
         merged = upsert_candles(current, typed)
     else:
         merged = upsert_candles(typed.limit(0), typed)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("CX").parquet(path))
+    merged = materialize(merged, "candle_history_staged")
+    with dynamic_partition_overwrite(spark):
+        merged.write.mode("overwrite").partitionBy("CX").parquet(path)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:

@@ -8,7 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from marketforge.session import RECOMMENDED_CONF
 
 
 def data_root() -> str:
@@ -24,9 +23,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    session = builder.getOrCreate()
+    # Only the clock is pinned; jobs must not rely on any other session setting.
+    session = builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
