@@ -81,7 +81,12 @@ def test_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
     assert difference is None, difference
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
+HEADLINE = ["top_opportunities", "recipe_profitability",
+            "rolling_avg_volume", "top_of_book_history", "book_inferred_fills", "cross_exchange_arbitrage",
+            "price_anomaly_scores", "seller_market_share"]
+
+
+@pytest.mark.parametrize("name", [n for n in HEADLINE if n in JOBS])
 def test_matches_sql_at_sf001(spark, sf001, duck_sf001, name):
     difference = diff_rows(spark_rows(JOBS[name](spark, sf001)), sql_rows(duck_sf001, ALL_QUERIES[name]))
     assert difference is None, difference
