@@ -60,6 +60,29 @@ def _conflict_checked(lo: str, hi: str, side: str) -> Column:
     return F.when(F.col(lo) != F.col(hi), F.raise_error(message)).otherwise(F.col(lo))
 
 
+class ConflictingOverrides(ValueError):
+    """Two different prices were given for one ticker, exchange and side."""
+
+
+def check_override_conflicts(overrides: DataFrame, exchanges=None) -> None:
+    """Fail before pricing when overrides contradict each other.
+
+    One small aggregate over the override table; at most one offending
+    (ticker, exchange, side) is brought back to report it.
+    """
+    rows = overrides.where(F.col("OverridePrice").isNotNull())
+    if exchanges is not None:
+        rows = rows.where(F.col("CX").isin(*exchanges))
+    clash = (rows.groupBy("Ticker", "CX", "OverrideType")
+             .agg(F.min("OverridePrice").alias("lo"), F.max("OverridePrice").alias("hi"))
+             .where(F.col("lo") != F.col("hi"))
+             .limit(1).collect())
+    if clash:
+        c = clash[0]
+        raise ConflictingOverrides(
+            f"conflicting {c.OverrideType} overrides on {c.CX} for ticker {c.Ticker!r}: {c.lo} and {c.hi}")
+
+
 def market_prices(board: DataFrame, overrides: DataFrame | None,
                   exchanges: list[str] | tuple[str, ...] = ("CI1",)) -> DataFrame:
     """Evaluated prices of several exchanges at once, keyed by (CX, Ticker).

@@ -48,6 +48,8 @@ class Economics:
         self.exchanges = tuple(exchanges or (self.m.cx,))
         pr.basis_column(self.m.buy)
         pr.basis_column(self.m.sell)
+        if self.m.overrides:
+            pr.check_override_conflicts(self.t.price_overrides, self.exchanges)
 
     def prices(self) -> DataFrame:
         overrides = self.t.price_overrides if self.m.overrides else None
@@ -118,6 +120,7 @@ def evaluated_prices(spark: SparkSession, data_dir: str, cx: str = "CI1") -> Dat
 def price_overrides(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
     """Evaluated quotes with flags marking the overridden sides."""
     t = Tables(spark, data_dir)
+    pr.check_override_conflicts(t.price_overrides, [cx])
     return pr.price_overrides(t.price_board, t.price_overrides, cx)
 
 

@@ -176,3 +176,12 @@ def test_efficiency_laws(spark, odd):
                 1.75 * (b.ProfitPerDay + b.TotalLaborCostPerDay), rel=1e-9, abs=1e-6)
     sweep = econ.efficiency_sweep(spark, odd).collect()
     assert len(sweep) == 8 * len(base_rows)
+
+
+def test_conflict_on_an_unused_ticker_still_fails(spark):
+    # Made-up overrides: the conflicting ticker feeds no recipe.
+    folder = land_market(spark, [("NEW", "CI1", 1.0, "SELL"), ("NEW", "CI1", 2.0, "SELL")])
+    from marketforge.operators.pricing import ConflictingOverrides
+    with pytest.raises(ConflictingOverrides):
+        econ.top_opportunities(spark, folder).collect()
+    assert econ.top_opportunities(spark, folder, overrides=False).count() == 2
