@@ -68,7 +68,8 @@ def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame,
         new = materialize(new, "tiers_new")
         if new.isEmpty():
             break
-        tiers = materialize(tiers.unionByName(new), "tiers")
+        # A union of file-backed rounds: later rounds re-read files, never replay plans.
+        tiers = tiers.unionByName(new)
     producers = recipe_outputs.groupBy("Ticker").agg(F.count(F.lit(1)).alias("Producers"))
     return (materials.select("Ticker")
             .join(tiers, "Ticker", "left")
@@ -102,7 +103,7 @@ def upstream_materials(ins: DataFrame, outs: DataFrame, materials: DataFrame,
         step = materialize(step, "upstream_frontier")
         if step.isEmpty():
             break
-        found = materialize(found.unionByName(step), "upstream_found")
+        found = found.unionByName(step)
         frontier = step
     return found
 
