@@ -278,16 +278,31 @@ def _pair_statistics(min_points: int):
     return compute
 
 
-def close_return_correlation(keyed: DataFrame, min_points: int = 20, blocks: int = 4) -> DataFrame:
+def correlation_blocks(returns: DataFrame, block_size: int = 256) -> int:
+    """Blocks per exchange so that a block holds about ``block_size`` tickers.
+
+    One small aggregate (the largest number of tickers on any exchange) is
+    read back to size the plan.
+    """
+    widest = (returns.groupBy("CX").agg(F.count_distinct("Ticker").alias("n"))
+              .agg(F.max("n")).first()[0]) or 0
+    return max(1, -(-int(widest) // block_size))
+
+
+def close_return_correlation(keyed: DataFrame, min_points: int = 20, blocks: int | None = None) -> DataFrame:
     """Correlation of daily log returns for every pair of tickers on the same exchange.
 
     Tickers are hashed into ``blocks`` groups per exchange.  Each ticker's
     return series is sent to the ``blocks`` block pairs it belongs to, and
     every block pair computes all its ticker pairs at once with masked matrix
     products, so no row per ticker pair and day is ever materialised.  Work
-    per task is bounded by two blocks of series of at most one value per day;
-    raise ``blocks`` as the number of tickers grows.
+    per task is bounded by two blocks of series of at most one value per day.
+    Without ``blocks``, the count is sized from the data (about 256 tickers
+    per block), so the number of tasks grows with the square of the tickers
+    while each task stays the same size.
     """
+    if blocks is None:
+        blocks = correlation_blocks(daily_returns(keyed))
     returns = daily_returns(keyed).withColumn(
         "block", F.pmod(F.xxhash64("Ticker"), F.lit(blocks)).cast("int"))
     others = F.sequence(F.lit(0), F.lit(blocks - 1))

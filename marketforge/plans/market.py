@@ -118,7 +118,7 @@ def candle_feed_validation(spark: SparkSession, data_dir: str, clean_path: str |
 # Cross-sectional analyses -------------------------------------------------------
 
 def close_return_correlation(spark: SparkSession, data_dir: str, min_points: int = 20,
-                             blocks: int = 4) -> DataFrame:
+                             blocks: int | None = None) -> DataFrame:
     """Correlation of daily returns for every pair of goods on the same exchange."""
     return cn.close_return_correlation(_keyed(spark, data_dir), min_points, blocks)
 
