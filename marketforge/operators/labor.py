@@ -78,3 +78,19 @@ def building_provision_needs(buildings: DataFrame, workforces: DataFrame, basket
             .join(F.broadcast(lines), "Level")
             .groupBy("Building", "Provision")
             .agg(F.sum(F.col("Capacity") / F.lit(100.0) * F.col("RatePer100")).alias("UnitsPerDay")))
+
+
+def tier_cost_history(baskets: DataFrame, candles: DataFrame) -> DataFrame:
+    """Daily cost of each tier's basket at that day's closing prices, per exchange.
+
+    Every daily candle of a provision contributes RatePer100 x Close to its
+    tiers on that exchange and day.  The fixed basket table is broadcast, so
+    the candles are read once and grouped by exchange, tier and day.
+    PricedProvisions counts the basket lines that had a candle that day.
+    """
+    lines = consumption_baskets(baskets).withColumnRenamed("Provision", "Ticker")
+    return (candles.select("Ticker", "CX", F.to_date("ts").alias("Day"), "Close")
+            .join(F.broadcast(lines), "Ticker")
+            .groupBy("CX", "EmployeeType", "Day")
+            .agg(money_sum(F.col("RatePer100") * F.col("Close")).alias("CostPer100"),
+                 F.count(F.lit(1)).alias("PricedProvisions")))

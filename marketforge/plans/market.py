@@ -138,3 +138,10 @@ def fill_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     deduped = bk.dedup(bk.with_side(t.asks, "ask"))
     predictions, _ = models.fill_probability_model(models.ask_fill_labels(deduped))
     return predictions
+
+
+def tier_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily basket cost per exchange and worker tier at closing prices."""
+    from marketforge.operators import labor
+    t = Tables(spark, data_dir)
+    return labor.tier_cost_history(t.provision_baskets, daily_candles(spark, data_dir))

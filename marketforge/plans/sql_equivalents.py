@@ -364,6 +364,14 @@ FROM latest"""
 
 MATERIAL_CATALOG_SCAN = "SELECT Ticker FROM materials"
 
+TIER_COST_HISTORY = _with(_DAILY_CANDLES) + """
+SELECT d.CX, b.EmployeeType, CAST(d.ts AS DATE) AS Day,
+       CAST(sum(CAST(b.RatePer100 * d.Close AS DECIMAL(28,6))) AS DOUBLE) AS CostPer100,
+       count(*) AS PricedProvisions
+FROM dk d JOIN (SELECT DISTINCT EmployeeType, Provision, CAST(RatePer100 AS DOUBLE) AS RatePer100
+                FROM provision_baskets) b ON b.Provision = d.Ticker
+GROUP BY ALL"""
+
 CSV_FEED_SCAN = "SELECT Ticker, Name, CategoryName, Weight, Volume FROM materials"
 BUILDING_CATALOG_SCAN = "SELECT Key, Building, Duration FROM recipes"
 PRICE_BOARD_SCAN = "SELECT * FROM price_board"
@@ -522,6 +530,7 @@ ALL_QUERIES = {
     "price_anomaly_scores": PRICE_ANOMALY_SCORES,
     "stale_volume_report": STALE_VOLUME_REPORT,
     "material_catalog_scan": MATERIAL_CATALOG_SCAN,
+    "tier_cost_history": TIER_COST_HISTORY,
     "csv_feed_scan": CSV_FEED_SCAN,
     "building_catalog_scan": BUILDING_CATALOG_SCAN,
     "price_board_scan": PRICE_BOARD_SCAN,

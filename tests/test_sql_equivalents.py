@@ -50,6 +50,7 @@ JOBS = {
     "price_volatility": market.price_volatility,
     "price_anomaly_scores": market.price_anomaly_scores,
     "stale_volume_report": market.stale_volume_report,
+    "tier_cost_history": market.tier_cost_history,
     "material_catalog_scan": market.material_catalog_scan,
     "candle_refresh": market.candle_refresh,
     "candle_history_upsert": market.candle_history_upsert,
