@@ -59,7 +59,7 @@ def dedup(book_rows: DataFrame) -> DataFrame:
             .select(*DEDUP_KEY, "landed_at"))
 
 
-def _book_checks(rows: DataFrame, materials: DataFrame, exchanges: DataFrame) -> DataFrame:
+def _failed_checks(rows: DataFrame, materials: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Attach the array of failed checks to each row."""
     known_x = exchanges.select(F.col("ExchangeCode"), F.lit(True).alias("x_ok")).distinct()
     known_t = materials.select(F.col("Ticker").alias("MaterialTicker"),
@@ -87,7 +87,7 @@ def validation(book_rows: DataFrame, materials: DataFrame,
     aggregate.
     """
     key = ["Side"] + BOOK_COLUMNS
-    checked = _book_checks(book_rows.select(*key), materials, exchanges)
+    checked = _failed_checks(book_rows.select(*key), materials, exchanges)
     passing = checked.where(F.size("reasons") == 0).drop("reasons")
     failing = checked.where(F.size("reasons") > 0)
     quarantine = (failing.groupBy(*key, "reasons").agg(F.count(F.lit(1)).alias("Occurrences"))
