@@ -456,6 +456,39 @@ FROM a JOIN bd ON a.captured_at = bd.captured_at AND a.MaterialTicker = bd.Mater
               AND a.Currency = bd.Currency AND a.ExchangeCode <> bd.ExchangeCode
 WHERE a.ItemCost < bd.ItemCost"""
 
+BOOK_SNAPSHOT_VALIDATION = _with(_BOOKS) + """
+, counted AS (SELECT Side, OrderId, MaterialTicker, ExchangeCode, CompanyId, CompanyName, CompanyCode, ItemCount,
+                     ItemCost, captured_at, landed_at, count(*) AS Occurrences FROM sided GROUP BY ALL),
+checks AS (
+  SELECT c.*, 'null_exchange' AS Reason FROM counted c WHERE ExchangeCode IS NULL
+  UNION ALL SELECT c.*, 'unknown_exchange' FROM counted c
+            WHERE ExchangeCode IS NOT NULL
+              AND ExchangeCode NOT IN (SELECT ExchangeCode FROM exchanges WHERE ExchangeCode IS NOT NULL)
+  UNION ALL SELECT c.*, 'unknown_ticker' FROM counted c
+            WHERE MaterialTicker IS NULL OR MaterialTicker NOT IN (SELECT Ticker FROM materials WHERE Ticker IS NOT NULL)
+  UNION ALL SELECT c.*, 'bad_price' FROM counted c WHERE ItemCost IS NULL OR NOT ItemCost > 0
+  UNION ALL SELECT c.*, 'bad_count' FROM counted c WHERE ItemCount IS NOT NULL AND ItemCount <= 0)
+SELECT Side, OrderId, MaterialTicker, ExchangeCode, CompanyId, CompanyName, CompanyCode, ItemCount, ItemCost,
+       captured_at, landed_at, Reason, Occurrences
+FROM checks"""
+
+CANDLE_FEED_VALIDATION = """
+WITH counted AS (SELECT Ticker, CX, "Interval", TimeEpochMs, Open, Close, High, Low, Volume, Traded, fetched_at,
+                        count(*) AS Occurrences FROM candles_raw GROUP BY ALL),
+checks AS (
+  SELECT c.*, 'bad_price' AS Reason FROM counted c
+  WHERE Open IS NULL OR Close IS NULL OR NOT Open > 0 OR NOT Close > 0
+     OR (High IS NOT NULL AND High < greatest(Open, Close)) OR (Low IS NOT NULL AND Low > least(Open, Close))
+  UNION ALL SELECT c.*, 'bad_volume' FROM counted c
+            WHERE Volume IS NULL OR Traded IS NULL OR Volume < 0 OR Traded < 0
+  UNION ALL SELECT c.*, 'unknown_ticker' FROM counted c
+            WHERE Ticker IS NULL OR Ticker NOT IN (SELECT Ticker FROM materials WHERE Ticker IS NOT NULL)
+  UNION ALL SELECT c.*, 'unknown_exchange' FROM counted c
+            WHERE CX IS NULL OR CX NOT IN (SELECT ExchangeCode FROM exchanges WHERE ExchangeCode IS NOT NULL)
+  UNION ALL SELECT c.*, 'repeated_row' FROM counted c WHERE Occurrences > 1)
+SELECT Ticker, CX, "Interval", TimeEpochMs, Open, Close, High, Low, Volume, Traded, fetched_at, Reason, Occurrences
+FROM checks"""
+
 BREAKEVEN_EFFICIENCY = _with(_PRICES, _LABOR, _RECIPES, _PROFIT) + """
 SELECT Building, Recipe, Duration, OutputMaterial, RevenuePerDay - InputCostPerDay AS MarginPerDay,
        TotalLaborCostPerDay,
@@ -552,4 +585,6 @@ ALL_QUERIES = {
     "seller_market_share": SELLER_MARKET_SHARE,
     "book_inferred_fills": BOOK_INFERRED_FILLS,
     "cross_exchange_arbitrage": CROSS_EXCHANGE_ARBITRAGE,
+    "book_snapshot_validation": BOOK_SNAPSHOT_VALIDATION,
+    "candle_feed_validation": CANDLE_FEED_VALIDATION,
 }

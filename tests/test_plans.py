@@ -9,7 +9,8 @@ import pytest
 from marketforge.plans import books, economics as econ, market
 from tests.test_sql_equivalents import JOBS
 
-EAGER = {"book_capture", "candle_refresh", "candle_history_upsert"}
+EAGER = {"book_capture", "candle_refresh", "candle_history_upsert", "book_snapshot_validation",
+         "candle_feed_validation"}
 MORE = {
     "all_exchange_profitability": econ.all_exchange_profitability,
     "price_basis_matrix": econ.price_basis_matrix,
