@@ -489,6 +489,48 @@ checks AS (
 SELECT Ticker, CX, "Interval", TimeEpochMs, Open, Close, High, Low, Volume, Traded, fetched_at, Reason, Occurrences
 FROM checks"""
 
+RECIPE_QUARANTINE = """
+WITH counted AS (SELECT Key, Building, CAST(Duration AS BIGINT) AS Duration, count(*) AS n FROM recipes GROUP BY ALL),
+split AS (SELECT *, string_split(string_split(Key, ':')[-1], '=>') AS parts FROM counted),
+parsed AS (
+  SELECT *, position(':' IN Key) > 0 AS has_colon, len(parts) = 2 AS one_arrow, split_part(Key, ':', 1) AS prefix,
+         parts[1] AS inputs_text, parts[2] AS outputs_text,
+         CASE WHEN parts[1] = '' THEN []::VARCHAR[] ELSE string_split(parts[1], '-') END AS in_items,
+         coalesce(CASE WHEN parts[2] = '' THEN []::VARCHAR[] ELSE string_split(parts[2], '-') END,
+                  []::VARCHAR[]) AS out_items
+  FROM split),
+items AS (
+  SELECT *, list_concat(in_items, out_items) AS all_items,
+         list_transform(out_items, lambda x: CASE WHEN contains(x, 'x') THEN substr(x, position('x' IN x) + 1) END)
+           AS out_tickers
+  FROM parsed),
+unknown AS (
+  SELECT DISTINCT Key, Building, Duration
+  FROM (SELECT Key, Building, Duration,
+               unnest(list_transform(all_items,
+                                     lambda x: CASE WHEN contains(x, 'x') THEN substr(x, position('x' IN x) + 1) END)) AS t
+        FROM items)
+  WHERE t IS NOT NULL AND t <> '' AND t NOT IN (SELECT Ticker FROM materials WHERE Ticker IS NOT NULL)),
+flagged AS (
+  SELECT i.*, u.Key IS NOT NULL AS unknown_material,
+         i.Building IN (SELECT Ticker FROM buildings WHERE Ticker IS NOT NULL) AS building_known,
+         len(list_filter(all_items, lambda x: NOT (regexp_full_match(x, '(?s)[0-9]+x.+')
+                                              AND TRY_CAST(split_part(x, 'x', 1) AS DECIMAL(38,0)) > 0))) > 0
+           AS bad_quantity,
+         len(list_filter(out_tickers, lambda t: t IS NOT NULL))
+           > len(list_distinct(list_filter(out_tickers, lambda t: t IS NOT NULL))) AS repeated_output
+  FROM items i LEFT JOIN unknown u
+    ON u.Key = i.Key AND u.Building IS NOT DISTINCT FROM i.Building AND u.Duration IS NOT DISTINCT FROM i.Duration)
+SELECT Key, Building, Duration, 'bad_format' AS Reason FROM flagged WHERE NOT has_colon OR NOT one_arrow
+UNION ALL SELECT Key, Building, Duration, 'building_mismatch' FROM flagged WHERE prefix IS DISTINCT FROM Building
+UNION ALL SELECT Key, Building, Duration, 'unknown_building' FROM flagged WHERE NOT coalesce(building_known, false)
+UNION ALL SELECT Key, Building, Duration, 'bad_quantity' FROM flagged WHERE one_arrow AND bad_quantity
+UNION ALL SELECT Key, Building, Duration, 'unknown_material' FROM flagged WHERE unknown_material
+UNION ALL SELECT Key, Building, Duration, 'repeated_output' FROM flagged WHERE one_arrow AND repeated_output
+UNION ALL SELECT Key, Building, Duration, 'no_outputs' FROM flagged WHERE one_arrow AND outputs_text = ''
+UNION ALL SELECT Key, Building, Duration, 'bad_duration' FROM flagged WHERE Duration IS NULL OR NOT Duration > 0
+UNION ALL SELECT Key, Building, Duration, 'repeated_row' FROM flagged WHERE n > 1"""
+
 BREAKEVEN_EFFICIENCY = _with(_PRICES, _LABOR, _RECIPES, _PROFIT) + """
 SELECT Building, Recipe, Duration, OutputMaterial, RevenuePerDay - InputCostPerDay AS MarginPerDay,
        TotalLaborCostPerDay,
@@ -587,4 +629,5 @@ ALL_QUERIES = {
     "cross_exchange_arbitrage": CROSS_EXCHANGE_ARBITRAGE,
     "book_snapshot_validation": BOOK_SNAPSHOT_VALIDATION,
     "candle_feed_validation": CANDLE_FEED_VALIDATION,
+    "recipe_quarantine": RECIPE_QUARANTINE,
 }

@@ -10,7 +10,7 @@ from marketforge.plans import books, economics as econ, market
 from tests.test_sql_equivalents import JOBS
 
 EAGER = {"book_capture", "candle_refresh", "candle_history_upsert", "book_snapshot_validation",
-         "candle_feed_validation"}
+         "candle_feed_validation", "recipe_quarantine"}
 MORE = {
     "all_exchange_profitability": econ.all_exchange_profitability,
     "price_basis_matrix": econ.price_basis_matrix,
