@@ -352,10 +352,25 @@ def building_payback_days(spark: SparkSession, data_dir: str, cx: str = "CI1", b
 
 def override_impact(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID",
                     sell: str = "ASK") -> DataFrame:
-    """Change in each recipe output's daily profit caused by the user's overrides."""
-    with_o = _econ(spark, data_dir, cx, buy, sell, overrides=True).profitability()
-    without = _econ(spark, data_dir, cx, buy, sell, overrides=False).profitability()
-    return an.override_impact(with_o, without)
+    """Change in each recipe output's daily profit caused by the user's overrides.
+
+    Prices with and without overrides are stacked under a Scenario key, so
+    the recipe chain runs once for both.
+    """
+    e = _econ(spark, data_dir, cx, buy, sell, overrides=True)
+    keys = ("Scenario", "CX")
+    prices = (pr.market_prices(e.t.price_board, e.t.price_overrides, [cx])
+              .withColumn("Scenario", F.lit("with"))
+              .unionByName(pr.market_prices(e.t.price_board, None, [cx])
+                           .withColumn("Scenario", F.lit("without"))))
+    tiers = lb.labor_cost_per_tier(e.t.provision_baskets, prices, keys)
+    labor = lb.building_labor_cost(lb.workforce_costs(e.t.buildings, e.t.workforces, tiers, keys), keys)
+    costed = pf.costed_outputs(pf.input_costs(e.inputs(), prices, (buy,), keys),
+                               pf.output_revenues(e.outputs(), prices, (sell,), keys), keys)
+    profit = pf.recipe_profitability(pf.choose_basis(pf.with_labor(costed, labor, keys), buy, sell),
+                                     keep=("Scenario",))
+    return an.override_impact(profit.where(F.col("Scenario") == "with"),
+                              profit.where(F.col("Scenario") == "without"))
 
 
 def price_basis_matrix(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
