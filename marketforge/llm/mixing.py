@@ -113,10 +113,12 @@ def mix_sources(docs: DataFrame, share: float = 1.5, max_epochs: float = 2.0, se
     in ``doc_id`` and text share one key and are taken together.
     """
     sizes = materialize(_keyed(docs.select("doc_id", "source", "text"), seed).drop("text"), "mixing_sizes")
-    return _with_copies(sizes, plan_sources(sizes, share, max_epochs)).withColumnRenamed("_size", "size")
+    plan = materialize(plan_sources(sizes, share, max_epochs), "mixing_plan")
+    return _with_copies(sizes, plan).withColumnRenamed("_size", "size")
 
 
 def _with_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Join the stored plan, one small row per source; its size on disk lets Spark broadcast it."""
     plan = plan.withColumnRenamed("source", "_source")
     return (sizes.join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("copies", (F.col("epochs") + (F.col("_key") <= F.col("cutoff")).cast("int")).cast("int"))
@@ -132,5 +134,6 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, max_epochs: float = 2.0
     keep = F.struct(*[name for name in docs.columns if name != "epoch"]).alias("_row")
     keyed = _keyed(docs.select("doc_id", "source", "text", keep), seed)
     sizes = materialize(keyed.select("source", "_size", "_key"), "mixing_sizes")
-    taken = _with_copies(keyed, plan_sources(sizes, share, max_epochs)).where("copies > 0")
+    plan = materialize(plan_sources(sizes, share, max_epochs), "mixing_plan")
+    taken = _with_copies(keyed, plan).where("copies > 0")
     return taken.select("_row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("epoch"))

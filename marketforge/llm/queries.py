@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketforge.llm import mixing, quality, tiling, tokens, toxicity
+from marketforge.llm import mixing, quality, suffix_tree, tiling, tokens, toxicity
+from marketforge.llm import secrets as secret_rules
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -46,3 +47,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(read(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", F.col("source_size").cast("long").alias("source_size"),
                         "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document; a seventh of the ids is held out from training."""
+    docs = read(spark, data_dir, "documents")
+    scored = suffix_tree.score_texts(docs, docs.where(id_remainder(7) != 2))
+    return scored.select("doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and place of the secrets in every document."""
+    found = secret_rules.find_secrets(read(spark, data_dir, "documents"))
+    kinds = [rule.kind for rule in secret_rules.BASE_RULES]
+
+    def of(*wanted: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*wanted))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(secret_rules.span_text(of(*kinds)), 256).alias("base_sha256"),
+                        secret_rules.span_text(F.col("found")).alias("spans"))
