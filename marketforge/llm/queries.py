@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketforge.llm import mixing, quality, suffix_tree, tiling, tokens, toxicity
 from marketforge.llm import secrets as secret_rules
+from marketforge.llm.near_duplicates import group_near_duplicates
+from marketforge.llm.repeated_bytes import remove_repeats
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -68,3 +70,14 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(secret_rules.span_text(of(*kinds)), 256).alias("base_sha256"),
                         secret_rules.span_text(F.col("found")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate documents that each document belongs to."""
+    return group_near_duplicates(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages that occur earlier in the corpus."""
+    cut = remove_repeats(read(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

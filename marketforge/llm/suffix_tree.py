@@ -180,6 +180,29 @@ class SuffixTree:
         return result
 
 
+class ScoreCache:
+    """Scores of recent n-grams, each in the one slot that its hash names."""
+
+    def __init__(self, tree: SuffixTree, bits: int = 22):
+        self.tree, self.shift = tree, np.uint64(64 - bits)
+        self.grams = np.full(1 << bits, np.uint64(0xFFFFFFFFFFFFFFFF))
+        self.scores = np.zeros(1 << bits)
+
+    def score(self, grams: np.ndarray) -> np.ndarray:
+        slots = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+        result = self.scores[slots]
+        missing = np.flatnonzero(self.grams[slots] != grams)
+        if len(missing):
+            distinct, place = np.unique(grams[missing], return_inverse=True)
+            scores = self.tree.log_probability(distinct)
+            result[missing] = scores[place]
+            # Of several n-grams for one slot the last stays, with its own score.
+            slots = ((distinct * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+            last = len(slots) - 1 - np.unique(slots[::-1], return_index=True)[1]
+            self.grams[slots[last]], self.scores[slots[last]] = distinct[last], scores[last]
+        return result
+
+
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each key in a sorted table, and whether it is there."""
     if not len(table):
@@ -195,11 +218,16 @@ def learn_tree(counts: DataFrame, params: TreeParams) -> SuffixTree:
     """
     grams = counts.where(F.col("kind") == GRAM)
     total = grams.agg(F.sum("count")).first()[0] or 0
+    # Shorter n-grams are few, so they are added up from those one byte shorter than the longest.
+    shorter = materialize(
+        grams.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * params.depth) - 1)).alias("key"))
+        .agg(F.sum("count").alias("count")), "suffix_tree_shorter")
     masks = F.inline(F.array(*[F.struct(F.lit(d).alias("d"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask"))
-                               for d in range(params.depth + 1)]))
-    by_depth = (grams.select("key", "count", masks)
+                               for d in range(params.depth)]))
+    by_depth = (shorter.select("key", "count", masks)
                 .groupBy("d", F.col("key").bitwiseAND(F.col("mask")).alias("key"))
-                .agg(F.sum("count").alias("count")))
+                .agg(F.sum("count").alias("count"))
+                .unionByName(grams.select(F.lit(params.depth).alias("d"), "key", "count")))
     frequent = (by_depth.groupBy("d", F.shiftright("key", 8).alias("context"))
                 .agg(F.sum("count").alias("total"), F.collect_list(F.struct("key", "count")).alias("next"))
                 .where(F.col("total") >= params.min_share * total)
@@ -234,11 +262,11 @@ def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeP
 
     def batches(source):
         tree, keys, seen = sent.value
+        cache = ScoreCache(tree)
         for batch in source:
             for ids, texts in pieces(batch):
                 grams, starts = byte_grams(texts, params.depth)
-                distinct_grams, place = np.unique(grams, return_inverse=True)
-                scores = np.add.reduceat(tree.log_probability(distinct_grams)[place], starts)
+                scores = np.add.reduceat(cache.score(grams), starts)
                 hashes = word_hashes(texts)
                 sizes = np.array([len(text) for text in texts])
                 owner = np.repeat(np.arange(len(texts)), sizes)
