@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketforge.llm import mixing, quality, tiling
+from marketforge.llm import lines, mixing, near_duplicates, quality, tiling
 from marketforge.llm.queries import read
 from marketforge.sources.stored import materialize
 
@@ -19,6 +19,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.keep_good(docs)
 
 
+def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without lines that nearly repeat an earlier line."""
+    return lines.drop_repeated_lines(docs)
+
+
+def near_duplicate_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.keep_one_of_each_group(docs)
+
+
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     return tiling.drop_leaks(docs, read(spark, sf_dir, "benchmark"))
@@ -31,6 +41,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("line dedup", line_dedup),
+    ("n-gram Jaccard join", near_duplicate_join),
     ("benchmark decontamination", benchmark_decontamination),
     ("mixing sources", source_mixing),
 ]
@@ -39,6 +51,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` of a data folder."""
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), "corpus_" + name.replace(" ", "_"))
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir), "corpus_stage")
     return docs

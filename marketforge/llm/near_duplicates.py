@@ -231,3 +231,15 @@ def group_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams
         F.min("component_id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles").join(result, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def keep_one_of_each_group(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+
+    Documents without words and rows without an id stay.  Of rows that repeat an id one stays.
+    """
+    grouped = group_near_duplicates(docs, params)
+    copies = grouped.where("component_id <> doc_id").select("doc_id").distinct()
+    known = docs.where(F.col("doc_id").isNotNull())
+    kept = known.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return kept.unionByName(docs.where(F.col("doc_id").isNull()))

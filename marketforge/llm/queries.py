@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketforge.llm import mixing, quality, suffix_tree, tiling, tokens, toxicity
+from marketforge.llm import lines as line_rules
 from marketforge.llm import secrets as secret_rules
 from marketforge.llm.near_duplicates import group_near_duplicates
 from marketforge.llm.repeated_bytes import remove_repeats
@@ -81,3 +82,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without passages that occur earlier in the corpus."""
     cut = remove_repeats(read(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the documents that nearly repeat an earlier line."""
+    return line_rules.repeated_lines(read(spark, data_dir, "documents"))

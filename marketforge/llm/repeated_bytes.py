@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketforge.llm.marks import is_marked, mark
-from marketforge.llm.text import RollingHash, map_rows, with_id
+from marketforge.llm.text import RollingHash, as_columns, map_rows, with_id
 from marketforge.sources.stored import materialize
 
 
@@ -32,7 +32,7 @@ class RepeatParams:
     anchor_bits: int = 28
     id_bits: int = 26
     #: Bytes of text that are ranked at once.
-    block_bytes: int = 4_000_000
+    block_bytes: int = 1_000_000
 
 
 def digest(body: bytes | None) -> int:
@@ -82,8 +82,7 @@ def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
 def has_earlier_match(text: np.ndarray, starts: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
     """Whether the ``length`` bytes at each start also begin at an earlier place.
 
-    ``place`` numbers the starts in corpus order; starts of the same place are
-    one.  In suffix order with ties by place, an earlier match of full length is
+    ``place`` numbers the starts in corpus order.  In suffix order with ties by place, an earlier match of full length is
     the previous smaller place among neighbours of equal rank.
     """
     ranks = suffix_ranks(text, length)[starts]
@@ -130,18 +129,28 @@ def repeated_runs(docs: DataFrame, firsts: DataFrame, params: RepeatParams) -> D
     together = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "digest", "start")
 
     def judge(source):
-        held = []  # rows (anchor, doc_id, digest, start, piece, already judged)
-        size = 0
+        held, size = [], 0  # rows (anchor, doc_id, digest, start, piece, already judged) still to rank
+        anchor, seen, begin = None, {}, 0  # pieces of the current anchor, and where its rows begin
         for batch in source:
+            copies = []
             for row in zip(batch["anchor"], batch["doc_id"], batch["digest"], batch["start"], batch["piece"]):
-                if size > params.block_bytes and (row[0] != held[-1][0] or size > 4 * params.block_bytes):
+                if row[0] != anchor:
+                    if len(held) - begin == 1:  # a single text around an anchor has nothing to match
+                        size -= len(held.pop()[4])
+                    anchor, seen, begin = row[0], {}, len(held)
+                if size > params.block_bytes and (begin == len(held) or size > 4 * params.block_bytes):
                     result, fresh = _judge(held, params)
                     yield result
                     # Of an anchor that goes on, only pieces with a string not seen before matter.
-                    held = [(*held[k][:5], True) for k in fresh if held[k][0] == row[0]]
-                    size = sum(len(x[4]) for x in held) // 2
-                held.append((*row, False))
-                size += len(row[4])
+                    held = [(*held[k][:5], True) for k in fresh if k >= begin]
+                    size, begin = 0, 0
+                first = seen.setdefault(row[4], row[1:4])
+                if first != row[1:4]:
+                    copies.append((row[1], row[2], row[3], row[3] + len(row[4])))
+                elif not held or held[-1][:4] != row[:4]:
+                    held.append((*row, False))
+                    size += len(row[4])
+            yield as_columns(copies, 4)
         if held:
             yield _judge(held, params)[0]
 
@@ -156,10 +165,7 @@ def _judge(rows: list[tuple], params: RepeatParams) -> tuple[list, list[int]]:
     owner = np.repeat(np.arange(len(rows)), counts)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     text = np.frombuffer(b"".join(row[4] for row in rows), np.uint8)
-    # Rows of one anchor, id, text and start are copies of a row: the same place.
-    same = np.array([False] + [a[:4] == b[:4] for a, b in zip(rows[1:], rows)])
-    original = np.maximum.accumulate(np.where(same, 0, np.arange(len(rows))))
-    place = (np.cumsum(counts) - counts)[original][owner] + within
+    place = np.arange(len(owner))
     found = has_earlier_match(text, offsets[owner] + within, place, params.length)
     fresh = np.unique(owner[~found]).tolist()
     found &= ~np.array([row[5] for row in rows])[owner]
