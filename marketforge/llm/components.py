@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from marketforge.sources.stored import materialize
 
 
+def _state(edges: DataFrame) -> tuple:
+    """Number and checksum of the edges, which stay the same once every id is linked to its component."""
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``links`` (``a, b``); the component is its smallest id.
 
@@ -17,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                         .where("u <> v").distinct(), "components")
-    before = None
+    before = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -26,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = (large.join(near, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(near.select("u", F.col("m").alias("v"))).distinct())
         edges = materialize(small, "components")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        state = _state(edges)
         if state == before:
             break
         before = state

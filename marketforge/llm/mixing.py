@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from marketforge.sources.stored import materialize
 
@@ -20,7 +21,7 @@ DOCS_PER_RANGE = 20_000
 _NOISE = b"#*$%&|<>{}[]\\^~=+_@0123456789"
 
 
-@F.pandas_udf("size long, weight double")
+@F.pandas_udf(StructType().add("size", LongType()).add("weight", DoubleType()))
 def words_and_weight(texts: pd.Series) -> pd.DataFrame:
     """Number of words, and the share of characters that are not symbols or digits (0.1 to 1)."""
     sizes, weights = np.zeros(len(texts), np.int64), np.ones(len(texts))

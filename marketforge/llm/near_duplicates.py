@@ -42,21 +42,30 @@ class JaccardParams:
     centre_rounds: int = 2
 
 
-def gram_frequencies(docs: DataFrame, params: JaccardParams) -> tuple[np.ndarray, float]:
-    """Magnitude (log2) of the count of each bucket of grams, and the mean count of those in use.
-
-    The table has a fixed size.  It only ranks grams: a collision costs time, never a link.
-    """
-    def count(source):
+def describe_sets(docs: DataFrame, params: JaccardParams) -> DataFrame:
+    """``doc_id, n_shingles`` and a digest of each set; rows with a ``chunk`` hold gram counts by bucket."""
+    def describe(source):
         counts = np.zeros(BUCKETS, np.int64)
         for batch in source:
             for lo in range(0, len(batch["body"]), 500):
                 sets = [shingle_set(split_words(body), params.width) for body in batch["body"][lo:lo + 500]]
                 counts += np.bincount((np.concatenate(sets) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        chunks = [k for k in range(BUCKETS // CHUNK) if counts[k * CHUNK:(k + 1) * CHUNK].any()]
-        yield [np.array(chunks, np.int64),
-               [zlib.compress(counts[k * CHUNK:(k + 1) * CHUNK].tobytes(), 1) for k in chunks]]
+                digests = [np.frombuffer(blake2b(grams.tobytes(), digest_size=16).digest(), np.int64) for grams in sets]
+                none = [None] * len(sets)
+                yield [batch["doc_id"][lo:lo + 500], list(map(len, sets)), *zip(*digests), none, none]
+        for k in range(0, BUCKETS, CHUNK):
+            if counts[k:k + CHUNK].any():
+                yield [[None], [None], [None], [None], [k], [zlib.compress(counts[k:k + CHUNK].tobytes(), 1)]]
 
+    return map_rows(with_id(docs), "doc_id long, n_shingles long, digest1 long, digest2 long, "
+                    "chunk long, counts binary", describe)
+
+
+def gram_frequencies(chunks: DataFrame) -> tuple[np.ndarray, float]:
+    """Magnitude (log2) of the count of each bucket of grams, and the mean count of those in use.
+
+    The table has a fixed size.  It only ranks grams: a collision costs time, never a link.
+    """
     def add_up(source):
         sums = {}
         for batch in source:
@@ -65,10 +74,10 @@ def gram_frequencies(docs: DataFrame, params: JaccardParams) -> tuple[np.ndarray
                 sums[chunk] = sums[chunk] + part if chunk in sums else part
         yield as_columns([(chunk, zlib.compress(part.tobytes(), 1)) for chunk, part in sums.items()], 2)
 
-    parts = map_rows(with_id(docs), "chunk long, counts binary", count)
     total = np.zeros(BUCKETS, np.int64)
-    for row in map_rows(parts.repartition(16, "chunk"), "chunk long, counts binary", add_up).toLocalIterator():
-        total[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = np.frombuffer(zlib.decompress(row.counts), np.int64)
+    summed = map_rows(chunks.select("chunk", "counts").repartition(16, "chunk"), "chunk long, counts binary", add_up)
+    for row in summed.collect():
+        total[row.chunk:row.chunk + CHUNK] = np.frombuffer(zlib.decompress(row.counts), np.int64)
     used = np.count_nonzero(total)
     return np.ceil(np.log2(total + 1)).astype(np.uint8), float(total.sum() / used) if used else 0.0
 
@@ -108,26 +117,24 @@ def join_keys(grams: np.ndarray, magnitudes: np.ndarray, limit: int,
     return np.concatenate(keys), np.concatenate(ranks)
 
 
-def signatures(docs: DataFrame, params: JaccardParams) -> DataFrame:
-    """``doc_id, n_shingles``, the digest of the set in two halves, and its join keys with ranks."""
-    magnitudes, mean_list = gram_frequencies(docs, params)
+def inverted_lists(docs: DataFrame, firsts: DataFrame, chunks: DataFrame, params: JaccardParams) -> DataFrame:
+    """``key, id, n, rank``: the join keys of the documents ``firsts``, dealt out by key."""
+    magnitudes, mean_list = gram_frequencies(chunks)
     limit = small_set_limit(mean_list, params)
-    sent = docs.sparkSession.sparkContext.broadcast(magnitudes)
-
-    def one(body: bytes | None) -> tuple:
-        grams = shingle_set(split_words(body), params.width)
-        digest = np.frombuffer(blake2b(grams.tobytes(), digest_size=16).digest(), np.int64)
-        keys, ranks = join_keys(grams, sent.value, limit, params)
-        return len(grams), digest[0], digest[1], keys.view(np.int64), ranks
+    sent = docs.sparkSession.sparkContext.broadcast((magnitudes, mark(firsts, ID_BITS)))
 
     def batches(source):
+        magnitudes, marked = sent.value
         for batch in source:
-            for lo in range(0, len(batch["body"]), 1000):
-                rows = [one(body) for body in batch["body"][lo:lo + 1000]]
-                yield [batch["doc_id"][lo:lo + 1000], *as_columns(rows, 5)]
+            ids = np.array([-1 if doc_id is None else doc_id for doc_id in batch["doc_id"]], np.int64)
+            for k in np.flatnonzero(is_marked(marked, ids)):
+                grams = shingle_set(split_words(batch["body"][k]), params.width)
+                if len(grams) and batch["doc_id"][k] is not None:
+                    keys, ranks = join_keys(grams, magnitudes, limit, params)
+                    yield [keys.view(np.int64), np.full(len(keys), ids[k]), np.full(len(keys), len(grams), np.int32),
+                           ranks.astype(np.int32)]
 
-    return map_rows(with_id(docs), "doc_id long, n_shingles long, digest1 long, digest2 long, "
-                    "keys array<long>, ranks array<long>", batches)
+    return map_rows(with_id(docs), "key long, id long, n int, rank int", batches).repartition("key")
 
 
 def gram_sets(docs: DataFrame, ids: DataFrame, params: JaccardParams) -> DataFrame:
@@ -148,10 +155,13 @@ def gram_sets(docs: DataFrame, ids: DataFrame, params: JaccardParams) -> DataFra
     return map_rows(with_id(docs), "id long, grams binary", batches)
 
 
-def linked(pairs: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose sets are similar enough."""
-    joined = (pairs.join(sets.withColumnsRenamed({"id": "a", "grams": "grams_a"}), "a")
-              .join(sets.withColumnsRenamed({"id": "b", "grams": "grams_b"}), "b"))
+def linked(pairs: DataFrame, docs: DataFrame, params: JaccardParams) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose sets are similar enough, stored."""
+    pairs = materialize(pairs, "jaccard_pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = gram_sets(docs, ids, params).repartition("id")
+    joined = (pairs.join(sets.withColumnsRenamed({"id": "b", "grams": "grams_b"}), "b")
+              .join(sets.withColumnsRenamed({"id": "a", "grams": "grams_a"}), "a"))
 
     def batches(source):
         for batch in source:
@@ -164,18 +174,20 @@ def linked(pairs: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFram
                     keep.append(k)
             yield [[batch[name][k] for k in keep] for name in ("a", "b")]
 
-    return map_rows(joined.select("a", "b", "grams_a", "grams_b"), "a long, b long", batches)
+    return materialize(map_rows(joined.select("a", "b", "grams_a", "grams_b"), "a long, b long", batches), "jaccard_links")
 
 
-def _could_link(a: str, b: str, params: JaccardParams):
-    """Whether two members of a list can be similar enough, by set sizes and the rank of the shared key.
+def _candidates(pairs: DataFrame, params: JaccardParams) -> DataFrame:
+    """Distinct ``a, b`` of list members ``x`` and ``y`` that can be similar enough.
 
-    Grams before the first shared one are not shared, which bounds the overlap.
+    Set sizes limit the similarity, and so does the rank of the shared key:
+    grams before the first shared one are not shared.
     """
-    size_a, size_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    most = F.least(size_a - F.col(f"{a}.rank"), size_b - F.col(f"{b}.rank"))
-    return ((100 * F.least(size_a, size_b) >= params.percent * F.greatest(size_a, size_b))
-            & ((100 + params.percent) * most >= params.percent * (size_a + size_b)))
+    size_x, size_y = F.col("x.n"), F.col("y.n")
+    most = F.least(size_x - F.col("x.rank"), size_y - F.col("y.rank"))
+    possible = ((100 * F.least(size_x, size_y) >= params.percent * F.greatest(size_x, size_y))
+                & ((100 + params.percent) * most >= params.percent * (size_x + size_y)))
+    return pairs.where(possible).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
@@ -185,48 +197,45 @@ def group_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams
     gram make one gram.  Rows that repeat an id count as one document whose
     links add up.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    signed = materialize(signatures(docs, params), "jaccard_signatures")
-    filled = signed.where("n_shingles > 0")
+    described = materialize(describe_sets(docs, params), "jaccard_sets")
+    signed = described.where("chunk is null").drop("chunk", "counts")
     digest = ["n_shingles", "digest1", "digest2"]
+    filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(filled.groupBy(*digest).agg(F.min("doc_id").alias("first")), "jaccard_classes")
     members = filled.join(classes, digest).select("doc_id", "first")
 
-    listed = (filled.join(classes.withColumnRenamed("first", "doc_id"), ["doc_id", *digest], "left_semi")
-              .dropDuplicates(["doc_id", *digest])
-              .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.inline(F.arrays_zip("keys", "ranks")))
-              .withColumnsRenamed({"keys": "key", "ranks": "rank"}))
-    # Inverted lists with at least two members; the others can't link anything.
-    shared = listed.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    lists = materialize(listed.join(shared.select("key"), "key", "left_semi"), "jaccard_lists")
-    sets = materialize(gram_sets(docs, lists.select("id").distinct(), params), "jaccard_sets")
-
+    listed = inverted_lists(docs, classes.select("first"), described.where("chunk is not null"), params)
     entry = F.struct("id", "n", "rank")
-    groups = lists.select("id").distinct().withColumn("component", F.col("id"))
-    links = None
-    for k in range(params.centre_rounds + 1):
-        open_lists = lists.join(groups, "id").select("key", "component", entry.alias("x"))
-        if k < params.centre_rounds:
-            # Compare every member with one centre: the smallest id, later one picked by a hash.
-            order = F.col("x.id") if k == 0 else F.xxhash64(F.lit(k), "x.id", "key")
-            centres = open_lists.groupBy("key").agg(F.min(F.struct(order, "component", "x")).alias("c"))
-            centres = centres.select("key", F.col("c.component").alias("other"), F.col("c.x").alias("y"))
-            pairs = open_lists.join(centres, "key").where("component <> other")
+    # Every member of a list is first compared with the one that has the smallest id.
+    centres = listed.groupBy("key").agg(F.min(entry).alias("y"), F.max("id").alias("most")).where("y.id < most")
+    lists = materialize(listed.join(centres.select("key", "y"), "key").select("key", entry.alias("x"), "y"), "jaccard_lists")
+    links = linked(_candidates(lists.where("x.id <> y.id"), params), docs, params)
+
+    lists = lists.select("key", "x")
+    for k in range(1, params.centre_rounds + 2):
+        groups = connected_components(links)
+        grouped = (lists.select("key", "x").join(groups, F.col("x.id") == F.col("id"), "left")
+                   .select("key", "x", F.coalesce("component", "x.id").alias("component")))
+        # Only lists whose members are in different groups can still add a link that matters.
+        mixed = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+        lists = materialize(grouped.join(mixed.select("key"), "key", "left_semi"), "jaccard_lists")
+        if lists.isEmpty():
+            break
+        if k <= params.centre_rounds:
+            # Another centre for each list, picked by a hash.
+            others = lists.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(k), "key", "x.id"), "component", "x")).alias("c"))
+            others = others.select("key", F.col("c.component").alias("other"), F.col("c.x").alias("y"))
+            pairs = lists.join(others, "key").where("component <> other")
         else:
-            mixed = open_lists.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-            left = open_lists.join(mixed.where("lo < hi").select("key"), "key", "left_semi")
-            right = left.select("key", F.col("component").alias("other"), F.col("x").alias("y"))
-            pairs = left.join(right, "key").where("component < other")
-        pairs = (pairs.where(_could_link("x", "y", params))
-                 .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-        more = materialize(linked(pairs, sets, params), "jaccard_links")
-        if more.isEmpty():
-            continue
-        links = more if links is None else links.unionByName(more)
-        groups = materialize(lists.select("id").distinct().join(connected_components(links), "id", "left")
-                             .select("id", F.coalesce("component", "id").alias("component")), "jaccard_groups")
+            pairs = lists.join(lists.select("key", F.col("component").alias("other"), F.col("x").alias("y")), "key")
+            pairs = pairs.where("component < other")
+        links = links.unionByName(linked(_candidates(pairs, params), docs, params))
+    else:
+        groups = connected_components(links)
+    groups = groups.select(F.col("id").alias("first"), "component")
 
     # Rows that repeat an id can tie classes together, so members are links too.
-    result = members.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
+    result = members.join(groups, "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("component_id")).groupBy("doc_id").agg(
         F.min("component_id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles").join(result, "doc_id", "left")

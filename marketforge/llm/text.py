@@ -104,9 +104,16 @@ def map_rows(df: DataFrame, schema: str,
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = ({name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)}
                    for batch in source)
+        held, rows, size = [], 0, 0
         for out in batches(columns):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, type=field.type) for field, values in zip(arrow, out)], schema=arrow)
+            held.append(pa.RecordBatch.from_arrays(
+                [pa.array(values, type=field.type) for field, values in zip(arrow, out)], schema=arrow))
+            rows, size = rows + held[-1].num_rows, size + held[-1].nbytes
+            if rows >= 10_000 or size >= 16_000_000:  # small results travel together
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, rows, size = [], 0, 0
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
     return df.mapInArrow(run, schema)
 
