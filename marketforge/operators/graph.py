@@ -11,6 +11,7 @@ recomputes one round at most.
 from __future__ import annotations
 
 import logging
+from itertools import count as count_up
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,7 @@ def recipe_lines(inputs: DataFrame, outputs: DataFrame) -> tuple[DataFrame, Data
     return ins, outs
 
 
-def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame,
-                    max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> DataFrame:
     """Production depth of every catalog good (least fixed point, round by round).
 
     Round 0 gives tier 0 to every ticker that no recipe outputs and to every
@@ -56,7 +56,7 @@ def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame,
     tiers = materialize(seeds, "tiers")
     input_counts = materialize(recipe_inputs.groupBy(*RECIPE_ID).agg(F.count(F.lit(1)).alias("needed")),
                                "tier_input_counts")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count_up(1):
         ready = (recipe_inputs.join(tiers, "Ticker")
                  .groupBy(*RECIPE_ID).agg(F.count(F.lit(1)).alias("have"))
                  .join(input_counts, RECIPE_ID)
@@ -77,8 +77,7 @@ def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame,
             .select("Ticker", "Tier", F.coalesce("Producers", F.lit(0)).cast("bigint").alias("Producers")))
 
 
-def upstream_materials(ins: DataFrame, outs: DataFrame, materials: DataFrame,
-                       max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def upstream_materials(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> DataFrame:
     """Every ticker from which each catalog good is reachable, with the fewest steps.
 
     Breadth-first search over all targets at once: round d extends every
@@ -94,7 +93,7 @@ def upstream_materials(ins: DataFrame, outs: DataFrame, materials: DataFrame,
                            .select(F.col("Via").alias("Ticker"), "Upstream",
                                    F.lit(1).cast("bigint").alias("Depth")), "upstream_frontier")
     found = frontier
-    for depth in range(2, max_rounds + 1):
+    for depth in count_up(2):
         step = (frontier.select("Ticker", F.col("Upstream").alias("Via"))
                 .join(edges, "Via")
                 .select("Ticker", "Upstream").distinct()
@@ -154,10 +153,12 @@ def make_or_buy_cost(ins: DataFrame, outs: DataFrame, prices: DataFrame, labor:
                 .select("Ticker", F.least("C0", "made").alias("Cost"), "C0", "made", "MadeBy"))
 
     costs = buy.select("Ticker", F.col("C0").alias("Cost"))
+    final = buy.select("Ticker", F.col("C0").alias("Cost"), "C0", F.lit(None).cast("double").alias("made"),
+                       F.lit(None).cast("string").alias("MadeBy"))
     for round_no in range(1, max_rounds + 1):
-        step = (next_costs(costs).select("Ticker", "Cost")
+        step = (next_costs(costs)
                 .join(costs.select("Ticker", F.col("Cost").alias("prev")), "Ticker", "full")
-                .select("Ticker", "Cost",
+                .select("Ticker", "Cost", "C0", "made", "MadeBy",
                         (F.col("prev").isNull() | F.col("Cost").isNull()
                          | (F.abs(F.col("Cost") - F.col("prev"))
                             > F.lit(tolerance) * F.greatest(F.abs("prev"), F.lit(1e-300))))
@@ -166,10 +167,9 @@ def make_or_buy_cost(ins: DataFrame, outs: DataFrame, prices: DataFrame, labor:
         nxt = step.where(F.col("Cost").isNotNull()).select("Ticker", "Cost")
         changed = not step.where("moved").isEmpty()
         log.info("make-or-buy round %d: costs still moving: %s", round_no, changed)
-        costs = nxt
+        costs, final = nxt, step.where(F.col("Cost").isNotNull())
         if not changed:
             break
-    final = next_costs(costs.select("Ticker", "Cost"))
     return final.select(
         "Ticker", F.col("Cost").alias("UnitCost"),
         F.when(F.col("C0").isNull() | (F.col("made") < F.col("C0")), F.col("MadeBy")).alias("MadeBy"))

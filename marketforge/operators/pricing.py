@@ -148,12 +148,17 @@ def evaluated_prices(board: DataFrame, overrides: DataFrame | None, cx: str = "C
     return price_overrides(board, overrides, cx).drop("AskOverridden", "BidOverridden")
 
 
+def exchange_codes(exchanges: DataFrame) -> tuple[str, ...]:
+    """The codes in the table of exchanges, a handful of rows."""
+    return tuple(sorted(row[0] for row in exchanges.select("ExchangeCode").distinct().collect()))
+
+
 def exchange_currency(board: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Long form of the board: a row per board ticker and exchange.
 
     Each quote carries its exchange's currency; nothing is converted.  The
-    six-way unpivot is one projection over the board (no join fan-out), and
-    the fixed six-row exchange table is broadcast.  An exchange whose column
+    unpivot is one projection over the board (no join fan-out), and the small
+    exchange table is broadcast.  An exchange whose column
     group is missing from the board gets null quotes.
     """
     def quote(cx: str, field: str) -> Column:
@@ -168,7 +173,7 @@ def exchange_currency(board: DataFrame, exchanges: DataFrame) -> DataFrame:
                      quote(cx, "Average").alias("AveragePrice"),
                      quote(cx, "AskPrice").alias("AskPrice"),
                      quote(cx, "BidPrice").alias("BidPrice"))
-            for cx in EXCHANGES])))
+            for cx in exchange_codes(exchanges)])))
     ex = exchanges.select(F.col("ExchangeCode").alias("CX"), "Currency")
     return (stacked.join(F.broadcast(ex), "CX")
             .select("Ticker", "CX", "Currency", "AveragePrice", "AskPrice", "BidPrice"))

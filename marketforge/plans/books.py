@@ -108,8 +108,12 @@ def read_histories(spark: SparkSession, asks_table: str, bids_table: str) -> Dat
 
 
 def capture_books(spark: SparkSession, asks: DataFrame, bids: DataFrame, asks_table: str,
-                  bids_table: str, as_of: str | dt.datetime, batch_id: int = 0) -> None:
-    """Stamp landed asks and bids, append them to the histories and apply retention."""
+                  bids_table: str, as_of: str | dt.datetime, batch_id: int | None = None) -> None:
+    """Stamp landed asks and bids, append them to the histories and apply retention.
+
+    Every run is a batch of its own; pass the ``batch_id`` of a failed run to replace what it wrote.
+    """
+    batch_id = hs.new_batch_id() if batch_id is None else batch_id
     hs.append_book_history(spark, bk.stamp(bk.with_side(asks, "ask")), asks_table, batch_id)
     hs.append_book_history(spark, bk.stamp(bk.with_side(bids, "bid")), bids_table, batch_id)
     hs.apply_book_retention(spark, asks_table, as_of)

@@ -396,7 +396,7 @@ def all_exchange_profitability(spark: SparkSession, data_dir: str, buy: str = "B
 
     One plan prices all exchanges, with the exchange as a key of every join.
     """
-    e = Economics(spark, data_dir, Market("CI1", buy, sell, True), exchanges=pr.EXCHANGES)
+    e = Economics(spark, data_dir, Market("CI1", buy, sell, True), exchanges=pr.exchange_codes(Tables(spark, data_dir).exchanges))
     currencies = e.t.exchanges.select(F.col("ExchangeCode").alias("CX"), "Currency")
     return (e.profitability(keep=("CX",)).join(F.broadcast(currencies), "CX")
             .select("CX", "Currency", *pf.PROFIT_COLUMNS))
@@ -404,28 +404,26 @@ def all_exchange_profitability(spark: SparkSession, data_dir: str, buy: str = "B
 
 # Recipe graph -----------------------------------------------------------------
 
-def _lines(e: Economics):
-    sides = e.sides()
+def _lines(tables: Tables):
+    sides = rc.recipe_sides(tables.recipes)
     return gr.recipe_lines(rc.recipe_inputs(sides), rc.recipe_outputs(sides))
 
 
 def production_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production depth of every catalog good."""
-    e = _econ(spark, data_dir)
-    ins, outs = _lines(e)
-    return gr.production_tier(ins, outs, e.t.materials)
+    tables = Tables(spark, data_dir)
+    return gr.production_tier(*_lines(tables), tables.materials)
 
 
 def upstream_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good needed, directly or indirectly, to make each catalog good."""
-    e = _econ(spark, data_dir)
-    ins, outs = _lines(e)
-    return gr.upstream_materials(ins, outs, e.t.materials)
+    tables = Tables(spark, data_dir)
+    return gr.upstream_materials(*_lines(tables), tables.materials)
 
 
 def make_or_buy_cost(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID") -> DataFrame:
     """Cheapest unit cost of every good, bought or made through any chain of recipes."""
     e = _econ(spark, data_dir, cx, buy=buy)
-    ins, outs = _lines(e)
+    ins, outs = _lines(e.t)
     return gr.make_or_buy_cost(ins, outs, e.prices().drop("CX"), e.building_labor().drop("CX"),
                                pr.basis_column(buy))

@@ -15,6 +15,8 @@ that fails before writing leaves the previous table intact.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,12 @@ BOOK_HISTORY_DDL = (
 RETENTION_DAYS = 7
 
 
+def new_batch_id(*parts: object) -> int:
+    """A batch id that no other run uses; equal ``parts`` give the same id again."""
+    name = repr(parts) if parts else uuid.uuid4().hex
+    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "big") >> 1
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database, placing its managed tables below ``location`` when given."""
     where = f" LOCATION '{location}'" if location else ""
@@ -60,7 +68,9 @@ def append_book_history(spark: SparkSession, stamped: DataFrame, table: str, bat
     rows = stamped.select(*SNAPSHOT_COLUMNS,
                           F.to_date("timestamp").alias("snapshot_date"),
                           F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-    with dynamic_partition_overwrite(spark):
+    # Inside a stream's batch the rows belong to the stream's own session, whose
+    # settings decide how the write treats other partitions.
+    with dynamic_partition_overwrite(rows.sparkSession):
         rows.write.insertInto(table, overwrite=True)
 
 
@@ -151,8 +161,8 @@ def merge_candle_history(spark: SparkSession, batch: DataFrame, path: str,
     else:
         merged = upsert_candles(typed.limit(0), typed)
     merged = materialize(merged, "candle_history_staged")
-    with dynamic_partition_overwrite(spark):
-        merged.write.mode("overwrite").partitionBy("CX").parquet(path)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("CX").parquet(path))
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:

@@ -217,3 +217,41 @@ def test_candle_stream_equals_batch_upsert(spark, odd):
     hs.merge_candle_history(spark, raw, batch)
     assert diff_rows(spark_rows(hs.read_candle_history(spark, f"{base}/history")),
                      spark_rows(hs.read_candle_history(spark, batch))) is None
+
+
+def _book_rows(spark, ids, hour):
+    """Made-up ask rows of one capture, in the columns of the landed feed."""
+    return spark.sql(f"""
+        SELECT CAST(id AS STRING) AS OrderId, 'RAT' AS MaterialTicker, 'CI1' AS ExchangeCode, 'c' AS CompanyId,
+               'Made-up Co' AS CompanyName, 'MUC' AS CompanyCode, 5L AS ItemCount, 2.0D AS ItemCost,
+               TIMESTAMP'2024-03-14 {hour:02d}:00:05' AS captured_at, TIMESTAMP'2024-03-14 {hour:02d}:01:00' AS landed_at
+        FROM range({ids})""")
+
+
+def test_stream_keeps_earlier_batches_and_session_settings(spark, tmp_path):
+    from marketforge.plans import books as plans
+    from marketforge.streaming import books as streams
+
+    for hour in range(4):
+        for side in ("asks", "bids"):
+            _book_rows(spark, 5, hour).coalesce(1).write.mode("append").parquet(str(tmp_path / side))
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    tables = plans.history_tables(spark, "stream_batches")
+    schema = _book_rows(spark, 1, 0).schema
+    for checkpoint in ("first", "second"):
+        for query in streams.start_book_capture(spark, str(tmp_path / "asks"), str(tmp_path / "bids"), schema, *tables,
+                                                str(tmp_path / checkpoint), "2024-03-15 00:00:00", max_files=1):
+            streams.run_to_end(query)
+        # A stream with a checkpoint of its own appends; it doesn't replace the other's batches.
+        assert spark.table(tables[0]).count() == (20 if checkpoint == "first" else 40)
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
+def test_two_captures_on_one_day_are_both_kept(spark):
+    from marketforge.plans import books as plans
+
+    tables = plans.history_tables(spark, "two_captures")
+    for hour in (1, 2):
+        rows = _book_rows(spark, 2, hour)
+        plans.capture_books(spark, rows, rows, *tables, "2024-03-15 00:00:00")
+    assert spark.table(tables[0]).count() == 4
