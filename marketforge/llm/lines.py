@@ -4,10 +4,16 @@ Lines within ``edits`` edits of each other share at least one of ``edits + 1``
 segments, at nearly the same place.  Segments of the shorter line are indexed
 by length and place; the longer line looks up its substrings there.  Candidates
 are verified with a bit-parallel edit distance in a band around the diagonal.
+
+Only the first of equal lines takes part.  Bitmaps of fixed size tell each task
+which lines those are and which substrings can be in the index, so few of them
+are shuffled.  Lines that share a segment are first compared with the earliest
+of them; only those that stay are compared with the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -15,10 +21,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketforge.llm.marks import is_marked, mark
 from marketforge.llm.text import LOWER_ASCII, RollingHash, as_columns, map_rows, mix, with_id
 from marketforge.sources.stored import materialize
 
 
+#: Each of the bitmaps of lines and of segments has 2 to this power bits.
+MARK_BITS = 28
+#: Bits that place a line of a document in a bitmap.
+_ID_RANGE, _LINE_STEP = 1 << 40, 1021
+
+
 @dataclass(frozen=True)
 class LineParams:
     """Most edits between two lines, and the least words of a line that may be removed."""
@@ -40,13 +53,13 @@ def segment_bounds(size: int, parts: int) -> list[tuple[int, int]]:
 
 
 @lru_cache(maxsize=20_000)
-def key_places(n: int, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Substrings that give the keys of a line of ``n`` bytes: start, end, salt, and whether it is indexed.
+def lookup_places(n: int, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Substrings by which a line of ``n`` bytes looks for others: start, end and salt.
 
     A key stands for a line length, a segment number and the segment's bytes.
-    The line is indexed by its own segments and looks for those of shorter or
-    equal lines.  Of the places where a segment may lie, only those are tried
-    that leave enough edits for the text before and after it.
+    A line looks for segments of shorter or equal lines, but for its own ones.  Of
+    the places where a segment may lie, only those are tried that leave enough
+    edits for the text before and after it.
     """
     parts, rows = edits + 1, []
     for size in range(n, max(parts, n - edits) - 1, -1):
@@ -54,21 +67,93 @@ def key_places(n: int, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         for number, (at, length) in enumerate(segment_bounds(size, parts)):
             low = max(0, at - number, at + shift - (edits - number))
             high = min(n - length, at + number, at + shift + (edits - number))
-            rows += [(place, place + length, size * parts + number, size == n and place == at)
-                     for place in range(low, high + 1)]
-    starts, ends, tags, own = (np.array(column, np.int64) for column in as_columns(rows, 4))
-    return starts, ends, mix(tags.astype(np.uint64)), own.astype(bool)
-
-
-def segment_keys(lines: list[bytes], edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of several lines: the key, the line it belongs to, and whether the line is indexed by it."""
-    places = [key_places(len(line), edits) for line in lines]
-    counts = [len(starts) for starts, *_ in places]
-    owner = np.repeat(np.arange(len(lines)), counts)
-    offsets = np.cumsum([0, *map(len, lines[:-1])])[owner]
-    starts, ends, salts, own = (np.concatenate(column) for column in zip(*places))
-    keys = mix(RollingHash(b"".join(lines)).spans(starts + offsets, ends + offsets) + salts)
-    return keys.view(np.int64), owner, own
+            rows += [(place, place + length, size * parts + number)
+                     for place in range(low, high + 1) if size < n or place != at]
+    starts, ends, tags = (np.array(column, np.int64) for column in as_columns(rows, 3))
+    return starts, ends, mix(tags.astype(np.uint64))
+
+
+class LineBlock:
+    """Some normal lines, their place in the corpus, and the hashes of their parts."""
+
+    def __init__(self, doc_ids: list[int], numbers: list[int], lines: list[bytes]):
+        self.doc_ids, self.numbers = np.array(doc_ids, np.int64), np.array(numbers, np.int64)
+        self.data = b"".join(lines)
+        self.sizes = np.array(list(map(len, lines)), np.int64)
+        self.offsets = np.cumsum(self.sizes) - self.sizes
+        self.hashes = RollingHash(self.data)
+
+    def text_keys(self) -> np.ndarray:
+        return self.hashes.spans(self.offsets, self.offsets + self.sizes).view(np.int64)
+
+    def signatures(self) -> np.ndarray:
+        """Parity of the number of bytes of each of 64 classes; an edit changes at most two bits."""
+        bits = np.uint64(1) << (np.frombuffer(self.data, np.uint8) & 63).astype(np.uint64)
+        return np.bitwise_xor.reduceat(bits, self.offsets).view(np.int64)
+
+    def segments(self, edits: int) -> np.ndarray:
+        """Keys by which each line is indexed, one row per line."""
+        parts = edits + 1
+        number = np.arange(parts + 1)
+        short, longer = np.divmod(self.sizes, parts)
+        edges = (self.offsets[:, None] + number * short[:, None]
+                 + np.maximum(0, number - (parts - longer[:, None])))
+        tags = self.sizes[:, None] * parts + number[:-1]
+        return mix(self.hashes.spans(edges[:, :-1], edges[:, 1:]) + mix(tags.astype(np.uint64))).view(np.int64)
+
+    def lookups(self, edits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys that the lines look for, and the line that each belongs to."""
+        places = [lookup_places(size, edits) for size in self.sizes.tolist()]
+        owner = np.repeat(np.arange(len(places)), [len(starts) for starts, *_ in places])
+        starts, ends, salts = (np.concatenate(column) for column in zip(*places))
+        at = self.offsets[owner]
+        return mix(self.hashes.spans(starts + at, ends + at) + salts).view(np.int64), owner
+
+
+def line_spots(doc_ids: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
+    """Bits that stand for lines in a bitmap; :func:`mark_lines` sets the same ones."""
+    return doc_ids % _ID_RANGE * _LINE_STEP + numbers
+
+
+def mark_lines(lines: DataFrame) -> np.ndarray:
+    """Bitmap of the lines (``doc_id, line``)."""
+    return mark(lines.select((F.pmod("doc_id", F.lit(_ID_RANGE)) * _LINE_STEP + F.col("line")).alias("spot")), MARK_BITS)
+
+
+def line_blocks(source: Iterator[dict[str, list]], params: LineParams, marked: np.ndarray | None = None,
+                limit: int = 1_000_000) -> Iterator[LineBlock]:
+    """The lines of the rows with enough words, and marked if there is a bitmap, in blocks of ``limit`` bytes."""
+    rows, size = [], 0
+    for batch in source:
+        for doc_id, body in zip(batch["doc_id"], batch["body"]):
+            if doc_id is None or not body:
+                continue
+            lines = body.split(b"\n")
+            wanted = range(len(lines))
+            if marked is not None:
+                wanted = np.flatnonzero(is_marked(marked, line_spots(doc_id, np.arange(len(lines))))).tolist()
+            for number in wanted:
+                line = normal_line(lines[number])
+                if line.count(b" ") >= params.min_words - 1 and line:
+                    rows.append((doc_id, number, line))
+                    size += len(line)
+            if size >= limit:
+                yield LineBlock(*zip(*rows))
+                rows, size = [], 0
+    if rows:
+        yield LineBlock(*zip(*rows))
+
+
+def shared_start(a: bytes, b: bytes) -> int:
+    """Number of equal bytes at the start of both lines."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
 
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
@@ -79,6 +164,8 @@ def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    same = shared_start(a, b)
+    a, b = a[same:], b[same:]
     width = 2 * edits + 1
     full = (1 << width) - 1
     # Bit d: the first i characters of a match the first i + d - edits of b.
@@ -106,68 +193,22 @@ def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     return bool(states[edits] >> (len(b) - len(a) + edits) & 1)
 
 
-def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
-    """``doc_id, line`` (numbered from 0) of each line that nearly repeats an earlier one.
-
-    Earlier means a smaller id, or further up in the same text.  Lines are judged
-    on the input, not on what is left.  Lines under ``min_words`` words, null
-    texts and rows without an id are never reported.
-    """
-    def split(source):
-        for batch in source:
-            for lo in range(0, len(batch["body"]), 1000):
-                rows = []
-                for doc_id, body in zip(batch["doc_id"][lo:lo + 1000], batch["body"][lo:lo + 1000]):
-                    if doc_id is None:
-                        continue
-                    for number, line in enumerate((body or b"").split(b"\n")):
-                        if len(line.split()) >= params.min_words:
-                            line = normal_line(line)
-                            key = RollingHash(line).spans(np.array([0]), np.array([len(line)]))
-                            rows.append((doc_id, number, int(key.view(np.int64)[0])))
-                yield as_columns(rows, 3)
-
-    lines = map_rows(with_id(docs), "doc_id long, line long, text_key long", split)
-    at = F.struct("doc_id", "line")
-    firsts = materialize(lines.groupBy("text_key").agg(F.min(at).alias("at"), F.count("*").alias("n")), "line_firsts")
-    exact = (lines.join(firsts.where("n > 1").select("text_key", "at"), "text_key")
-             .where(F.struct("doc_id", "line") > F.col("at")).select("doc_id", "line"))
-
-    def keys(source):
-        for batch in source:
-            for doc_id, body in zip(batch["doc_id"], batch["body"]):
-                found = [(number, normal_line(line)) for number, line in enumerate((body or b"").split(b"\n"))
-                         if len(line.split()) >= params.min_words] if doc_id is not None else []
-                if found:
-                    numbers, texts = zip(*found)
-                    hashes, owner, own = segment_keys(list(texts), params.edits)
-                    yield [hashes, np.full(len(hashes), doc_id), np.array(numbers)[owner], own]
-
-    listed = map_rows(with_id(docs), "key long, doc_id long, line long, own boolean", keys)
-    # Only keys that different lines share, at least once as an indexed segment, make candidates.
-    shared = (listed.groupBy("key").agg(F.min(at).alias("lo"), F.max(at).alias("hi"), F.max("own").alias("own"))
-              .where("own and lo < hi").select("key"))
-    near = materialize(listed.join(shared, "key", "left_semi"), "line_keys")
-    first = firsts.select("at.doc_id", "at.line")
-    near = near.join(first, ["doc_id", "line"], "left_semi")
-    own = near.where("own").select("key", at.alias("a"))
-    pairs = own.join(near.select("key", at.alias("b")), "key").where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def near_lines(pairs: DataFrame, docs: DataFrame, params: LineParams) -> DataFrame:
+    """``doc_id, line`` of the later line ``b`` of each pair that is close enough to the earlier one ``a``."""
     pairs = materialize(pairs, "line_pairs")
-
-    wanted = pairs.select(F.col("a").alias("at")).unionByName(pairs.select(F.col("b").alias("at"))).distinct()
-    by_doc = wanted.groupBy(F.col("at.doc_id").alias("_id")).agg(F.collect_set("at.line").alias("wanted"))
+    wanted = pairs.select(F.inline(F.array("a", "b"))).distinct()
+    marked = docs.sparkSession.sparkContext.broadcast(mark_lines(wanted))
 
     def fetch(source):
-        for batch in source:
-            rows = [(doc_id, number, normal_line(lines[number]))
-                    for doc_id, body, numbers in zip(batch["doc_id"], batch["body"], batch["wanted"])
-                    for lines in [(body or b"").split(b"\n")] for number in numbers if number < len(lines)]
-            yield as_columns(rows, 3)
+        for block in line_blocks(source, params, marked.value):
+            yield [block.doc_ids, block.numbers,
+                   [block.data[at:at + size] for at, size in zip(block.offsets.tolist(), block.sizes.tolist())]]
 
-    asked = with_id(docs).join(by_doc, F.col("doc_id") == F.col("_id")).select("doc_id", "body", "wanted")
-    texts = materialize(map_rows(asked, "doc_id long, line long, content binary", fetch)
-                        .select(at.alias("at"), "content"), "line_texts")
+    texts = (map_rows(with_id(docs), "doc_id long, line long, content binary", fetch)
+             .join(wanted, ["doc_id", "line"], "left_semi"))
+    texts = materialize(texts.select(F.struct("doc_id", "line").alias("at"), "content"), "line_texts")
+    compared = (pairs.join(texts.withColumnsRenamed({"at": "a", "content": "x"}), "a")
+                .join(texts.withColumnsRenamed({"at": "b", "content": "y"}), "b"))
 
     def verify(source):
         for batch in source:
@@ -175,11 +216,72 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
                               zip(batch["doc_id"], batch["line"], batch["x"], batch["y"])
                               if within_edits(x, y, params.edits)], 2)
 
-    compared = (pairs.join(texts.select(F.col("at").alias("a"), F.col("content").alias("x")), "a")
-                .join(texts.select(F.col("at").alias("b"), F.col("content").alias("y")), "b"))
     close = map_rows(compared.select("b.doc_id", "b.line", "x", "y"), "doc_id long, line long", verify)
+    return materialize(close.distinct(), "near_lines")
+
+
+def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
+    """``doc_id, line`` (numbered from 0) of each line that nearly repeats an earlier one.
+
+    Earlier means a smaller id, or further up in the same text.  Lines are judged
+    on the input, not on what is left.  Lines under ``min_words`` words, null
+    texts and rows without an id are never reported.
+    """
+    context = docs.sparkSession.sparkContext
+
+    def describe(source):
+        for block in line_blocks(source, params):
+            yield [block.doc_ids, block.numbers, block.text_keys(), block.signatures(),
+                   list(block.segments(params.edits))]
+
+    lines = materialize(map_rows(with_id(docs), "doc_id long, line long, text_key long, signature long, "
+                                 "segments array<long>", describe), "lines")
+    firsts = materialize(lines.groupBy("text_key").agg(F.min(F.struct("doc_id", "line", "signature", "segments")).alias("first"))
+                         .select("text_key", "first.*"), "line_firsts")
+    place = ["doc_id", "line"]
+    exact = lines.join(firsts, ["text_key", *place], "left_anti").select(*place)
+
+    at = F.struct(*place).alias("at")
+    indexed = firsts.select(F.explode("segments").alias("key"), at, "signature")
+    sent = context.broadcast((mark_lines(firsts), mark(indexed.select("key"), MARK_BITS)))
+
+    def look_up(source):
+        marked_lines, marked_keys = sent.value
+        for block in line_blocks(source, params, marked_lines):
+            keys, owner = block.lookups(params.edits)
+            found = np.flatnonzero(is_marked(marked_keys, keys))
+            owner = owner[found]
+            yield [keys[found], block.doc_ids[owner], block.numbers[owner], block.signatures()[owner]]
+
+    looking = map_rows(with_id(docs), "key long, doc_id long, line long, signature long", look_up)
+    looking = looking.select("key", at, "signature", F.lit(False).alias("own"))
+    listed = looking.unionByName(indexed.withColumn("own", F.lit(True)))
+    # Keys of a single line have nothing to compare.
+    shared = (listed.groupBy("key").agg(F.min(F.when(F.col("own"), F.struct("at", "signature"))).alias("first"),
+                                        F.min("at").alias("lo"), F.max("at").alias("hi"))
+              .where("first is not null and lo < hi"))
+    members = materialize(listed.join(shared.select("key", "first"), "key"), "line_members")
+
+    def candidates(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+    def alike(one: str, other: str):
+        return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= 2 * params.edits
+
+    to_first = members.where((F.col("at") != F.col("first.at")) & alike("signature", "first.signature"))
+    near = near_lines(candidates(to_first.select(F.col("at").alias("x"), F.col("first.at").alias("y"))), docs, params)
+
+    # A line that is known to repeat needs no other partner, but may be the partner of a later line.
+    known = near.select(at, F.lit(True).alias("known"))
+    members = members.drop("first").join(known, "at", "left").fillna(False, ["known"])
+    own = members.where("own").select("key", F.col("at").alias("y"), F.col("signature").alias("signature_y"),
+                                      F.col("known").alias("known_y"))
+    later_is_open = F.when(F.col("at") > F.col("y"), ~F.col("known")).otherwise(~F.col("known_y"))
+    others = members.join(own, (members["key"] == own["key"]) & (F.col("at") != F.col("y"))
+                          & alike("signature", "signature_y") & later_is_open)
+    rest = near_lines(candidates(others.select(F.col("at").alias("x"), "y")), docs, params)
     # Copies of a line that nearly repeats an earlier one are reported as copies.
-    return exact.unionByName(close).distinct()
+    return exact.unionByName(near).unionByName(rest).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
