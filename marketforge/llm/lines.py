@@ -32,6 +32,10 @@ MARK_BITS = 28
 _ID_RANGE, _LINE_STEP = 1 << 40, 1021
 
 
+#: Lower case, and a space for every white space.
+_PLAIN = LOWER_ASCII.translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
+
+
 @dataclass(frozen=True)
 class LineParams:
     """Most edits between two lines, and the least words of a line that may be removed."""
@@ -42,7 +46,8 @@ class LineParams:
 
 def normal_line(line: bytes) -> bytes:
     """A line as it is compared: A-Z in lower case, single spaces."""
-    return b" ".join(line.translate(LOWER_ASCII).split())
+    line = line.translate(_PLAIN).strip(b" ")
+    return b" ".join(line.split()) if b"  " in line else line
 
 
 def segment_bounds(size: int, parts: int) -> list[tuple[int, int]]:
@@ -121,7 +126,7 @@ def mark_lines(lines: DataFrame) -> np.ndarray:
 
 
 def line_blocks(source: Iterator[dict[str, list]], params: LineParams, marked: np.ndarray | None = None,
-                limit: int = 1_000_000) -> Iterator[LineBlock]:
+                limit: int = 200_000) -> Iterator[LineBlock]:
     """The lines of the rows with enough words, and marked if there is a bitmap, in blocks of ``limit`` bytes."""
     rows, size = [], 0
     for batch in source:
@@ -255,7 +260,8 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
 
     looking = map_rows(with_id(docs), "key long, doc_id long, line long, signature long", look_up)
     looking = looking.select("key", at, "signature", F.lit(False).alias("own"))
-    listed = looking.unionByName(indexed.withColumn("own", F.lit(True)))
+    # Dealt out once, for both the summary of each key and the join with it.
+    listed = looking.unionByName(indexed.withColumn("own", F.lit(True))).repartition("key")
     # Keys of a single line have nothing to compare.
     shared = (listed.groupBy("key").agg(F.min(F.when(F.col("own"), F.struct("at", "signature"))).alias("first"),
                                         F.min("at").alias("lo"), F.max("at").alias("hi"))

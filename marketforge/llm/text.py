@@ -53,7 +53,9 @@ class RollingHash:
         codes = np.frombuffer(data, np.uint8)
         up, self._down = _power_tables(len(codes) + 1)
         self._sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[codes] * up[:len(codes)], out=self._sums[1:])
+        np.take(_BYTE_VALUES, codes, out=self._sums[1:], mode="clip")
+        self._sums[1:] *= up[:len(codes)]
+        np.cumsum(self._sums, out=self._sums)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of ``data[start:end]``; equal substrings have equal hashes."""
