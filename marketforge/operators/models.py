@@ -23,18 +23,24 @@ def ticker_features(keyed: DataFrame, materials: DataFrame) -> DataFrame:
 
     Per ticker and exchange: log mean close, standard deviation of daily log
     returns and log mean traded volume; then averaged over the exchanges the
-    good trades on.
+    good trades on.  Price and volume are taken relative to the mean good of the
+    exchange, so its currency doesn't matter.
     """
     prev = F.lag("Close").over(Window.partitionBy("Ticker", "CX").orderBy("TimeEpochMs"))
     ret = F.when((F.col("Close") > 0) & (prev > 0), F.log(F.col("Close") / prev))
     per_book = (keyed.select("Ticker", "CX", "Close", "Volume", ret.alias("r"))
                 .groupBy("Ticker", "CX")
-                .agg(F.log1p(F.avg("Close")).alias("price_level"),
+                .agg(F.log(F.avg("Close")).alias("price_level"),
                      F.coalesce(F.stddev_samp("r"), F.lit(0.0)).alias("volatility"),
-                     F.log1p(F.avg("Volume")).alias("liquidity")))
-    per_good = (per_book.groupBy("Ticker")
-                .agg(F.avg("price_level").alias("PriceLevel"), F.avg("volatility").alias("Volatility"),
-                     F.avg("liquidity").alias("Liquidity"), F.count(F.lit(1)).alias("Exchanges")))
+                     F.log(F.avg("Volume")).alias("liquidity")))
+    usual = per_book.groupBy("CX").agg(F.avg("price_level").alias("usual_price"), F.avg("liquidity").alias("usual_liquidity"),
+                                       F.min("liquidity").alias("least_liquidity"))
+    # A good without any volume counts as the least traded one.
+    liquidity = F.coalesce("liquidity", "least_liquidity") - F.col("usual_liquidity")
+    per_good = (per_book.join(usual, per_book["CX"].eqNullSafe(usual["CX"])).groupBy("Ticker")
+                .agg(F.avg(F.col("price_level") - F.col("usual_price")).alias("PriceLevel"),
+                     F.avg("volatility").alias("Volatility"), F.avg(liquidity).alias("Liquidity"),
+                     F.count(F.lit(1)).alias("Exchanges")))
     return per_good.join(materials.select("Ticker").distinct(), "Ticker", "left_semi")
 
 
@@ -56,22 +62,29 @@ def ask_fill_labels(deduped_asks: DataFrame, horizon_hours: int = 24) -> DataFra
 
     Features: premium over the book's best ask at the same capture, good and
     exchange.  Market-maker rows with unlimited (null) counts are excluded.
-    Both windows are small: one per book and capture, one per order.
+    So are rows whose outcome is unknown: captures less than ``horizon_hours``
+    before the last one, and orders that vanish within that time without a lower
+    count, as they may have sold out or been withdrawn.
+    Both windows hold the captures of one order.
     """
     asks = deduped_asks.where(F.col("ExchangeCode").isNotNull() & F.col("ItemCount").isNotNull()
                               & (F.col("ItemCost") > 0))
     best = (asks.groupBy("MaterialTicker", "ExchangeCode", "captured_at")
             .agg(F.min("ItemCost").alias("BestAsk")))
     secs = F.unix_seconds(F.col("captured_at"))
-    later = (Window.partitionBy("OrderId").orderBy(secs)
-             .rangeBetween(1, horizon_hours * MILLIS_PER_DAY // 24 // 1000))
+    horizon = horizon_hours * MILLIS_PER_DAY // 24 // 1000
+    later = Window.partitionBy("OrderId").orderBy(secs).rangeBetween(1, horizon)
+    newest = deduped_asks.agg(F.max(secs)).scalar()
     labelled = (asks.join(best, ["MaterialTicker", "ExchangeCode", "captured_at"])
                 .select("OrderId", "MaterialTicker", "ExchangeCode", "captured_at", "ItemCost",
-                        "ItemCount", "BestAsk", F.min("ItemCount").over(later).alias("next_min")))
+                        "ItemCount", "BestAsk", F.min("ItemCount").over(later).alias("next_min"),
+                        F.max(secs).over(Window.partitionBy("OrderId")).alias("last_seen")))
+    fell = F.coalesce(F.col("next_min") < F.col("ItemCount"), F.lit(False))
+    labelled = labelled.where((secs + horizon <= newest) & (fell | (F.col("last_seen") >= secs + horizon)))
     return labelled.select(
         "OrderId", "MaterialTicker", "ExchangeCode", "captured_at",
         (F.col("ItemCost") / F.col("BestAsk") - 1.0).alias("Premium"),
-        F.when(F.col("next_min") < F.col("ItemCount"), 1.0).otherwise(0.0).alias("Filled"))
+        fell.cast("double").alias("Filled"))
 
 
 def fill_probability_model(labelled: DataFrame, test_share: int = 20, seed: int = 11):

@@ -99,7 +99,8 @@ def recipe_quarantine_checks(recipes: DataFrame, buildings: DataFrame,
     """Validate the recipe catalog.
 
     Returns ``(clean, quarantine)``: the distinct rows that fail no check, and
-    one row per distinct row and failed check with its Reason.
+    one row per distinct row and failed check with its Reason.  A recipe without
+    ``=>`` has no outputs; its text is checked as inputs.
     """
     counted = (recipes.select("Key", "Building", F.col("Duration").cast("bigint"))
                .groupBy(*RECIPE_KEY).agg(F.count(F.lit(1)).alias("n")))
@@ -146,10 +147,10 @@ def recipe_quarantine_checks(recipes: DataFrame, buildings: DataFrame,
         F.when(malformed, F.lit("bad_format")),
         F.when(~F.col("prefix").eqNullSafe(F.col("Building")), F.lit("building_mismatch")),
         F.when(F.col("building_known").isNull(), F.lit("unknown_building")),
-        F.when(F.col("one_arrow") & bad_quantity, F.lit("bad_quantity")),
+        F.when(bad_quantity, F.lit("bad_quantity")),
         F.when(F.col("unknown_material").isNotNull(), F.lit("unknown_material")),
-        F.when(F.col("one_arrow") & repeated_output, F.lit("repeated_output")),
-        F.when(F.col("one_arrow") & (F.col("outputs_text") == ""), F.lit("no_outputs")),
+        F.when(repeated_output, F.lit("repeated_output")),
+        F.when(F.coalesce("outputs_text", F.lit("")) == "", F.lit("no_outputs")),
         F.when(F.col("Duration").isNull() | ~(F.col("Duration") > 0), F.lit("bad_duration")),
         F.when(F.col("n") > 1, F.lit("repeated_row")),
     )

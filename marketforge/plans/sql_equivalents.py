@@ -524,10 +524,10 @@ flagged AS (
 SELECT Key, Building, Duration, 'bad_format' AS Reason FROM flagged WHERE NOT has_colon OR NOT one_arrow
 UNION ALL SELECT Key, Building, Duration, 'building_mismatch' FROM flagged WHERE prefix IS DISTINCT FROM Building
 UNION ALL SELECT Key, Building, Duration, 'unknown_building' FROM flagged WHERE NOT coalesce(building_known, false)
-UNION ALL SELECT Key, Building, Duration, 'bad_quantity' FROM flagged WHERE one_arrow AND bad_quantity
+UNION ALL SELECT Key, Building, Duration, 'bad_quantity' FROM flagged WHERE bad_quantity
 UNION ALL SELECT Key, Building, Duration, 'unknown_material' FROM flagged WHERE unknown_material
-UNION ALL SELECT Key, Building, Duration, 'repeated_output' FROM flagged WHERE one_arrow AND repeated_output
-UNION ALL SELECT Key, Building, Duration, 'no_outputs' FROM flagged WHERE one_arrow AND outputs_text = ''
+UNION ALL SELECT Key, Building, Duration, 'repeated_output' FROM flagged WHERE repeated_output
+UNION ALL SELECT Key, Building, Duration, 'no_outputs' FROM flagged WHERE coalesce(outputs_text, '') = ''
 UNION ALL SELECT Key, Building, Duration, 'bad_duration' FROM flagged WHERE Duration IS NULL OR NOT Duration > 0
 UNION ALL SELECT Key, Building, Duration, 'repeated_row' FROM flagged WHERE n > 1"""
 
