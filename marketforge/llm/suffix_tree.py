@@ -40,7 +40,7 @@ class TreeParams:
     common_share: float = 2e-6
 
 
-def pieces(batch: dict[str, list], limit: int = 2_000_000) -> Iterator[tuple[list, list[list[bytes]]]]:
+def pieces(batch: dict[str, list], limit: int = 1_000_000) -> Iterator[tuple[list, list[list[bytes]]]]:
     """Ids and tokens of the rows of a batch, in pieces of about ``limit`` bytes of text."""
     ids, texts, size = [], [], 0
     for doc_id, body in zip(batch["doc_id"], batch["body"]):
@@ -117,7 +117,7 @@ def count_corpus(docs: DataFrame, params: TreeParams) -> DataFrame:
                 tallies[GRAM].add(byte_grams(texts, params.depth)[0])
                 tallies[WORD].add(word_hashes(texts))
                 for kind in (GRAM, WORD):
-                    if len(tallies[kind].keys) > 6_000_000:
+                    if len(tallies[kind].keys) > 4_000_000:
                         yield from flush(kind)
         for kind in (GRAM, WORD):
             yield from flush(kind)
@@ -183,7 +183,7 @@ class SuffixTree:
 class ScoreCache:
     """Scores of recent n-grams, each in the one slot that its hash names."""
 
-    def __init__(self, tree: SuffixTree, bits: int = 22):
+    def __init__(self, tree: SuffixTree, bits: int = 21):
         self.tree, self.shift = tree, np.uint64(64 - bits)
         self.grams = np.full(1 << bits, np.uint64(0xFFFFFFFFFFFFFFFF))
         self.scores = np.zeros(1 << bits)
@@ -264,7 +264,7 @@ def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeP
         tree, keys, seen = sent.value
         cache = ScoreCache(tree)
         for batch in source:
-            for ids, texts in pieces(batch):
+            for ids, texts in pieces(batch, limit=400_000):
                 grams, starts = byte_grams(texts, params.depth)
                 scores = np.add.reduceat(cache.score(grams), starts)
                 hashes = word_hashes(texts)
