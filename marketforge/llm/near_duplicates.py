@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,6 +138,44 @@ def inverted_lists(docs: DataFrame, firsts: DataFrame, chunks: DataFrame, params
     return map_rows(with_id(docs), "key long, id long, n int, rank int", batches).repartition("key")
 
 
+def shared_lists(listed: DataFrame) -> DataFrame:
+    """``key, x, y``: members ``x`` of each list with two ids or more, and its centre ``y``.
+
+    The centre has the smallest id.  One sorted pass holds back only the rows of
+    the centre's own id until another id shows that the list is shared.
+    """
+    names = ["key", "id", "n", "rank"]
+
+    def run(source):
+        held, sent = None, False  # the last list: its centre if it is known to be shared, else all rows so far
+        for batch in source:
+            rows = [batch.column(name).to_numpy(zero_copy_only=False) for name in names]
+            if held is not None:
+                rows = [np.concatenate(pair) for pair in zip(held, rows)]
+            keys, ids = rows[:2]
+            if not len(keys):
+                continue
+            heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            tails = np.append(heads[1:], len(keys)) - 1
+            shared = ids[tails] > ids[heads]
+            sizes = tails - heads + 1
+            wanted = np.repeat(shared, sizes)
+            wanted[0] &= not sent
+            centre = np.repeat(heads, sizes)[wanted]
+            if sent and heads[-1] == 0:
+                shared[-1] = True
+            sent = bool(shared[-1])
+            held = [column[heads[-1]:heads[-1] + 1 if sent else None].copy() for column in rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c[wanted]) for c in rows] + [pa.array(c[centre]) for c in rows[1:]],
+                names=[*names, "y_id", "y_n", "y_rank"])
+
+    found = (listed.sortWithinPartitions(*names)
+             .mapInArrow(run, "key long, id long, n int, rank int, y_id long, y_n int, y_rank int"))
+    return found.select("key", F.struct("id", "n", "rank").alias("x"),
+                        F.struct(F.col("y_id").alias("id"), F.col("y_n").alias("n"), F.col("y_rank").alias("rank")).alias("y"))
+
+
 def gram_sets(docs: DataFrame, ids: DataFrame, params: JaccardParams) -> DataFrame:
     """``id, grams`` of the documents in ``ids``, without moving any text.
 
@@ -205,10 +244,8 @@ def group_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams
     members = filled.join(classes, digest).select("doc_id", "first")
 
     listed = inverted_lists(docs, classes.select("first"), described.where("chunk is not null"), params)
-    entry = F.struct("id", "n", "rank")
     # Every member of a list is first compared with the one that has the smallest id.
-    centres = listed.groupBy("key").agg(F.min(entry).alias("y"), F.max("id").alias("most")).where("y.id < most")
-    lists = materialize(listed.join(centres.select("key", "y"), "key").select("key", entry.alias("x"), "y"), "jaccard_lists")
+    lists = materialize(shared_lists(listed), "jaccard_lists")
     links = linked(_candidates(lists.where("x.id <> y.id"), params), docs, params)
 
     lists = lists.select("key", "x")
