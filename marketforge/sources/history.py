@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marketforge.operators.books import SNAPSHOT_COLUMNS
 from marketforge.operators.candles import CANDLE_COLUMNS, RAW_CANDLE_COLUMNS, upsert_candles
+from marketforge.operators.past import override_versions, settled_edits
 from marketforge.session import dynamic_partition_overwrite
 from marketforge.sources.stored import materialize
 
@@ -165,6 +166,43 @@ def merge_candle_history(spark: SparkSession, batch: DataFrame, path: str,
      .partitionBy("CX").parquet(path))
 
 
+def store_candle_days(spark: SparkSession, candles: DataFrame, table: str) -> None:
+    """Keep daily candles in a new managed table with one partition per exchange and UTC day."""
+    (candles.select(*CANDLE_COLUMNS, F.to_date("ts").alias("Day")).repartition("CX", "Day")
+     .write.partitionBy("CX", "Day").saveAsTable(table))
+
+
+def apply_candle_retention(spark: SparkSession, table: str, as_of: dt.date | str = "2024-03-15",
+                           days: int = 90) -> DataFrame:
+    """Drop the partitions of days before ``as_of - days`` and return the remaining candles.
+
+    Partitions that stay are not touched.  Fewer days than 1 are rejected first.
+    """
+    if days is None or days < 1:
+        raise ValueError(f"days must be at least 1, not {days!r}")
+    oldest = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
+    expired = [spec for spec in _partitions(spark, table) if dt.date.fromisoformat(spec["Day"]) < oldest]
+    if expired:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS "
+                  + ", ".join(f"PARTITION ({_spec_sql(spec)})" for spec in expired))
+    return spark.table(table).select(*CANDLE_COLUMNS)
+
+
+def merge_override_edits(spark: SparkSession, edits: DataFrame, path: str) -> DataFrame:
+    """Merge override edits into the history stored at ``path``; return the stored versions.
+
+    The edits are kept beside the versions: a late edit can split a version in
+    which the same price was entered twice.
+    """
+    log, columns = f"{path}/edits", [*edits.columns]
+    if _path_exists(spark, log):
+        edits = spark.read.parquet(log).select(*columns).unionByName(edits)
+    settled = materialize(settled_edits(edits), "override_edits_staged")
+    settled.write.mode("overwrite").parquet(log)
+    override_versions(settled).write.mode("overwrite").parquet(f"{path}/versions")
+    return spark.read.parquet(f"{path}/versions")
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table is already stored at ``path``."""
     try:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "exchanges", "provision_baskets", "materials", "buildings", "workforces",
     "building_costs", "recipes", "price_board", "price_overrides",
-    "candles_raw", "asks", "bids",
+    "candles_raw", "asks", "bids", "board_history", "override_edits",
 )
 
 

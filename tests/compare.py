@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("exchanges", "provision_baskets", "materials", "buildings", "workforces", "building_costs",
-          "recipes", "price_board", "price_overrides", "candles_raw", "asks", "bids")
+          "recipes", "price_board", "price_overrides", "candles_raw", "asks", "bids", "board_history", "override_edits")
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
