@@ -6,6 +6,9 @@ rarest grams are listed, and linked sets have a pair in common.  For a large
 set that would be too many, so inverted lists of single grams are scanned.  The
 size at which lists become cheaper is computed from the corpus.
 
+Most grams occur in one document only.  They rank before all others and are left
+out of the lists, so a document that shares little with others lists nothing.
+
 Copies of one set are one node.  Within an inverted list, members are compared
 with a few centres first, and only members of different groups with one
 another, so a large group of near copies doesn't cost all its pairs.
@@ -30,6 +33,9 @@ from marketforge.sources.stored import materialize
 #: Buckets in which grams are counted to tell frequent from rare ones.
 BUCKETS = 1 << 22
 CHUNK = 1 << 16
+#: The bitmap of grams found in several documents has 2 to this power bits, in parts of ``PART`` bits.
+SHARED_BITS = 29
+PART = 1 << 16
 #: The bitmap of documents whose sets are compared has 2 to this power bits.
 ID_BITS = 26
 
@@ -43,23 +49,76 @@ class JaccardParams:
     centre_rounds: int = 2
 
 
+def gram_spots(grams: np.ndarray) -> np.ndarray:
+    """The bit that stands for each gram in the bitmap of shared grams."""
+    return (grams >> np.uint64(64 - SHARED_BITS)).astype(np.int64)
+
+
+def spot_parts(spots: list[np.ndarray]) -> tuple[np.ndarray, list[bytes]]:
+    """Sorted spots by part of the bitmap, each as its 16-bit offset there."""
+    ordered = np.sort(np.concatenate(spots).astype(np.uint32))
+    parts, first = np.unique(ordered // PART, return_index=True)
+    offsets = (ordered % PART).astype(np.uint16)
+    return parts, [offsets[a:b].tobytes() for a, b in zip(first, [*first[1:], len(offsets)])]
+
+
 def describe_sets(docs: DataFrame, params: JaccardParams) -> DataFrame:
-    """``doc_id, n_shingles`` and a digest of each set; rows with a ``chunk`` hold gram counts by bucket."""
+    """``doc_id, n_shingles`` and a digest of each set.
+
+    Rows with a ``chunk`` hold gram counts by bucket, rows with a ``part`` the spots of grams.
+    """
+    def spot_rows(spots):
+        parts, offsets = spot_parts(spots)
+        return [*[[None] * len(parts)] * 6, parts, offsets]
+
     def describe(source):
         counts = np.zeros(BUCKETS, np.int64)
+        spots, size = [], 0
         for batch in source:
             for lo in range(0, len(batch["body"]), 500):
                 sets = [shingle_set(split_words(body), params.width) for body in batch["body"][lo:lo + 500]]
-                counts += np.bincount((np.concatenate(sets) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+                grams = np.concatenate(sets)
+                np.add.at(counts, (grams % np.uint64(BUCKETS)).astype(np.int64), 1)
+                spots.append(gram_spots(grams))
+                size += len(grams)
+                if size > 4_000_000:
+                    yield spot_rows(spots)
+                    spots, size = [], 0
                 digests = [np.frombuffer(blake2b(grams.tobytes(), digest_size=16).digest(), np.int64) for grams in sets]
                 none = [None] * len(sets)
-                yield [batch["doc_id"][lo:lo + 500], list(map(len, sets)), *zip(*digests), none, none]
+                yield [batch["doc_id"][lo:lo + 500], list(map(len, sets)), *zip(*digests), none, none, none, none]
+        if size:
+            yield spot_rows(spots)
         for k in range(0, BUCKETS, CHUNK):
             if counts[k:k + CHUNK].any():
-                yield [[None], [None], [None], [None], [k], [zlib.compress(counts[k:k + CHUNK].tobytes(), 1)]]
+                yield [[None], [None], [None], [None], [k], [zlib.compress(counts[k:k + CHUNK].tobytes(), 1)], [None], [None]]
 
     return map_rows(with_id(docs), "doc_id long, n_shingles long, digest1 long, digest2 long, "
-                    "chunk long, counts binary", describe)
+                    "chunk long, counts binary, part long, spots binary", describe)
+
+
+def shared_grams(described: DataFrame) -> np.ndarray:
+    """Bitmap of the grams that occur in two documents or more.
+
+    Its size is fixed.  Grams that share a bit are listed without need, which costs time, never a link.
+    """
+    def add_up(source):
+        seen = {}  # per spot: bit 0 if seen once, bit 1 if seen again
+        for batch in source:
+            for part, spots in zip(batch["part"], batch["spots"]):
+                spots = np.frombuffer(spots, np.uint16)
+                state = seen.setdefault(part, np.zeros(PART, np.uint8))
+                state[spots] = state[spots] << 1 | 1
+                state[spots[1:][spots[1:] == spots[:-1]]] = 3
+                state &= 3
+        for part, state in seen.items():
+            yield [[part], [np.packbits(state == 3, bitorder="little").tobytes()]]
+
+    shared = np.zeros((1 << SHARED_BITS) // 8, np.uint8)
+    rows = described.where("part is not null").select("part", "spots").repartition(64, "part")
+    for row in map_rows(rows, "part long, bits binary", add_up).toLocalIterator():
+        shared[row.part * PART // 8:(row.part + 1) * PART // 8] = np.frombuffer(row.bits, np.uint8)
+    return shared
 
 
 def gram_frequencies(chunks: DataFrame) -> tuple[np.ndarray, float]:
@@ -94,44 +153,48 @@ def small_set_limit(mean_list: float, params: JaccardParams) -> int:
     return n
 
 
-def join_keys(grams: np.ndarray, magnitudes: np.ndarray, limit: int,
+def join_keys(grams: np.ndarray, magnitudes: np.ndarray, shared: np.ndarray, limit: int,
               params: JaccardParams) -> tuple[np.ndarray, np.ndarray]:
     """Keys of one set, at least one of which it shares with each linked set, and their ranks.
 
-    Grams are ranked from rare to frequent.  Sets near the size limit get keys
-    of both kinds, as their partners may lie on either side.
+    Grams are ranked from rare to frequent, those of one document first; keys
+    with such a gram are left out.  Sets near the size limit get keys of both
+    kinds, as their partners may lie on either side.
     """
     n = len(grams)
-    if not n:
-        return grams, np.empty(0, np.int64)
-    ranked = grams[np.lexsort((grams, magnitudes[(grams % np.uint64(BUCKETS)).astype(np.int64)]))]
     spare = n - -(-params.percent * n // 100)
+    listed = is_marked(shared, gram_spots(grams))
+    single = n - np.count_nonzero(listed)
+    if not n or single > spare:  # too few grams are left for any link
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    ranked = grams[np.lexsort((grams, magnitudes[(grams % np.uint64(BUCKETS)).astype(np.int64)], listed))]
     keys, ranks = [], []
     if 2 <= n <= limit:
         rare = ranked[:spare + 2]
-        i, j = np.triu_indices(len(rare), 1)
+        i, j = np.triu_indices(len(rare) - single, 1)
+        i, j = i + single, j + single
         keys.append(mix(mix(rare[i]) + rare[j]))
         ranks.append(i)
     if n == 1 or 100 * n >= params.percent * (limit + 1) or n > limit:
-        keys.append(ranked[:spare + 1])
-        ranks.append(np.arange(spare + 1))
+        keys.append(ranked[single:spare + 1])
+        ranks.append(np.arange(single, spare + 1))
     return np.concatenate(keys), np.concatenate(ranks)
 
 
-def inverted_lists(docs: DataFrame, firsts: DataFrame, chunks: DataFrame, params: JaccardParams) -> DataFrame:
+def inverted_lists(docs: DataFrame, firsts: DataFrame, described: DataFrame, params: JaccardParams) -> DataFrame:
     """``key, id, n, rank``: the join keys of the documents ``firsts``, dealt out by key."""
-    magnitudes, mean_list = gram_frequencies(chunks)
+    magnitudes, mean_list = gram_frequencies(described.where("chunk is not null"))
     limit = small_set_limit(mean_list, params)
-    sent = docs.sparkSession.sparkContext.broadcast((magnitudes, mark(firsts, ID_BITS)))
+    sent = docs.sparkSession.sparkContext.broadcast((magnitudes, shared_grams(described), mark(firsts, ID_BITS)))
 
     def batches(source):
-        magnitudes, marked = sent.value
+        magnitudes, shared, marked = sent.value
         for batch in source:
             ids = np.array([-1 if doc_id is None else doc_id for doc_id in batch["doc_id"]], np.int64)
             for k in np.flatnonzero(is_marked(marked, ids)):
                 grams = shingle_set(split_words(batch["body"][k]), params.width)
                 if len(grams) and batch["doc_id"][k] is not None:
-                    keys, ranks = join_keys(grams, magnitudes, limit, params)
+                    keys, ranks = join_keys(grams, magnitudes, shared, limit, params)
                     yield [keys.view(np.int64), np.full(len(keys), ids[k]), np.full(len(keys), len(grams), np.int32),
                            ranks.astype(np.int32)]
 
@@ -237,13 +300,13 @@ def group_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams
     links add up.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
     described = materialize(describe_sets(docs, params), "jaccard_sets")
-    signed = described.where("chunk is null").drop("chunk", "counts")
+    signed = described.where("chunk is null and part is null").drop("chunk", "counts", "part", "spots")
     digest = ["n_shingles", "digest1", "digest2"]
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(filled.groupBy(*digest).agg(F.min("doc_id").alias("first")), "jaccard_classes")
     members = filled.join(classes, digest).select("doc_id", "first")
 
-    listed = inverted_lists(docs, classes.select("first"), described.where("chunk is not null"), params)
+    listed = inverted_lists(docs, classes.select("first"), described, params)
     # Every member of a list is first compared with the one that has the smallest id.
     lists = materialize(shared_lists(listed), "jaccard_lists")
     links = linked(_candidates(lists.where("x.id <> y.id"), params), docs, params)
