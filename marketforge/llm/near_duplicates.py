@@ -49,6 +49,15 @@ class JaccardParams:
     centre_rounds: int = 2
 
 
+def packed(bitmap: np.ndarray) -> bytes:
+    """A bitmap as it is sent to every task; few of its bits are set, so it shrinks a lot."""
+    return zlib.compress(bitmap, 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8)
+
+
 def gram_spots(grams: np.ndarray) -> np.ndarray:
     """The bit that stands for each gram in the bitmap of shared grams."""
     return (grams >> np.uint64(64 - SHARED_BITS)).astype(np.int64)
@@ -185,10 +194,11 @@ def inverted_lists(docs: DataFrame, firsts: DataFrame, described: DataFrame, par
     """``key, id, n, rank``: the join keys of the documents ``firsts``, dealt out by key."""
     magnitudes, mean_list = gram_frequencies(described.where("chunk is not null"))
     limit = small_set_limit(mean_list, params)
-    sent = docs.sparkSession.sparkContext.broadcast((magnitudes, shared_grams(described), mark(firsts, ID_BITS)))
+    sent = docs.sparkSession.sparkContext.broadcast((magnitudes, packed(shared_grams(described)), packed(mark(firsts, ID_BITS))))
 
     def batches(source):
         magnitudes, shared, marked = sent.value
+        shared, marked = unpacked(shared), unpacked(marked)
         for batch in source:
             ids = np.array([-1 if doc_id is None else doc_id for doc_id in batch["doc_id"]], np.int64)
             for k in np.flatnonzero(is_marked(marked, ids)):
@@ -244,12 +254,13 @@ def gram_sets(docs: DataFrame, ids: DataFrame, params: JaccardParams) -> DataFra
 
     Sets of a few other documents may come with them; joins on ``id`` drop those.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(mark(ids, ID_BITS))
+    sent = docs.sparkSession.sparkContext.broadcast(packed(mark(ids, ID_BITS)))
 
     def batches(source):
+        marked = unpacked(sent.value)
         for batch in source:
             ids = np.array([-1 if doc_id is None else doc_id for doc_id in batch["doc_id"]], np.int64)
-            needed = np.flatnonzero(is_marked(sent.value, ids))
+            needed = np.flatnonzero(is_marked(marked, ids))
             for lo in range(0, len(needed), 1000):
                 part = needed[lo:lo + 1000]
                 yield [ids[part], [shingle_set(split_words(batch["body"][k]), params.width).tobytes() for k in part]]
