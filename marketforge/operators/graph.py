@@ -36,8 +36,8 @@ def recipe_lines(inputs: DataFrame, outputs: DataFrame) -> tuple[DataFrame, Data
     return ins, outs
 
 
-def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> DataFrame:
-    """Production depth of every catalog good (least fixed point, round by round).
+def goods_tiers(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> DataFrame:
+    """``Ticker, Tier`` of every good that has a tier (least fixed point, round by round).
 
     Round 0 gives tier 0 to every ticker that no recipe outputs and to every
     output of a recipe without valid inputs.  Round k gives tier k to the
@@ -70,13 +70,53 @@ def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> Da
             break
         # A union of file-backed rounds: later rounds re-read files, never replay plans.
         tiers = tiers.unionByName(new)
-    producers = recipe_outputs.groupBy("Ticker").agg(F.count(F.lit(1)).alias("Producers"))
+    return tiers
+
+
+def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> DataFrame:
+    """Production depth and number of producing recipes of every catalog good."""
+    producers = (outs.select(*RECIPE_ID, "Ticker").distinct()
+                 .groupBy("Ticker").agg(F.count(F.lit(1)).alias("Producers")))
     return (materials.select("Ticker")
-            .join(tiers, "Ticker", "left")
+            .join(goods_tiers(ins, outs, materials), "Ticker", "left")
             .join(producers, "Ticker", "left")
             .select("Ticker", "Tier", F.coalesce("Producers", F.lit(0)).cast("bigint").alias("Producers")))
 
 
+def raw_material_bill(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> DataFrame:
+    """Units of each raw good in one unit of each catalog good, through its whole chain.
+
+    A good is made by the recipe that gives it its tier (the smallest recipe on
+    a tie), so its inputs all have lower tiers.  One pass per tier, from the
+    bottom up, adds up the finished bills of the inputs; no bill is made twice.
+    """
+    def amounts(lines: DataFrame) -> DataFrame:
+        return (lines.where(F.col("Quantity") >= 1).groupBy(*RECIPE_ID, "Ticker")
+                .agg(F.sum("Quantity").alias("Quantity")))
+
+    needed = materialize(amounts(ins), "bill_inputs")
+    made = materialize(amounts(outs), "bill_outputs")
+    tiers = materialize(goods_tiers(needed, made, materials), "bill_tiers")
+    reached = (needed.join(tiers, "Ticker", "left").groupBy(*RECIPE_ID)
+               .agg(F.max("Tier").alias("highest"), F.bool_or(F.col("Tier").isNull()).alias("open"))
+               .where(~F.col("open")).select(*RECIPE_ID, (F.col("highest") + 1).alias("Tier")))
+    makers = (made.join(reached, RECIPE_ID).join(tiers, ["Ticker", "Tier"])
+              .groupBy("Ticker", "Tier").agg(F.min(F.struct(*RECIPE_ID, F.col("Quantity").alias("Made"))).alias("recipe"))
+              .select("Ticker", "Tier", "recipe.*"))
+    parts = materialize(makers.join(needed.withColumnRenamed("Ticker", "Input"), RECIPE_ID)
+                        .select("Ticker", "Tier", "Input", (F.col("Quantity") / F.col("Made")).alias("PerUnit")),
+                        "bill_parts")
+    bills = tiers.where(F.col("Tier") == 0).select(
+        "Ticker", F.col("Ticker").alias("RawMaterial"), F.lit(1.0).alias("UnitsPerUnit"))
+    for tier in range(1, (parts.agg(F.max("Tier")).first()[0] or 0) + 1):
+        new = (parts.where(F.col("Tier") == tier).join(bills.withColumnRenamed("Ticker", "Input"), "Input")
+               .groupBy("Ticker", "RawMaterial")
+               .agg(F.sum(F.col("PerUnit") * F.col("UnitsPerUnit")).alias("UnitsPerUnit")))
+        bills = bills.unionByName(materialize(new, "bill_tier"))
+    produced = tiers.where(F.col("Tier") > 0).join(materials.select("Ticker"), "Ticker", "left_semi")
+    return bills.join(produced, "Ticker", "left_semi")
+
+
 def upstream_materials(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> DataFrame:
     """Every ticker from which each catalog good is reachable, with the fewest steps.
 

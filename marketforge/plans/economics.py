@@ -37,13 +37,14 @@ class Market:
 class Economics:
     """The priced recipe model, built lazily from the tables.
 
+    ``source`` is a data folder, or an object with one frame per table it reads.
     Every frame is keyed by exchange (CX).  ``exchanges`` prices several
     exchanges in one plan; by default only the market's exchange is priced.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, market: Market | None = None,
+    def __init__(self, spark: SparkSession, source, market: Market | None = None,
                  exchanges: tuple[str, ...] | None = None):
-        self.t = Tables(spark, data_dir)
+        self.t = Tables(spark, source) if isinstance(source, str) else source
         self.m = market or Market()
         self.exchanges = tuple(exchanges or (self.m.cx,))
         pr.basis_column(self.m.buy)
@@ -421,6 +422,12 @@ def upstream_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.upstream_materials(*_lines(tables), tables.materials)
 
 
+def raw_material_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of every raw good needed to make one unit of each catalog good."""
+    tables = Tables(spark, data_dir)
+    return gr.raw_material_bill(*_lines(tables), tables.materials)
+
+
 def make_or_buy_cost(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: str = "BID") -> DataFrame:
     """Cheapest unit cost of every good, bought or made through any chain of recipes."""
     e = _econ(spark, data_dir, cx, buy=buy)

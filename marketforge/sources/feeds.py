@@ -8,6 +8,8 @@ no trimming, quoting per RFC 4180, multi-line quoted fields allowed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,11 +98,14 @@ def board_column_order(columns: list[str]) -> list[str]:
 def read_price_board(spark: SparkSession, path: str) -> DataFrame:
     """The all-exchange price board feed, bound by header names and typed by name.
 
-    A file whose header lacks ``Ticker`` is rejected.
+    Exchange columns may be spelt ``CI1-AskPrice`` or ``CI1_AskPrice``; the result
+    has underscores.  A file whose header lacks ``Ticker`` is rejected.
     """
     df = read_text_feed(spark, path)
     if "Ticker" not in df.columns:
         raise ValueError(f"price board feed {path!r} has no Ticker column in its header")
+    fields = "|".join(field for field, _ in BOARD_FIELDS)
+    df = df.toDF(*[re.sub(rf"-({fields})$", r"_\1", name) for name in df.columns])
     typed = _typed(df, board_types(df.columns))
     return typed.select(*[F.col(f"`{c}`") for c in board_column_order(df.columns)])
 
