@@ -1,5 +1,6 @@
-"""Remove lines that nearly repeat an earlier line of the corpus.
+"""Remove lines that repeat or nearly repeat an earlier line of the corpus.
 
+Equal lines are found whatever their length, near ones from a few words on.
 Lines within ``edits`` edits of each other share at least one of ``edits + 1``
 segments, at nearly the same place.  Segments of the shorter line are indexed
 by length and place; the longer line looks up its substrings there.  Candidates
@@ -38,7 +39,11 @@ _PLAIN = LOWER_ASCII.translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
 
 @dataclass(frozen=True)
 class LineParams:
-    """Most edits between two lines, and the least words of a line that may be removed."""
+    """Most edits between two lines, and the least words of a line that is compared by edits.
+
+    Under ``min_words`` words two edits can change what a line says, so shorter
+    lines repeat only a line that is equal.
+    """
 
     edits: int = 2
     min_words: int = 5
@@ -85,6 +90,7 @@ class LineBlock:
         self.doc_ids, self.numbers = np.array(doc_ids, np.int64), np.array(numbers, np.int64)
         self.data = b"".join(lines)
         self.sizes = np.array(list(map(len, lines)), np.int64)
+        self.words = np.array([line.count(b" ") + 1 for line in lines], np.int64)
         self.offsets = np.cumsum(self.sizes) - self.sizes
         self.hashes = RollingHash(self.data)
 
@@ -125,7 +131,7 @@ def mark_lines(lines: DataFrame) -> np.ndarray:
     return mark(lines.select((F.pmod("doc_id", F.lit(_ID_RANGE)) * _LINE_STEP + F.col("line")).alias("spot")), MARK_BITS)
 
 
-def line_blocks(source: Iterator[dict[str, list]], params: LineParams, marked: np.ndarray | None = None,
+def line_blocks(source: Iterator[dict[str, list]], min_words: int, marked: np.ndarray | None = None,
                 limit: int = 200_000) -> Iterator[LineBlock]:
     """The lines of the rows with enough words, and marked if there is a bitmap, in blocks of ``limit`` bytes."""
     rows, size = [], 0
@@ -139,7 +145,7 @@ def line_blocks(source: Iterator[dict[str, list]], params: LineParams, marked: n
                 wanted = np.flatnonzero(is_marked(marked, line_spots(doc_id, np.arange(len(lines))))).tolist()
             for number in wanted:
                 line = normal_line(lines[number])
-                if line.count(b" ") >= params.min_words - 1 and line:
+                if line.count(b" ") >= min_words - 1 and line:
                     rows.append((doc_id, number, line))
                     size += len(line)
             if size >= limit:
@@ -205,7 +211,7 @@ def near_lines(pairs: DataFrame, docs: DataFrame, params: LineParams) -> DataFra
     marked = docs.sparkSession.sparkContext.broadcast(mark_lines(wanted))
 
     def fetch(source):
-        for block in line_blocks(source, params, marked.value):
+        for block in line_blocks(source, params.min_words, marked.value):
             yield [block.doc_ids, block.numbers,
                    [block.data[at:at + size] for at, size in zip(block.offsets.tolist(), block.sizes.tolist())]]
 
@@ -226,18 +232,20 @@ def near_lines(pairs: DataFrame, docs: DataFrame, params: LineParams) -> DataFra
 
 
 def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
-    """``doc_id, line`` (numbered from 0) of each line that nearly repeats an earlier one.
+    """``doc_id, line`` (numbered from 0) of each line that repeats or nearly repeats an earlier one.
 
     Earlier means a smaller id, or further up in the same text.  Lines are judged
-    on the input, not on what is left.  Lines under ``min_words`` words, null
-    texts and rows without an id are never reported.
+    on the input, not on what is left.  Lines under ``min_words`` words are reported
+    if they equal an earlier one; lines without a word, null texts and rows without
+    an id never are.
     """
     context = docs.sparkSession.sparkContext
 
     def describe(source):
-        for block in line_blocks(source, params):
-            yield [block.doc_ids, block.numbers, block.text_keys(), block.signatures(),
-                   list(block.segments(params.edits))]
+        for block in line_blocks(source, 1):
+            segments = [keys if words >= params.min_words else None
+                        for keys, words in zip(block.segments(params.edits), block.words)]
+            yield [block.doc_ids, block.numbers, block.text_keys(), block.signatures(), segments]
 
     lines = materialize(map_rows(with_id(docs), "doc_id long, line long, text_key long, signature long, "
                                  "segments array<long>", describe), "lines")
@@ -247,12 +255,13 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
     exact = lines.join(firsts, ["text_key", *place], "left_anti").select(*place)
 
     at = F.struct(*place).alias("at")
+    firsts = firsts.where("segments is not null")
     indexed = firsts.select(F.explode("segments").alias("key"), at, "signature")
     sent = context.broadcast((mark_lines(firsts), mark(indexed.select("key"), MARK_BITS)))
 
     def look_up(source):
         marked_lines, marked_keys = sent.value
-        for block in line_blocks(source, params, marked_lines):
+        for block in line_blocks(source, params.min_words, marked_lines):
             keys, owner = block.lookups(params.edits)
             found = np.flatnonzero(is_marked(marked_keys, keys))
             owner = owner[found]
