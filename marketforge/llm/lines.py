@@ -10,6 +10,9 @@ Only the first of equal lines takes part.  Bitmaps of fixed size tell each task
 which lines those are and which substrings can be in the index, so few of them
 are shuffled.  Lines that share a segment are first compared with the earliest
 of them; only those that stay are compared with the others.
+
+A changed word can be many edits.  Longer lines that are one word apart are found
+by the text before and after that word.
 """
 
 from __future__ import annotations
@@ -19,10 +22,11 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketforge.llm.marks import is_marked, mark
+from marketforge.llm.marks import is_marked, mark, packed, unpacked
 from marketforge.llm.text import LOWER_ASCII, RollingHash, as_columns, map_rows, mix, with_id
 from marketforge.sources.stored import materialize
 
@@ -42,11 +46,13 @@ class LineParams:
     """Most edits between two lines, and the least words of a line that is compared by edits.
 
     Under ``min_words`` words two edits can change what a line says, so shorter
-    lines repeat only a line that is equal.
+    lines repeat only a line that is equal.  Of lines with ``one_word_from`` words
+    or more, one word may be another, be missing or be added, however long it is.
     """
 
     edits: int = 2
     min_words: int = 5
+    one_word_from: int = 8
 
 
 def normal_line(line: bytes) -> bytes:
@@ -121,6 +127,42 @@ class LineBlock:
         return mix(self.hashes.spans(starts + at, ends + at) + salts).view(np.int64), owner
 
 
+    def word_edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every word, and the number of each line's first word."""
+        spaces = np.flatnonzero(np.frombuffer(self.data, np.uint8) == 32)
+        return (np.sort(np.concatenate((self.offsets, spaces + 1))),
+                np.sort(np.concatenate((self.offsets + self.sizes, spaces))), np.cumsum(self.words) - self.words)
+
+    def halves(self) -> np.ndarray:
+        """Four keys per line; lines of two words or more that are one word apart share at least one.
+
+        A key stands for the number of words of the shorter line and its first or second half.
+        """
+        starts, ends, first = self.word_edges()
+        keys = []
+        for size in (self.words, self.words - 1):
+            left = self.hashes.spans(self.offsets, np.where(size > 1, ends[first + np.maximum(size // 2, 1) - 1], self.offsets))
+            right = self.hashes.spans(starts[first + self.words - np.maximum(size - size // 2, 1)], self.offsets + self.sizes)
+            keys += [mix(half + mix((2 * size + side).astype(np.uint64))) for side, half in enumerate((left, right))]
+        return np.stack(keys, axis=1).view(np.int64)
+
+    def gaps(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the text around each word and each space of the chosen lines, and the line of each key.
+
+        Two lines share a key exactly if they are at most one word apart.
+        """
+        starts, ends, first = self.word_edges()
+        places = self.words[chosen] + 1
+        owner = np.repeat(chosen, places)
+        number = np.arange(len(owner)) - np.repeat(np.cumsum(places) - places, places)
+        begin, end, last = self.offsets[owner], self.offsets[owner] + self.sizes[owner], number == self.words[owner]
+        before = self.hashes.spans(begin, np.where(number > 0, ends[first[owner] + np.maximum(number, 1) - 1], begin))
+        after = mix(self.hashes.spans(np.where(last, end, starts[first[owner] + number - last]), end) + np.uint64(1))
+        word = np.flatnonzero(~last)
+        keys = np.concatenate((before + after, before[word] + after[word + 1]))
+        return mix(keys).view(np.int64), np.concatenate((owner, owner[word]))
+
+
 def line_spots(doc_ids: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
     """Bits that stand for lines in a bitmap; :func:`mark_lines` sets the same ones."""
     return doc_ids % _ID_RANGE * _LINE_STEP + numbers
@@ -208,10 +250,10 @@ def near_lines(pairs: DataFrame, docs: DataFrame, params: LineParams) -> DataFra
     """``doc_id, line`` of the later line ``b`` of each pair that is close enough to the earlier one ``a``."""
     pairs = materialize(pairs, "line_pairs")
     wanted = pairs.select(F.inline(F.array("a", "b"))).distinct()
-    marked = docs.sparkSession.sparkContext.broadcast(mark_lines(wanted))
+    marked = docs.sparkSession.sparkContext.broadcast(packed(mark_lines(wanted)))
 
     def fetch(source):
-        for block in line_blocks(source, params.min_words, marked.value):
+        for block in line_blocks(source, params.min_words, unpacked(marked.value)):
             yield [block.doc_ids, block.numbers,
                    [block.data[at:at + size] for at, size in zip(block.offsets.tolist(), block.sizes.tolist())]]
 
@@ -231,6 +273,31 @@ def near_lines(pairs: DataFrame, docs: DataFrame, params: LineParams) -> DataFra
     return materialize(close.distinct(), "near_lines")
 
 
+def one_word_apart(docs: DataFrame, params: LineParams, marked_lines: Broadcast) -> DataFrame:
+    """``doc_id, line`` of the marked lines that are one word apart from an earlier one.
+
+    Lines around the same gap are all one word apart, so the first of them stands
+    for the others and none are compared in pairs.  Only lines that share a half
+    with another line are taken apart at each word.
+    """
+    def halve(source):
+        for block in line_blocks(source, params.one_word_from, unpacked(marked_lines.value[0])):
+            yield [block.halves().ravel()]
+
+    shared = map_rows(with_id(docs), "key long", halve).groupBy("key").count().where("count > 1").select("key")
+    shared_halves = docs.sparkSession.sparkContext.broadcast(packed(mark(shared, MARK_BITS)))
+
+    def take_apart(source):
+        halves = unpacked(shared_halves.value)
+        for block in line_blocks(source, params.one_word_from, unpacked(marked_lines.value[0])):
+            keys, owner = block.gaps(np.flatnonzero(is_marked(halves, block.halves()).any(axis=1)))
+            yield [keys, block.doc_ids[owner], block.numbers[owner]]
+
+    around = materialize(map_rows(with_id(docs), "key long, doc_id long, line long", take_apart), "line_gaps")
+    first = around.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("key", "first.*")
+    return around.join(first, ["key", "doc_id", "line"], "left_anti").select("doc_id", "line").distinct()
+
+
 def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
     """``doc_id, line`` (numbered from 0) of each line that repeats or nearly repeats an earlier one.
 
@@ -257,10 +324,10 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
     at = F.struct(*place).alias("at")
     firsts = firsts.where("segments is not null")
     indexed = firsts.select(F.explode("segments").alias("key"), at, "signature")
-    sent = context.broadcast((mark_lines(firsts), mark(indexed.select("key"), MARK_BITS)))
+    sent = context.broadcast((packed(mark_lines(firsts)), packed(mark(indexed.select("key"), MARK_BITS))))
 
     def look_up(source):
-        marked_lines, marked_keys = sent.value
+        marked_lines, marked_keys = map(unpacked, sent.value)
         for block in line_blocks(source, params.min_words, marked_lines):
             keys, owner = block.lookups(params.edits)
             found = np.flatnonzero(is_marked(marked_keys, keys))
@@ -296,7 +363,7 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
                           & alike("signature", "signature_y") & later_is_open)
     rest = near_lines(candidates(others.select(F.col("at").alias("x"), "y")), docs, params)
     # Copies of a line that nearly repeats an earlier one are reported as copies.
-    return exact.unionByName(near).unionByName(rest).distinct()
+    return exact.unionByName(near).unionByName(rest).unionByName(one_word_apart(docs, params, sent)).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:

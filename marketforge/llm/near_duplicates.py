@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketforge.llm.components import connected_components
-from marketforge.llm.marks import is_marked, mark
+from marketforge.llm.marks import is_marked, mark, packed, unpacked
 from marketforge.llm.text import as_columns, map_rows, mix, shingle_set, split_words, with_id
 from marketforge.sources.stored import materialize
 
@@ -49,15 +49,6 @@ class JaccardParams:
     centre_rounds: int = 2
 
 
-def packed(bitmap: np.ndarray) -> bytes:
-    """A bitmap as it is sent to every task; few of its bits are set, so it shrinks a lot."""
-    return zlib.compress(bitmap, 1)
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), np.uint8)
-
-
 def gram_spots(grams: np.ndarray) -> np.ndarray:
     """The bit that stands for each gram in the bitmap of shared grams."""
     return (grams >> np.uint64(64 - SHARED_BITS)).astype(np.int64)
