@@ -20,8 +20,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that nearly repeat an earlier line."""
-    return lines.drop_repeated_lines(docs)
+    """Documents without lines that repeat an earlier line, if what is left is long enough for the quality rules."""
+    return lines.drop_repeated_lines(docs, least_words=quality.QualityRules().min_words)
 
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketforge.llm.marks import is_marked, mark, packed, unpacked
-from marketforge.llm.text import LOWER_ASCII, RollingHash, as_columns, map_rows, mix, with_id
+from marketforge.llm.text import LOWER_ASCII, WORD_PATTERN, RollingHash, as_columns, map_rows, mix, with_id
 from marketforge.sources.stored import materialize
 
 
@@ -366,9 +366,11 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
     return exact.unionByName(near).unionByName(rest).unionByName(one_word_apart(docs, params, sent)).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
-    """``docs`` without repeated lines; documents of which no word is left go.
+def drop_repeated_lines(docs: DataFrame, params: LineParams = LineParams(), least_words: int = 1) -> DataFrame:
+    """``docs`` without repeated lines; documents that are left with under ``least_words`` words go.
 
+    Such a rest of a copy no longer resembles its original, so no later comparison
+    of documents would find it.  Documents without repeated lines may be shorter.
     Null texts and rows without an id stay as they are, and so do all other columns.
     """
     gone = repeated_lines(docs, params).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line").alias("_gone"))
@@ -376,6 +378,6 @@ def drop_repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> D
     joined = rows.join(gone, F.col("_key") == F.col("_id"), "left")
     kept = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("_gone", k.cast("long")))
     joined = joined.withColumn("_text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    joined = joined.where(F.col("_gone").isNull() | F.rlike("_text", F.lit(r"[^\x20\x09-\x0D]")))
+    joined = joined.where(F.col("_gone").isNull() | (F.regexp_count("_text", F.lit(WORD_PATTERN)) >= least_words))
     return joined.select(*[F.col("_text").alias("text") if name == "text" else F.col("_row")[name].alias(name)
                            for name in docs.columns])
