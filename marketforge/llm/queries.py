@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketforge.llm import mixing, quality, suffix_tree, tiling, tokens, toxicity
+from marketforge.llm import infill, mixing, quality, suffix_tree, tiling, tokens, toxicity, whitening
 from marketforge.llm import lines as line_rules
 from marketforge.llm import secrets as secret_rules
 from marketforge.llm.near_duplicates import group_near_duplicates
@@ -87,3 +87,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the documents that nearly repeat an earlier line."""
     return line_rules.repeated_lines(read(spark, data_dir, "documents"))
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text rebuilt from it."""
+    cut = infill.fill_in_middle(read(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(infill.restored(), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
