@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketforge.llm import infill, mixing, quality, suffix_tree, tiling, tokens, toxicity, whitening
+from marketforge.llm import articles, infill, mixing, quality, suffix_tree, tiling, tokens, toxicity, whitening
 from marketforge.llm import lines as line_rules
 from marketforge.llm import secrets as secret_rules
 from marketforge.llm.near_duplicates import group_near_duplicates
@@ -99,3 +99,8 @@ def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 16 whitened components of every embedding."""
     return whitening.whiten(read(spark, data_dir, "embeddings"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on every web page, without what its site repeats around it."""
+    return articles.extract_articles(read(spark, data_dir, "pages"))
