@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -19,6 +20,10 @@ from marketforge.llm.text import map_rows, with_id
 #: How byte-level vocabularies of this family cut text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: Longer runs of white space are encoded apart, since the pattern above overflows the stack on
+#: very long ones.  The characters are those that it takes for white space.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 #: A vocabulary file above this size is refused: it is sent to every task.
 MAX_VOCABULARY_BYTES = 64_000_000
 
@@ -44,6 +49,17 @@ def encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return _encoders[key]
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of a text.  The last character of a run of white space goes with the word after it."""
+    tokens, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[done:run.start()])
+        tokens += encoding._encode_single_piece(text[run.start():end])
+        done = end
+    return tokens + encoding.encode_ordinary(text[done:])
+
+
 def line_sections(body: bytes) -> np.ndarray:
     """Start bytes of the lines of a text; a line feed belongs to the line that it ends."""
     starts = np.flatnonzero(np.frombuffer(body, np.uint8) == 10) + 1
@@ -85,7 +101,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None,
         if not body:
             return [np.array([x]) for x in (0, 0, 0, 0)]
         encoding, lengths = encoder(sent.value)
-        ends = np.cumsum(lengths[np.array(encoding.encode_ordinary(body.decode()), np.int64)])
+        ends = np.cumsum(lengths[np.array(encode(encoding, body.decode()), np.int64)])
         starts = sections(body)
         chars = np.concatenate(([0], np.cumsum((np.frombuffer(body, np.uint8) & 0xC0) != 0x80)))
         return [np.arange(len(starts)), chars[starts], chars[np.concatenate((starts[1:], [len(body)]))],
