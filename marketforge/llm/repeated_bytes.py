@@ -217,7 +217,7 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = RepeatParams()) -> Da
                 bodies = [body or b"" for body in batch["body"][lo:lo + 1000]]
                 rows = []
                 for body, runs in zip(bodies, batch["runs"][lo:lo + 1000]):
-                    mine = next((r for r in runs or [] if len(runs) == 1 or r["digest"] == digest(body)), None)
+                    mine = next((r for r in runs or [] if r["digest"] == digest(body)), None)
                     merged, kept = cut_runs(body, mine["starts"], mine["ends"]) if mine else ([], body)
                     rows.append((len(body), len(body) - len(kept), len(merged), kept))
                 yield [batch["doc_id"][lo:lo + 1000], *zip(*rows)]
