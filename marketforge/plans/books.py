@@ -114,10 +114,10 @@ def capture_books(spark: SparkSession, asks: DataFrame, bids: DataFrame, asks_ta
     Every run is a batch of its own; pass the ``batch_id`` of a failed run to replace what it wrote.
     """
     batch_id = hs.new_batch_id() if batch_id is None else batch_id
-    hs.append_book_history(spark, bk.stamp(bk.with_side(asks, "ask")), asks_table, batch_id)
-    hs.append_book_history(spark, bk.stamp(bk.with_side(bids, "bid")), bids_table, batch_id)
-    hs.apply_book_retention(spark, asks_table, as_of)
-    hs.apply_book_retention(spark, bids_table, as_of)
+    for side, landed, table in (("ask", asks, asks_table), ("bid", bids, bids_table)):
+        stamped = bk.stamp(bk.with_side(landed, side))
+        hs.append_book_history(spark, hs.unexpired(stamped, as_of), table, batch_id)
+        hs.apply_book_retention(spark, table, as_of)
 
 
 def book_capture(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_CLOCK,

@@ -1,11 +1,11 @@
 """Kept histories: order-book snapshot tables and the daily candle table.
 
-Order-book histories are catalog tables partitioned by UTC capture date and
+Order-book histories are catalog tables partitioned by UTC capture hour and
 by the batch that wrote them.  Appending a batch overwrites only its own
-``(snapshot_date, batch_id)`` partitions, so a batch replayed after a failure
-replaces itself instead of adding copies.  Retention drops whole expired
-days as catalog partitions (cheap metadata operations that also remove the
-files of a managed table) and rewrites only the day the cutoff falls in.
+partitions, so a batch replayed after a failure replaces itself instead of
+adding copies.  Retention drops all expired hours with one statement, which
+also removes the files of a managed table.  Books are captured once an hour, so
+rows are rewritten only if captures lie on both sides of a cutoff in one hour.
 
 Candle tables are Parquet folders partitioned by exchange.  A replacement is
 fully computed and checkpointed before the old table is overwritten, so a job
@@ -32,10 +32,13 @@ BOOK_HISTORY_DDL = (
     "Side STRING, OrderId STRING, MaterialTicker STRING, ExchangeCode STRING, CompanyId STRING, "
     "CompanyName STRING, CompanyCode STRING, ItemCount BIGINT, ItemCost DOUBLE, "
     "CXTicker STRING, timestamp TIMESTAMP_NTZ, landed_at TIMESTAMP, "
-    "snapshot_date DATE, batch_id BIGINT")
+    "snapshot_date DATE, snapshot_hour INT, batch_id BIGINT")
 
 RETENTION_DAYS = 7
 
+#: How the catalog spells the partition of rows without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def new_batch_id(*parts: object) -> int:
     """A batch id that no other run uses; equal ``parts`` give the same id again."""
@@ -50,9 +53,9 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def create_book_history(spark: SparkSession, table: str) -> None:
-    """Create an empty managed book history partitioned by capture date and batch."""
+    """Create an empty managed book history partitioned by capture hour and batch."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({BOOK_HISTORY_DDL}) USING parquet "
-              "PARTITIONED BY (snapshot_date, batch_id)")
+              "PARTITIONED BY (snapshot_date, snapshot_hour, batch_id)")
 
 
 def read_book_history(spark: SparkSession, table: str) -> DataFrame:
@@ -67,8 +70,13 @@ def append_book_history(spark: SparkSession, stamped: DataFrame, table: str, bat
     replayed batch never adds copies; rows repeated inside a batch are kept.
     """
     rows = stamped.select(*SNAPSHOT_COLUMNS,
-                          F.to_date("timestamp").alias("snapshot_date"),
+                          F.to_date("timestamp").alias("snapshot_date"), F.hour("timestamp").alias("snapshot_hour"),
                           F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
+    _replace_partitions(rows.hint("rebalance", "snapshot_date", "snapshot_hour"), table)
+
+
+def _replace_partitions(rows: DataFrame, table: str) -> None:
+    """Write rows with their partition columns; other partitions of the table stay."""
     # Inside a stream's batch the rows belong to the stream's own session, whose
     # settings decide how the write treats other partitions.
     with dynamic_partition_overwrite(rows.sparkSession):
@@ -88,35 +96,54 @@ def _spec_sql(spec: dict[str, str]) -> str:
     return ", ".join(f"{k}='{v}'" for k, v in spec.items())
 
 
+def _drop_partitions(spark: SparkSession, table: str, specs: list[dict[str, str]]) -> None:
+    """Drop partitions with one statement."""
+    if specs:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS "
+                  + ", ".join(f"PARTITION ({_spec_sql(spec)})" for spec in specs))
+
+
+def _cutoff(as_of: dt.datetime | str, days: int) -> dt.datetime:
+    clock = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    return clock - dt.timedelta(days=days)
+
+
+def unexpired(stamped: DataFrame, as_of: dt.datetime | str, days: int = RETENTION_DAYS) -> DataFrame:
+    """Rows that retention would keep, so that no others are written only to be deleted."""
+    return stamped.where(F.col("timestamp") >= F.lit(_cutoff(as_of, days).isoformat(sep=" ")).cast("timestamp_ntz"))
+
+
 def apply_book_retention(spark: SparkSession, table: str, as_of: dt.datetime | str,
                          days: int = RETENTION_DAYS) -> None:
     """Delete rows whose timestamp is strictly before ``as_of - days``.
 
-    Whole expired days are dropped as partitions; rows at or after the cutoff
-    are never rewritten except in the single day that contains the cutoff.
+    Expired hours are dropped as partitions.  If the cutoff lies inside an hour,
+    only batches of that hour with captures on both sides of it are rewritten.
     Running it again with the same clock changes nothing.
     """
-    clock = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
-    cutoff = clock - dt.timedelta(days=days)
-    boundary_day = cutoff.date()
-    partial_day = cutoff != dt.datetime.combine(boundary_day, dt.time())
-    for spec in _partitions(spark, table):
-        day = dt.date.fromisoformat(spec["snapshot_date"])
-        if day < boundary_day:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec_sql(spec)})")
-        elif day == boundary_day and partial_day:
-            keep = (spark.table(table)
-                    .where((F.col("snapshot_date") == F.lit(day))
-                           & (F.col("batch_id") == F.lit(int(spec["batch_id"])))
-                           & (F.col("timestamp") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")))
-                    .select(*SNAPSHOT_COLUMNS))
-            # Materialise the survivors before replacing the partition they come from.
-            survivors = materialize(keep, "retained_rows")
-            view = f"retained_{abs(hash((table, day, spec['batch_id'])))}"
-            survivors.createOrReplaceTempView(view)
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({_spec_sql(spec)}) "
-                      f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM {view}")
-            spark.catalog.dropTempView(view)
+    cutoff = _cutoff(as_of, days)
+    boundary = (cutoff.date().isoformat(), cutoff.hour)
+    specs = [spec for spec in _partitions(spark, table) if spec["snapshot_date"] != NO_VALUE]
+    by_hour = [((spec["snapshot_date"], int(spec["snapshot_hour"])), spec) for spec in specs]
+    expired = [spec for hour, spec in by_hour if hour < boundary]
+    if cutoff.minute or cutoff.second or cutoff.microsecond:
+        gone = _trim_hour(spark, table, boundary, cutoff)
+        expired += [spec for hour, spec in by_hour if hour == boundary and int(spec["batch_id"]) in gone]
+    _drop_partitions(spark, table, expired)
+
+
+def _trim_hour(spark: SparkSession, table: str, hour: tuple[str, int], cutoff: dt.datetime) -> set[int]:
+    """Rewrite the batches of an hour that hold rows on both sides of the cutoff; return those wholly before it."""
+    border = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    rows = spark.table(table).where((F.col("snapshot_date") == F.lit(hour[0]).cast("date"))
+                                    & (F.col("snapshot_hour") == hour[1]))
+    batches = rows.groupBy("batch_id").agg((F.min("timestamp") >= border).alias("stays"),
+                                           (F.max("timestamp") < border).alias("goes")).collect()
+    mixed = [row.batch_id for row in batches if not row.stays and not row.goes]
+    if mixed:
+        # New files replace the old ones only when all are written.
+        _replace_partitions(rows.where(F.col("batch_id").isin(mixed) & (F.col("timestamp") >= border)), table)
+    return {row.batch_id for row in batches if row.goes}
 
 
 # Candle tables ------------------------------------------------------------
@@ -181,10 +208,8 @@ def apply_candle_retention(spark: SparkSession, table: str, as_of: dt.date | str
     if days is None or days < 1:
         raise ValueError(f"days must be at least 1, not {days!r}")
     oldest = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
-    expired = [spec for spec in _partitions(spark, table) if dt.date.fromisoformat(spec["Day"]) < oldest]
-    if expired:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS "
-                  + ", ".join(f"PARTITION ({_spec_sql(spec)})" for spec in expired))
+    _drop_partitions(spark, table, [spec for spec in _partitions(spark, table)
+                                    if dt.date.fromisoformat(spec["Day"]) < oldest])
     return spark.table(table).select(*CANDLE_COLUMNS)
 
 

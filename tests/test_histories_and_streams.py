@@ -58,6 +58,38 @@ def test_retention_boundary_and_idempotence(spark):
     assert [r.OrderId for r in hs.read_book_history(spark, table).collect()] == ["b"]
 
 
+def test_retention_rewrites_only_mixed_batches(spark):
+    """Made-up captures: one batch before, one after and one on both sides of a cutoff inside an hour."""
+    utc = dt.timezone.utc
+
+    def row(name, *time):
+        at = dt.datetime(2024, 1, *time, tzinfo=utc)
+        return name, "SF", "CI1", "c", "n", "C", 1, 1.0, at, at
+
+    hs.create_database(spark, "mixed_test", fresh_folder())
+    table = "mixed_test.asks"
+    hs.create_book_history(spark, table)
+    batches = [[row("old", 1, 12, 10)], [row("new", 1, 12, 50)], [row("out", 1, 12, 20), row("in", 1, 12, 30), row("day", 2, 0)],
+               [row("gone", 1, 11, 59), row("past", 1, 0)]]
+    for number, rows in enumerate(batches):
+        hs.append_book_history(spark, stamped_rows(spark, rows), table, number)
+
+    def files():
+        return {r.name: r.file for r in spark.table(table).select(F.col("OrderId").alias("name"), F.input_file_name().alias("file")).collect()}
+
+    before = files()
+    for _ in range(2):
+        hs.apply_book_retention(spark, table, "2024-01-08 12:30:00")
+        after = files()
+        assert set(after) == {"new", "in", "day"}
+        assert after["new"] == before["new"] and after["day"] == before["day"]
+    assert {(spec["snapshot_hour"], spec["batch_id"]) for spec in hs._partitions(spark, table)} == {("12", "1"), ("12", "2"), ("0", "2")}
+    # The rewritten batch keeps its id, so it still replaces itself when it is replayed.
+    hs.append_book_history(spark, stamped_rows(spark, batches[2]), table, 2)
+    hs.apply_book_retention(spark, table, "2024-01-08 12:30:00")
+    assert set(files()) == {"new", "in", "day"}
+
+
 def test_replayed_append_adds_nothing(spark, odd):
     hs.create_database(spark, "replay_test", fresh_folder())
     table = "replay_test.asks"
