@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketforge.operators.pricing import EXCHANGES
+from marketforge.sources.csv_text import FILE, infer_types, read_records, text_lines
 
 CSV_OPTIONS = {
     "header": "true",
@@ -46,19 +47,14 @@ BOARD_FIELDS = (("Average", "double"), ("AskAmt", "bigint"), ("AskPrice", "doubl
                 ("BidAvail", "bigint"))
 
 
-def _reader(spark: SparkSession, infer: bool = False):
-    reader = spark.read.options(**CSV_OPTIONS)
-    return reader.option("inferSchema", "true" if infer else "false")
-
-
 def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
     """A CSV feed with a header row and inferred column types; empty fields are null."""
-    return _reader(spark, infer=True).csv(path)
+    return infer_types(read_text_feed(spark, path))
 
 
 def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV feed with every column read as text."""
-    return _reader(spark).csv(path)
+    """A CSV feed with every column read as text; large files are read by many tasks."""
+    return read_records(text_lines(spark, path)).drop(FILE)
 
 
 def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -123,7 +119,7 @@ def read_candle_feeds(spark: SparkSession, folder: str) -> DataFrame:
     Ticker and CX come from each file's name via the hidden ``_metadata``
     column, so no per-file loop runs on the driver.
     """
-    df = _reader(spark).option("pathGlobFilter", "*.csv").csv(folder)
+    df = spark.read.options(**CSV_OPTIONS).option("pathGlobFilter", "*.csv").csv(folder)
     ticker, cx = _file_name_parts(F.col("_metadata.file_name"))
     typed = [F.col(c).cast(t).alias(c) for c, t in CANDLE_FEED_TYPES.items()]
     return df.select(ticker.alias("Ticker"), cx.alias("CX"), *typed)
