@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketforge.functions.columns import utc_date
+from marketforge.functions.columns import MILLIS_PER_DAY, utc_date
+from marketforge.operators.candles import DAY_INTERVAL, typed_raw_candles
 from marketforge.operators.pricing import OVERRIDE_TYPES
+from marketforge.operators.screen import TIE_BREAKERS
 
 OVERRIDE_KEY = ["Ticker", "CX", "OverrideType"]
 
@@ -89,3 +91,39 @@ def board_book_gap(boards: DataFrame, asks: DataFrame, bids: DataFrame) -> DataF
             .select("Ticker", "CX", "captured_at", "AskPrice", "BidPrice", "BookTime", "BestAsk", "BestBid",
                     (F.try_divide("AskPrice", "BestAsk") - 1).alias("AskGap"),
                     (F.try_divide("BidPrice", "BestBid") - 1).alias("BidGap")))
+
+
+def volumes_as_known(raw: DataFrame, days: DataFrame, cx: str = "CI1") -> DataFrame:
+    """``Day, Ticker, Volume``: latest seven-day mean volume from the candles fetched until the end of each day.
+
+    A good's figure changes only on days with a fetch, so it is worked out for
+    those and holds until the next.  Each candle meets only the fetch days whose
+    seven-day window it lies in.
+    """
+    fetched = (typed_raw_candles(raw).where((F.col("CX") == cx) & (F.col("Interval") == DAY_INTERVAL))
+               .select("Ticker", "TimeEpochMs", utc_date("fetched_at").alias("Fetched"),
+                       F.struct("fetched_at", "Volume", "Close").alias("version")))
+    so_far = Window.partitionBy("Ticker").orderBy("Fetched")
+    states = (fetched.groupBy("Ticker", "Fetched").agg(F.max("TimeEpochMs").alias("newest"))
+              .select("Ticker", F.col("Fetched").alias("Known"), F.max("newest").over(so_far).alias("newest"),
+                      F.lead("Fetched").over(so_far).alias("next")))
+
+    def day_of(millis: str) -> Column:
+        return F.floor(F.col(millis) / MILLIS_PER_DAY)
+
+    span = states.withColumn("slot", F.explode(F.sequence(day_of("newest") - 7, day_of("newest"))))
+    inside = ((F.col("Fetched") <= F.col("Known")) & (F.col("TimeEpochMs") <= F.col("newest"))
+              & (F.col("TimeEpochMs") > F.col("newest") - 7 * MILLIS_PER_DAY))
+    means = (span.join(fetched.withColumn("slot", day_of("TimeEpochMs")), ["Ticker", "slot"]).where(inside)
+             .groupBy("Ticker", "Known", "next", "TimeEpochMs").agg(F.max("version").alias("version"))
+             .groupBy("Ticker", "Known", "next").agg(F.avg(F.col("version.Volume").cast("bigint")).alias("Volume")))
+    last: dt.date | None = days.agg(F.max("Day")).first()[0]
+    until = F.coalesce(F.date_sub("next", 1), F.greatest("Known", F.lit(last).cast("date")))
+    return (means.select(F.explode(F.sequence("Known", until)).alias("Day"), "Ticker", "Volume")
+            .join(days, "Day", "left_semi"))
+
+
+def ranked_by_day(screened: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most profitable rows of each day with their rank; null profits last, ties broken by key."""
+    best = Window.partitionBy("Day").orderBy(F.col("ProfitPerDay").desc_nulls_last(), *TIE_BREAKERS)
+    return screened.withColumn("Rank", F.row_number().over(best).cast("bigint")).where(F.col("Rank") <= k)

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketforge.operators import analysis as an
+from marketforge.operators import books as bk
 from marketforge.operators import candles as cn
+from marketforge.operators import depth as dp
 from marketforge.operators import graph as gr
 from marketforge.operators import labor as lb
 from marketforge.operators import pricing as pr
@@ -100,6 +102,12 @@ class Economics:
         return sc.liquidity_enrichment(self.enriched(efficiency), cn.latest_avg_volume(rolling),
                                        self.m.cx)
 
+    def search_report(self, pattern: str, building: str, efficiencies: tuple[float, ...]) -> DataFrame:
+        """One building's recipes whose text matches ``pattern``, at each efficiency."""
+        found = self.profitability().where((F.col("Building") == building) & F.col("Recipe").rlike(pattern))
+        return pr.stack_frames([pf.efficiency_rescale(found, efficiency).select(F.lit(float(efficiency)).alias("Efficiency"), "*")
+                                for efficiency in efficiencies])
+
 
 def _econ(spark, data_dir, cx="CI1", buy="BID", sell="ASK", overrides=True) -> Economics:
     return Economics(spark, data_dir, Market(cx, buy, sell, overrides))
@@ -253,11 +261,7 @@ def recipe_search_report(spark: SparkSession, data_dir: str, pattern: str = "FUE
                          building: str = "RFY", efficiencies: tuple[float, ...] = (1.0, 1.25),
                          cx: str = "CI1", buy: str = "BID", sell: str = "ASK") -> DataFrame:
     """Matching recipes of one building at several efficiencies side by side."""
-    e = _econ(spark, data_dir, cx, buy, sell)
-    base = e.profitability().where((F.col("Building") == building) & F.col("Recipe").rlike(pattern))
-    frames = [pf.efficiency_rescale(base, eff).select(F.lit(float(eff)).alias("Efficiency"), "*")
-              for eff in efficiencies]
-    return pr.stack_frames(frames)
+    return _econ(spark, data_dir, cx, buy, sell).search_report(pattern, building, efficiencies)
 
 
 # Screen -------------------------------------------------------------------
@@ -434,3 +438,37 @@ def make_or_buy_cost(spark: SparkSession, data_dir: str, cx: str = "CI1", buy: s
     ins, outs = _lines(e.t)
     return gr.make_or_buy_cost(ins, outs, e.prices().drop("CX"), e.building_labor().drop("CX"),
                                pr.basis_column(buy))
+
+
+# Against the books ----------------------------------------------------------
+
+def book_depth_profit(spark: SparkSession, data_dir: str, cx: str = "CI1") -> DataFrame:
+    """Daily profit of every recipe if a day's goods were traded at once against the orders in the books.
+
+    Unlike a price times a quantity this counts how thin a market is: inputs are
+    bought from the cheapest asks upward, outputs sold to the highest bids downward.
+    """
+    model = _econ(spark, data_dir, cx)
+    key = ["Building", "Duration", "Recipe"]
+    sides = model.sides().where("Duration > 0").dropDuplicates(key)
+
+    def daily(items: DataFrame, side: str, kind: str) -> DataFrame:
+        return (items.where(F.col(f"{kind}Material").isNotNull())
+                .groupBy(*key, F.lit(side).alias("Side"), F.col(f"{kind}Material").alias("Ticker"))
+                .agg((F.sum(f"{kind}Quantity") * rc.runs_per_day(F.first("Duration"))).alias("quantity")))
+
+    wanted = daily(rc.recipe_inputs(sides), "ask", "Input").unionByName(daily(rc.recipe_outputs(sides), "bid", "Output"))
+    orders = dp.newest_orders(bk.dedup(bk.both_sides(model.t.asks, model.t.bids)), cx)
+    traded = dp.trade_at_once(wanted, dp.depth_curve(orders))
+    bought, sold = F.col("Side") == "ask", F.col("Side") == "bid"
+    short = F.coalesce(F.max(F.when(bought, F.col("traded") < F.col("quantity"))), F.lit(True))
+    totals = (traded.groupBy(*key)
+              .agg(F.when(~short, F.sum(F.when(bought, F.col("value")))).alias("InputCostPerDay"),
+                   F.sum(F.when(sold, F.col("value"))).alias("RevenuePerDay"),
+                   F.sum(F.when(sold, F.col("quantity") - F.col("traded"))).alias("UnsoldUnits"),
+                   F.count_if(bought).alias("inputs"), F.count_if(sold).alias("outputs"))
+              .where("inputs > 0 and outputs > 0"))
+    return (totals.join(model.building_labor().drop("CX"), "Building")
+            .select("Building", F.col("Duration").cast("double").alias("Duration"), "Recipe", "InputCostPerDay", "RevenuePerDay",
+                    "UnsoldUnits", "TotalLaborCostPerDay",
+                    (F.col("RevenuePerDay") - F.col("InputCostPerDay") - F.col("TotalLaborCostPerDay")).alias("ProfitPerDay")))

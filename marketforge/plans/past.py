@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from marketforge.functions.columns import utc_date
 from marketforge.operators import labor as lb
 from marketforge.operators import past
 from marketforge.operators import profitability as pf
 from marketforge.operators import recipes as rc
+from marketforge.operators import screen as sc
 from marketforge.session import job_dir
 from marketforge.sources import history as hs
 from marketforge.sources.tables import Tables
@@ -43,3 +46,22 @@ def board_book_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap between every past board quote and the best orders in the book at that time."""
     t = Tables(spark, data_dir)
     return past.board_book_gap(t.board_history, t.asks, t.bids)
+
+
+def opportunity_replay(spark: SparkSession, data_dir: str, efficiency: float = 1.40, cx: str = "CI1", buy: str = "BID",
+                       sell: str = "ASK", k: int = 20, expertise: str = "MANUFACTURING", excluded=("SPF",),
+                       min_volume: float = 750000, max_cost: float = 60000) -> DataFrame:
+    """What the daily report would have picked on every past day, and what each pick earned a week later.
+
+    Each day sees only the boards, candle fetches and override edits made by its end.
+    """
+    t = Tables(spark, data_dir)
+    profit = pf.efficiency_rescale(profitability_history(spark, data_dir, cx, buy, sell), efficiency, keep=("Day",))
+    same = Window.partitionBy("Building", "Recipe", "Duration", "OutputMaterial").orderBy(F.unix_date("Day"))
+    profit = profit.withColumn("ProfitWeekLater", F.max("ProfitPerDay").over(same.rangeBetween(7, 7)))
+    days = t.board_history.where(F.col("CX") == cx).select(utc_date("captured_at").alias("Day")).distinct()
+    volumes = past.volumes_as_known(t.candles_raw, days, cx).withColumnRenamed("Ticker", "OutputMaterial")
+    liquid = sc.building_enrichment(profit, t.buildings).join(volumes, ["Day", "OutputMaterial"])
+    picks = past.ranked_by_day(sc.opportunity_screen(liquid, expertise, excluded, min_volume, max_cost), k)
+    return picks.select("Day", "Rank", "Building", "Recipe", "Duration", "OutputMaterial", "Volume", "TotalCostPerDay",
+                        "ProfitPerDay", "ProfitWeekLater")
