@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from marketforge.functions.columns import utc_date, utc_ntz
 
@@ -161,6 +162,18 @@ def seller_market_share(deduped: DataFrame) -> DataFrame:
                     "Orders", "Captures"))
 
 
+def order_life() -> WindowSpec:
+    """The rows of each order from its first capture on.
+
+    Equal capture times: larger count first, then earliest arrival, then the
+    row's exchange and good (nulls first) and price, so the order is total.
+    """
+    return Window.partitionBy("Side", "OrderId").orderBy(
+        F.col("captured_at"), F.col("ItemCount").desc(), F.col("landed_at"),
+        F.col("ExchangeCode").asc_nulls_first(), F.col("MaterialTicker").asc_nulls_first(),
+        F.col("ItemCost"))
+
+
 def inferred_fill_pairs(deduped: DataFrame) -> DataFrame:
     """Consecutive captures of each order with the units filled between them.
 
@@ -168,13 +181,7 @@ def inferred_fill_pairs(deduped: DataFrame) -> DataFrame:
     never holds more rows than there are captures of that order.
     """
     rows = deduped.where(F.col("ItemCount").isNotNull())
-    # Equal capture times: larger count first, then earliest arrival, then the
-    # row's exchange and good (nulls first) and price, so the order is total.
-    w = Window.partitionBy("Side", "OrderId").orderBy(
-        F.col("captured_at"), F.col("ItemCount").desc(), F.col("landed_at"),
-        F.col("ExchangeCode").asc_nulls_first(), F.col("MaterialTicker").asc_nulls_first(),
-        F.col("ItemCost"))
-    prev = F.lag("ItemCount").over(w)
+    prev = F.lag("ItemCount").over(order_life())
     return (rows.select("Side", "OrderId", "MaterialTicker", "ExchangeCode", "ItemCost",
                         "captured_at", "ItemCount", prev.alias("prev"))
             .where(F.col("prev").isNotNull())

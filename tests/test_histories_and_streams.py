@@ -239,6 +239,36 @@ def test_streaming_statistics_equal_batch_over_timely_rows(spark, odd):
                      rel=1e-9) is None
 
 
+def test_stream_state_holds_recent_rows_only(spark):
+    """Made-up hourly captures of one order over six days, landed a day at a time; one capture comes late."""
+    base, utc = fresh_folder(), dt.timezone.utc
+    schema = ("OrderId string, MaterialTicker string, ExchangeCode string, CompanyId string, CompanyName string, "
+              "CompanyCode string, ItemCount bigint, ItemCost double, captured_at timestamp, landed_at timestamp")
+
+    def row(hour, late=0):
+        at = dt.datetime(2024, 3, 1, tzinfo=utc) + dt.timedelta(hours=hour)
+        return "o", "RAT", "CI1", "c", "n", "C", 1000 - hour, 2.0, at, at + dt.timedelta(hours=late, minutes=1)
+
+    late = {30: 23, 100: 20}
+    rows = sorted((row(hour, late.get(hour, 0)) for hour in range(144) if hour != 50), key=lambda r: r[-1])
+    for handler in (sb.top_of_book_handler, sb.fill_tally_handler):
+        work = f"{base}/{handler.__name__}"
+        handle = handler(spark, f"{work}/state", f"{work}/result")
+        for number in range(6):
+            batch = bk.with_side(spark.createDataFrame(rows[number * 24:number * 24 + 24], schema), "ask")
+            for _ in range(1 + (number == 4)):  # a replayed batch changes nothing
+                handle(batch, number)
+            assert spark.read.parquet(f"{work}/state/{number % 2}").count() <= 49
+    everything = bk.with_side(spark.createDataFrame(rows, schema), "ask")
+    fills = spark.read.parquet(f"{base}/fill_tally_handler/result")
+    assert fills.agg(F.sum("FilledUnits")).first()[0] == 143
+    by_day = {r.Day: (r.units, r.orders) for r in fills.groupBy("Day").agg(
+        F.sum("FilledUnits").alias("units"), F.sum("Orders").alias("orders")).collect()}
+    expected = bk.inferred_fills(bk.inferred_fill_pairs(bk.dedup(everything))).collect()
+    assert by_day == {r.Day: (r.FilledUnits, r.Orders) for r in expected}
+    assert spark.read.parquet(f"{base}/top_of_book_handler/result").count() == 143
+
+
 def test_candle_stream_equals_batch_upsert(spark, odd):
     raw = Tables(spark, odd).candles_raw
     base = fresh_folder()
