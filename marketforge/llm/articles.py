@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -18,13 +19,12 @@ from marketforge.llm.html import FURNITURE, LAYOUT, PROSE, REGION, Page, read_pa
 from marketforge.llm.text import as_columns, map_rows
 from marketforge.sources.stored import materialize
 
-#: Copies of the recurring hashes, so that no task has to look up all pages with the same menu.
+#: Up to this many recurring hashes (8 bytes each) are sent to every task; more are joined to the pages.
+MAX_SENT = 8_000_000
+#: Copies of the recurring hashes in that join, so that no task looks up all pages with the same menu.
 SALTS = 16
 PAGES_AT_ONCE = 64
 
-#: What is stored of an element beside its hash and its parent.
-PLAIN, CUT, ARTICLE = 0, 1, 2
-
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -73,52 +73,52 @@ def subject(page: Page) -> int:
     return _signed(xxh3_64_intdigest("\n".join((page.title, firsts.get("h1", ""), firsts.get("p", ""))).encode()))
 
 
-def main_text(blocks: list[str], owners: list[int], keys: list[int], parents: list[int], kinds: list[int],
-              recurring: set[int]) -> tuple[str, int]:
+def main_text(page: Page, keys: list[int], recurring: set[int]) -> tuple[str, int]:
     """Text of the article, and how many elements were cut out as templates."""
     cut, inside, templates = [False] * len(keys), [False] * len(keys), 0
-    for place, (key, parent, kind) in enumerate(zip(keys, parents, kinds)):
-        above = place > 0 and cut[parent]
+    for place, (key, element) in enumerate(zip(keys, page.elements)):
+        above = place > 0 and cut[element.parent]
         template = not above and key in recurring
         templates += template
-        cut[place] = above or template or kind == CUT
-        inside[place] = not cut[place] and (kind == ARTICLE or place > 0 and inside[parent])
+        cut[place] = above or template or element.kind in (FURNITURE, LAYOUT)
+        inside[place] = not cut[place] and (element.kind == REGION or place > 0 and inside[element.parent])
     only_inside = any(inside)
-    return " ".join(block for block, owner in zip(blocks, owners)
+    return " ".join(block for block, owner in zip(page.blocks, page.owners)
                     if not cut[owner] and (inside[owner] or not only_inside)), templates
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Every page as blocks of text and a tree of hashed elements, one row each."""
-    def parse(page_id: int, url: str | None, row_id: int, html: str | None) -> tuple:
-        page = read_page(html)
-        kinds = [{REGION: ARTICLE, FURNITURE: CUT, LAYOUT: CUT}.get(element.kind, PLAIN) for element in page.elements]
-        return (page_id, url, row_id, subject(page), "\n".join(page.blocks), page.owners, template_keys(page, host_of(url)),
-                [max(0, element.parent) for element in page.elements], kinds)
-
+def list_elements(pages: DataFrame) -> DataFrame:
+    """``page, subject, key`` of every element that may be a template; equal pages have equal hashes."""
     def batches(source):
         for batch in source:
-            columns = [batch[name] for name in ("page_id", "url", "row_id", "html")]
-            for lo in range(0, len(columns[0]), PAGES_AT_ONCE):
-                yield as_columns([parse(*row) for row in zip(*(column[lo:lo + PAGES_AT_ONCE] for column in columns))], 9)
+            for page_hash, url, html in zip(batch["page"], batch["url"], batch["html"]):
+                page = read_page(html)
+                keys = np.unique(np.array(template_keys(page, host_of(url)), np.int64))
+                keys = keys[keys != 0]
+                yield np.full(len(keys), page_hash), np.full(len(keys), subject(page)), keys
+
+    return map_rows(pages.select(_page_hash(), "url", "html"), "page long, subject long, key long", batches)
+
 
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
-                        F.monotonically_increasing_id().alias("row_id"))
-    return map_rows(rows, "page_id long, url string, row_id long, subject long, blocks string, owners array<long>, "
-                          "keys array<long>, parents array<long>, kinds array<long>", batches)
+def _page_hash():
+    return F.xxhash64("url", "html").alias("page")
 
 
-def find_templates(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
-    """``row_id, recurring``: the hashes on each page that belong to its site."""
-    listed = parsed.select("row_id", "subject", F.explode(F.array_distinct(F.array_remove("keys", 0))).alias("key"))
-    site = (listed.select("key", "subject").distinct().groupBy("key").count().where(F.col("count") >= rules.min_pages)
-            .select("key", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    salted = listed.select("row_id", "key", F.pmod("row_id", F.lit(SALTS)).cast("int").alias("salt"))
-    return (salted.join(site, ["key", "salt"], "left_semi")
-            .groupBy("row_id").agg(F.collect_list("key").alias("recurring")))
+def recurring_keys(elements: DataFrame, rules: TemplateRules) -> DataFrame:
+    """``key`` of the elements on enough pages with different subjects."""
+    return (elements.select("key", "subject").distinct().groupBy("key").count()
+            .where(F.col("count") >= rules.min_pages).select("key"))
 
 
-def extract_articles(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+def with_templates(pages: DataFrame, site: DataFrame) -> DataFrame:
+    """``pages`` with the recurring hashes found on each (``recurring``), for sets too large to send."""
+    salted = site.select("key", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    found = (list_elements(pages).select("page", "key", F.pmod("page", F.lit(SALTS)).cast("int").alias("salt"))
+             .join(salted, ["key", "salt"], "left_semi").groupBy("page").agg(F.collect_set("key").alias("recurring")))
+    return pages.withColumn("page", _page_hash()).join(found, "page", "left")
+
+
+def extract_articles(pages: DataFrame, rules: TemplateRules = TemplateRules(), max_sent: int = MAX_SENT) -> DataFrame:
     """Main text of each row of ``page_id, url, html``: ``page_id, url, text, n_chars, n_templates``.
 
     Character references are decoded, white space inside a block becomes one
@@ -129,14 +129,30 @@ def extract_articles(pages: DataFrame, rules: TemplateRules = TemplateRules()) -
     that a site repeats stays.  Pages without a host are judged by their markup
     alone.  Repeated rows and ids each get a row; other columns are ignored.
     """
-    parsed = materialize(parse_pages(pages), "parsed_pages")
-    found = find_templates(parsed, rules).withColumnRenamed("row_id", "_row_id")
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
+    site = materialize(recurring_keys(list_elements(pages), rules), "site_templates")
+    sent = None
+    if site.count() <= max_sent:
+        sent = pages.sparkSession.sparkContext.broadcast(np.sort(site.toPandas()["key"].to_numpy(np.int64)))
+    else:
+        pages = with_templates(pages, site)
+
+    def extract(url: str | None, html: str | None, recurring: list[int] | None) -> tuple[str, int, int]:
+        page = read_page(html)
+        keys = template_keys(page, host_of(url))
+        if sent is not None and len(sent.value):
+            spots = np.searchsorted(sent.value, keys).clip(max=len(sent.value) - 1)
+            recurring = [key for key, known in zip(keys, sent.value[spots]) if key == known]
+        text, templates = main_text(page, keys, set(recurring or ()))
+        return text, len(text), templates
 
     def batches(source):
         for batch in source:
-            trees = zip(*(batch[name] for name in ("blocks", "owners", "keys", "parents", "kinds", "recurring")))
-            texts = [main_text(blocks.split("\n"), *tree, set(recurring or ())) for blocks, *tree, recurring in trees]
-            yield batch["page_id"], batch["url"], [text for text, _ in texts], [len(text) for text, _ in texts], [n for _, n in texts]
-
-    joined = parsed.join(found, F.col("row_id") == F.col("_row_id"), "left").drop("row_id", "_row_id", "subject")
-    return map_rows(joined, "page_id long, url string, text string, n_chars long, n_templates long", batches)
+            nothing = [None] * len(batch["url"])
+            columns = batch["url"], batch["html"], batch.get("recurring", nothing)
+            for lo in range(0, len(nothing), PAGES_AT_ONCE):
+                part = slice(lo, lo + PAGES_AT_ONCE)
+                rows = [extract(*row) for row in zip(*(column[part] for column in columns))]
+                yield [batch["page_id"][part], batch["url"][part], *as_columns(rows, 3)]
+
+    return map_rows(pages, "page_id long, url string, text string, n_chars long, n_templates long", batches)

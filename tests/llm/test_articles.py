@@ -16,15 +16,15 @@ SCHEMA = "text string, html string, url string, page_id int"
 def text_of(page: str | None) -> str:
     """Main text by markup alone."""
     read = read_page(page)
-    kinds = [{3: articles.ARTICLE, 1: articles.CUT, 2: articles.CUT}.get(element.kind, 0) for element in read.elements]
-    return articles.main_text(read.blocks, read.owners, [0] * len(kinds), [max(0, e.parent) for e in read.elements], kinds, set())[0]
+    return articles.main_text(read, [0] * len(read.elements), set())[0]
 
 
 def sentence(rng: random.Random) -> str:
     return " ".join("".join(rng.choices("abcdefghé&<", k=rng.randint(2, 8))) for _ in range(rng.randint(3, 30)))
 
 
-def test_what_a_site_repeats_is_cut(spark):
+@pytest.mark.parametrize("max_sent", [articles.MAX_SENT, 0])
+def test_what_a_site_repeats_is_cut(spark, max_sent):
     """Nothing in the markup tells the article from the rest, only that the rest recurs."""
     rng = random.Random(1)
     rows, expected = [], {}
@@ -47,7 +47,7 @@ def test_what_a_site_repeats_is_cut(spark):
     expected[100] = "One and the same article"
     rows += [("clash", "<p>no host", None, 200 + k) for k in range(9)] + [("clash", None, "http://site0.example", 300), ("clash", "", "x", 301)]
     expected |= {200 + k: "no host" for k in range(9)} | {300: "", 301: ""}
-    found = articles.extract_articles(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    found = articles.extract_articles(spark.createDataFrame(rows, SCHEMA).repartition(4), max_sent=max_sent).collect()
     assert len(found) == len(rows)
     for row in found:
         assert (row.text, row.n_chars) == (expected[row.page_id], len(expected[row.page_id]))
