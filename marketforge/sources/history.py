@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketforge.operators.books import SNAPSHOT_COLUMNS
 from marketforge.operators.candles import CANDLE_COLUMNS, RAW_CANDLE_COLUMNS, upsert_candles
-from marketforge.operators.past import override_versions, settled_edits
+from marketforge.operators.past import OVERRIDE_KEY, override_versions, settled_edits
 from marketforge.session import dynamic_partition_overwrite
 from marketforge.sources.stored import materialize
 
@@ -217,14 +217,15 @@ def merge_override_edits(spark: SparkSession, edits: DataFrame, path: str) -> Da
     """Merge override edits into the history stored at ``path``; return the stored versions.
 
     The edits are kept beside the versions: a late edit can split a version in
-    which the same price was entered twice.
+    which the same price was entered twice.  New edits are added to the log and
+    nothing in it is ever rewritten, so a job that dies loses no earlier edit; the
+    versions can always be made again from it.
     """
-    log, columns = f"{path}/edits", [*edits.columns]
+    log, fresh = f"{path}/edits", settled_edits(edits)
     if _path_exists(spark, log):
-        edits = spark.read.parquet(log).select(*columns).unionByName(edits)
-    settled = materialize(settled_edits(edits), "override_edits_staged")
-    settled.write.mode("overwrite").parquet(log)
-    override_versions(settled).write.mode("overwrite").parquet(f"{path}/versions")
+        fresh = fresh.join(spark.read.parquet(log), [*OVERRIDE_KEY, "entered_at", "EditId"], "left_anti")
+    fresh.write.mode("append").parquet(log)
+    override_versions(spark.read.parquet(log)).write.mode("overwrite").parquet(f"{path}/versions")
     return spark.read.parquet(f"{path}/versions")
 
 

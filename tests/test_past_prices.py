@@ -41,8 +41,12 @@ def test_late_edits_split_versions(spark):
     rows = [(1, "H", "CI1", "BUY", 5.0, at(1)), (2, "H", "CI1", "BUY", 5.0, at(3)), (3, "H", "CI1", "BUY", None, at(5)),
             (4, "H", "CI1", "BUY", 7.0, at(2)), (5, "H", "CI1", "BUY", 8.0, at(2)), (6, "O", "CI1", "SELL", None, at(1))]
     path = job_dir(spark, "override_test")
+    logged: set[str] = set()
     for batch in (rows[:3], rows[3:], rows[1:4]):
         stored = hs.merge_override_edits(spark, spark.createDataFrame(batch, EDITS), path)
+        files = set(spark.read.parquet(f"{path}/edits").inputFiles())
+        assert logged <= files  # earlier edits stay where they are
+        logged = files
     got = sorted((r.OverridePrice, r.ValidFrom, r.ValidTo) for r in stored.collect())
     assert got == [(5.0, at(1), at(2)), (5.0, at(3), at(5)), (8.0, at(2), at(3))]
 
