@@ -9,10 +9,9 @@ are verified with a bit-parallel edit distance in a band around the diagonal.
 Only the first of equal lines takes part.  Bitmaps of fixed size tell each task
 which lines those are and which substrings can be in the index, so few of them
 are shuffled.  Lines that share a segment are first compared with the earliest
-of them; only those that stay are compared with the others.
-
-A changed word can be many edits.  Longer lines that are one word apart are found
-by the text before and after that word.
+of them.  A changed word can be many edits: longer lines that are one word apart
+are found by the text before and after that word.  Only lines that neither step
+reports are compared with the others of their segment.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketforge.llm.marks import is_marked, mark, packed, unpacked
@@ -37,6 +36,9 @@ MARK_BITS = 28
 _ID_RANGE, _LINE_STEP = 1 << 40, 1021
 
 
+#: One of 64 bits for every two bytes in a row.
+_PAIR_BITS = np.uint64(1) << (mix(np.arange(1, 65537)) >> np.uint64(58))
+
 #: Lower case, and a space for every white space.
 _PLAIN = LOWER_ASCII.translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
 
@@ -108,6 +110,14 @@ class LineBlock:
         bits = np.uint64(1) << (np.frombuffer(self.data, np.uint8) & 63).astype(np.uint64)
         return np.bitwise_xor.reduceat(bits, self.offsets).view(np.int64)
 
+    def pair_signatures(self) -> np.ndarray:
+        """The same for two bytes in a row; an edit changes at most four bits."""
+        codes = np.frombuffer(self.data, np.uint8).astype(np.uint16)
+        codes[:-1] = codes[:-1] << 8 | codes[1:]
+        bits = _PAIR_BITS[codes]
+        bits[self.offsets + self.sizes - 1] = 0  # what follows is another line
+        return np.bitwise_xor.reduceat(bits, self.offsets).view(np.int64)
+
     def segments(self, edits: int) -> np.ndarray:
         """Keys by which each line is indexed, one row per line."""
         parts = edits + 1
@@ -126,7 +136,6 @@ class LineBlock:
         at = self.offsets[owner]
         return mix(self.hashes.spans(starts + at, ends + at) + salts).view(np.int64), owner
 
-
     def word_edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every word, and the number of each line's first word."""
         spaces = np.flatnonzero(np.frombuffer(self.data, np.uint8) == 32)
@@ -146,23 +155,35 @@ class LineBlock:
             keys += [mix(half + mix((2 * size + side).astype(np.uint64))) for side, half in enumerate((left, right))]
         return np.stack(keys, axis=1).view(np.int64)
 
-    def gaps(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the text around each word and each space of the chosen lines, and the line of each key.
+    def gaps(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the text around words and spaces, and the line of each key.
 
-        Two lines share a key exactly if they are at most one word apart.
+        Two lines share a key exactly if they are at most one word apart.  ``shared``
+        says which of its :meth:`halves` a line shares with another line.  The word that
+        differs lies in the other half, so only places there are taken.
         """
         starts, ends, first = self.word_edges()
-        places = self.words[chosen] + 1
+        chosen = np.flatnonzero(shared.any(axis=1))
+        words, left, right = self.words[chosen], shared[chosen, ::2].any(axis=1), shared[chosen, 1::2].any(axis=1)
+        low = np.where(right, 0, (words - 1) // 2)
+        high = np.where(left, words, np.minimum(words // 2 + 2, words))
+        places = high - low + 1
         owner = np.repeat(chosen, places)
-        number = np.arange(len(owner)) - np.repeat(np.cumsum(places) - places, places)
+        number = np.arange(len(owner)) - np.repeat(np.cumsum(places) - places - low, places)
         begin, end, last = self.offsets[owner], self.offsets[owner] + self.sizes[owner], number == self.words[owner]
         before = self.hashes.spans(begin, np.where(number > 0, ends[first[owner] + np.maximum(number, 1) - 1], begin))
         after = mix(self.hashes.spans(np.where(last, end, starts[first[owner] + number - last]), end) + np.uint64(1))
-        word = np.flatnonzero(~last)
+        word = np.flatnonzero(number < np.repeat(high, places))
         keys = np.concatenate((before + after, before[word] + after[word + 1]))
         return mix(keys).view(np.int64), np.concatenate((owner, owner[word]))
 
 
+def lists_of(keys: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+    """A list for each row of ``keys``, which is empty unless the row is chosen."""
+    ends = np.cumsum(chosen * keys.shape[1])
+    return pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), keys[chosen].ravel())
+
+
 def line_spots(doc_ids: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
     """Bits that stand for lines in a bitmap; :func:`mark_lines` sets the same ones."""
     return doc_ids % _ID_RANGE * _LINE_STEP + numbers
@@ -273,29 +294,22 @@ def near_lines(pairs: DataFrame, docs: DataFrame, params: LineParams) -> DataFra
     return materialize(close.distinct(), "near_lines")
 
 
-def one_word_apart(docs: DataFrame, params: LineParams, marked_lines: Broadcast) -> DataFrame:
-    """``doc_id, line`` of the marked lines that are one word apart from an earlier one.
+def one_word_apart(around: DataFrame) -> DataFrame:
+    """``doc_id, line`` of the lines that are one word apart from an earlier one, by their gaps (``key, doc_id, line``).
 
     Lines around the same gap are all one word apart, so the first of them stands
-    for the others and none are compared in pairs.  Only lines that share a half
-    with another line are taken apart at each word.
+    for the others and none are compared in pairs.
     """
-    def halve(source):
-        for block in line_blocks(source, params.one_word_from, unpacked(marked_lines.value[0])):
-            yield [block.halves().ravel()]
+    first = around.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("key", "first.*")
+    return around.join(first, ["key", "doc_id", "line"], "left_anti").select("doc_id", "line").distinct()
 
-    shared = map_rows(with_id(docs), "key long", halve).groupBy("key").count().where("count > 1").select("key")
-    shared_halves = docs.sparkSession.sparkContext.broadcast(packed(mark(shared, MARK_BITS)))
 
-    def take_apart(source):
-        halves = unpacked(shared_halves.value)
-        for block in line_blocks(source, params.one_word_from, unpacked(marked_lines.value[0])):
-            keys, owner = block.gaps(np.flatnonzero(is_marked(halves, block.halves()).any(axis=1)))
-            yield [keys, block.doc_ids[owner], block.numbers[owner]]
+def may_be_near(one: str, other: str, edits: int) -> Column:
+    """Whether the signatures of two lines (columns or structs of that name) allow so few edits."""
+    def changed(field: str) -> Column:
+        return F.bit_count(F.col(f"{one}.{field}").bitwiseXOR(F.col(f"{other}.{field}")))
 
-    around = materialize(map_rows(with_id(docs), "key long, doc_id long, line long", take_apart), "line_gaps")
-    first = around.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("key", "first.*")
-    return around.join(first, ["key", "doc_id", "line"], "left_anti").select("doc_id", "line").distinct()
+    return (changed("letters") <= 2 * edits) & (changed("pairs") <= 4 * edits)
 
 
 def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFrame:
@@ -310,32 +324,42 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
 
     def describe(source):
         for block in line_blocks(source, 1):
-            segments = [keys if words >= params.min_words else None
-                        for keys, words in zip(block.segments(params.edits), block.words)]
-            yield [block.doc_ids, block.numbers, block.text_keys(), block.signatures(), segments]
-
-    lines = materialize(map_rows(with_id(docs), "doc_id long, line long, text_key long, signature long, "
-                                 "segments array<long>", describe), "lines")
-    firsts = materialize(lines.groupBy("text_key").agg(F.min(F.struct("doc_id", "line", "signature", "segments")).alias("first"))
+            yield [block.doc_ids, block.numbers, block.text_keys(), block.signatures(), block.pair_signatures(),
+                   lists_of(block.segments(params.edits), block.words >= params.min_words),
+                   lists_of(block.halves(), block.words >= params.one_word_from)]
+
+    described = ["letters", "pairs", "segments", "halves"]
+    lines = materialize(map_rows(with_id(docs), "doc_id long, line long, text_key long, letters long, pairs long, "
+                                 "segments array<long>, halves array<long>", describe), "lines")
+    firsts = materialize(lines.groupBy("text_key").agg(F.min(F.struct("doc_id", "line", *described)).alias("first"))
                          .select("text_key", "first.*"), "line_firsts")
     place = ["doc_id", "line"]
     exact = lines.join(firsts, ["text_key", *place], "left_anti").select(*place)
 
-    at = F.struct(*place).alias("at")
-    firsts = firsts.where("segments is not null")
-    indexed = firsts.select(F.explode("segments").alias("key"), at, "signature")
-    sent = context.broadcast((packed(mark_lines(firsts)), packed(mark(indexed.select("key"), MARK_BITS))))
+    at, signature = F.struct(*place).alias("at"), F.struct("letters", "pairs").alias("signature")
+    indexed = firsts.select(F.explode("segments").alias("key"), at, signature)
+    shared_halves = (firsts.select(F.explode("halves").alias("key")).groupBy("key").count()
+                     .where("count > 1").select("key"))
+    compared = firsts.where((F.size("segments") > 0) | (F.size("halves") > 0))
+    sent = context.broadcast([packed(mark_lines(compared)), packed(mark(indexed.select("key"), MARK_BITS)),
+                              packed(mark(shared_halves, MARK_BITS))])
 
     def look_up(source):
-        marked_lines, marked_keys = map(unpacked, sent.value)
-        for block in line_blocks(source, params.min_words, marked_lines):
+        marked_lines, marked_keys, marked_halves = map(unpacked, sent.value)
+        for block in line_blocks(source, min(params.min_words, params.one_word_from), marked_lines):
             keys, owner = block.lookups(params.edits)
-            found = np.flatnonzero(is_marked(marked_keys, keys))
+            found = np.flatnonzero(is_marked(marked_keys, keys) & (block.words[owner] >= params.min_words))
             owner = owner[found]
-            yield [keys[found], block.doc_ids[owner], block.numbers[owner], block.signatures()[owner]]
-
-    looking = map_rows(with_id(docs), "key long, doc_id long, line long, signature long", look_up)
-    looking = looking.select("key", at, "signature", F.lit(False).alias("own"))
+            yield [keys[found], block.doc_ids[owner], block.numbers[owner], block.signatures()[owner],
+                   block.pair_signatures()[owner], np.zeros(len(owner), bool)]
+            long_enough = (block.words >= params.one_word_from)[:, None]
+            keys, owner = block.gaps(is_marked(marked_halves, block.halves()) & long_enough)
+            none = np.zeros(len(owner), np.int64)
+            yield [keys, block.doc_ids[owner], block.numbers[owner], none, none, np.ones(len(owner), bool)]
+
+    found = materialize(map_rows(with_id(docs), "key long, doc_id long, line long, letters long, pairs long, gap boolean",
+                                 look_up), "line_keys")
+    looking = found.where("not gap").select("key", at, signature, F.lit(False).alias("own"))
     # Dealt out once, for both the summary of each key and the join with it.
     listed = looking.unionByName(indexed.withColumn("own", F.lit(True))).repartition("key")
     # Keys of a single line have nothing to compare.
@@ -347,23 +371,21 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
     def candidates(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
-    def alike(one: str, other: str):
-        return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= 2 * params.edits
-
-    to_first = members.where((F.col("at") != F.col("first.at")) & alike("signature", "first.signature"))
+    to_first = members.where((F.col("at") != F.col("first.at")) & may_be_near("signature", "first.signature", params.edits))
     near = near_lines(candidates(to_first.select(F.col("at").alias("x"), F.col("first.at").alias("y"))), docs, params)
 
     # A line that is known to repeat needs no other partner, but may be the partner of a later line.
-    known = near.select(at, F.lit(True).alias("known"))
+    near = near.unionByName(materialize(one_word_apart(found.where("gap").select("key", *place)), "line_words"))
+    known = near.distinct().select(at, F.lit(True).alias("known"))
     members = members.drop("first").join(known, "at", "left").fillna(False, ["known"])
     own = members.where("own").select("key", F.col("at").alias("y"), F.col("signature").alias("signature_y"),
                                       F.col("known").alias("known_y"))
     later_is_open = F.when(F.col("at") > F.col("y"), ~F.col("known")).otherwise(~F.col("known_y"))
     others = members.join(own, (members["key"] == own["key"]) & (F.col("at") != F.col("y"))
-                          & alike("signature", "signature_y") & later_is_open)
+                          & may_be_near("signature", "signature_y", params.edits) & later_is_open)
     rest = near_lines(candidates(others.select(F.col("at").alias("x"), "y")), docs, params)
     # Copies of a line that nearly repeats an earlier one are reported as copies.
-    return exact.unionByName(near).unionByName(rest).unionByName(one_word_apart(docs, params, sent)).distinct()
+    return exact.unionByName(near).unionByName(rest).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, params: LineParams = LineParams(), least_words: int = 1) -> DataFrame:
