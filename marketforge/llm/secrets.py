@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 #: More alternative strings than this in one place count as unknown text.
 MAX_STRINGS = 64
+#: Matches are located in runs of this many, because adding to an array copies it.
+RUN = 64
+SPANS = "array<struct<start:int,place:int,kind:string,end:int,size:int>>"
 
 
 @dataclass(frozen=True)
@@ -123,15 +126,26 @@ def rule_spans(text: Column, rule: SecretRule, place: int) -> Column:
                            F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"),
                            F.split(text, rule.pattern, -1).alias("gap"))
     # A match starts where the texts between and within the earlier matches end.
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,place:int,kind:string,end:int,size:int>>").alias("spans"))
-    def step(state, m):
+    none = F.array().cast(SPANS)
+
+    def step(state: Column, m: Column) -> Column:
         begin = state["at"] + F.length(m["gap"])
         end = begin + F.coalesce(F.length(m["whole"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"),
                         end.alias("end"), F.length(m["part"]).alias("size"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-    spans = F.aggregate(matches, start, step, lambda state: state["spans"])
+
+    def add_run(found: Column, run: Column) -> Column:
+        before = F.struct(F.element_at(found, -1)["at"].alias("at"), none.alias("spans"))
+        return F.concat(found, F.array(F.aggregate(run, before, step)))
+
+    def located(matches: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(RUN)), lambda k: F.slice(matches, k, F.lit(RUN)))
+        start = F.array(F.struct(F.lit(0).alias("at"), none.alias("spans")))
+        return F.aggregate(runs, start, add_run, lambda found: F.flatten(F.transform(found, lambda run: run["spans"])))
+
+    # As the only element of an array the matches are computed once, not for every run.
+    spans = F.flatten(F.transform(F.array(matches), located))
     return F.filter(spans, lambda s: s["size"] >= rule.min_length)
 
 
@@ -145,7 +159,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + E
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     grams = sorted({g for clauses in queries.values() for clause in clauses for option in clause for g in option})
     indexed = {kind: clauses for kind, clauses in queries.items() if clauses}
-    none = F.array().cast("array<struct<start:int,place:int,kind:string,end:int,size:int>>")
+    none = F.array().cast(SPANS)
     if indexed:
         found = candidates(docs.sparkSession, posting_lists(docs, grams), indexed)
         found = found.withColumnRenamed("doc_id", "_id")
