@@ -1,10 +1,13 @@
 """Score texts with a probabilistic suffix tree learned from the corpus.
 
-A text is its words in lower case, each followed by a space, then a line feed
-as the end.  The tree predicts the next byte from the longest retained suffix
-of the bytes before it, so it also gives unseen words a sensible probability.
-A context is retained if it is frequent enough and its next-symbol
-distribution diverges from that of the context one byte shorter.
+A text is its words in lower case and one end.  The tree predicts each of them
+from the longest retained suffix of the words before it.  A context is retained
+if it occurs a fixed number of times and its next words diverge from what the
+shorter context predicts, so the tree grows with the corpus.
+
+What a text gains from each context is a sum over its word n-grams.  The tree is
+therefore a table of keys and values: frequent keys are sent to every task, all
+others are joined, and no task ever holds the whole tree.
 """
 
 from __future__ import annotations
@@ -14,30 +17,36 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketforge.llm.marks import is_marked, mark, packed, unpacked
+from marketforge.llm.near_duplicates import gram_spots, shared_grams, spot_parts
 from marketforge.llm.text import RollingHash, map_rows, split_words, with_id, word_bounds
 from marketforge.sources.stored import materialize
 
 END = b"\n"
-GRAM, WORD = 0, 1
+#: The bitmap of the keys of the tree has 2 to this power bits.
+KEY_BITS = 29
 
 
 @dataclass(frozen=True)
 class TreeParams:
     """Size and smoothing of the tree.
 
-    ``min_share`` is the least share of all positions that a context needs, so
-    the tree has at most ``(depth + 1) / min_share`` contexts at any corpus size.
+    A context has at most ``depth`` words and occurs ``min_context`` times or more.
+    It knows the next words seen ``min_count`` times (2 at least) after it; the others
+    leave their share to the shorter context.  ``min_gain`` is what a context must tell
+    about each next word, in nats.
     """
 
-    depth: int = 6
-    min_share: float = 3e-6
-    min_gain: float = 3.0
-    smoothing: float = 4.0
-    #: Words with at least this share of all tokens are sent to every task; others are joined.
-    common_share: float = 2e-6
+    depth: int = 2
+    min_context: int = 4
+    min_count: int = 2
+    min_gain: float = 1.0
+    smoothing: float = 1.0
+    #: Keys with at least this share of all tokens are sent to every task; others are joined.
+    common_share: float = 3e-7
 
 
 def pieces(batch: dict[str, list], limit: int = 1_000_000) -> Iterator[tuple[list, list[list[bytes]]]]:
@@ -54,23 +63,6 @@ def pieces(batch: dict[str, list], limit: int = 1_000_000) -> Iterator[tuple[lis
         yield ids, texts
 
 
-def byte_grams(texts: list[list[bytes]], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Code of each byte with the ``depth`` bytes before it, and where each text starts.
-
-    The newest byte is the lowest.  Before a text there are only line feeds.
-    """
-    pad = END * depth
-    bodies = [b" ".join(words) for words in texts]
-    data = np.frombuffer(pad + pad.join(bodies), np.uint8)
-    sizes = np.array([len(body) for body in bodies])
-    codes = np.zeros(len(data) - depth, np.uint64)
-    for back in range(depth + 1):
-        codes |= data[depth - back:len(data) - back].astype(np.uint64) << np.uint64(8 * back)
-    starts = np.cumsum(sizes) - sizes
-    own = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * depth, sizes)
-    return codes[own], starts
-
-
 def word_hashes(texts: list[list[bytes]]) -> np.ndarray:
     """Hash of every token of every text, one after the other."""
     joined, starts, ends = word_bounds([word for words in texts for word in words])
@@ -97,110 +89,104 @@ class Tally:
         self.keys, self.counts, self._new = keys[heads], np.add.reduceat(counts, heads) if len(keys) else counts, []
 
 
-def count_corpus(docs: DataFrame, params: TreeParams) -> DataFrame:
-    """``kind, key, count`` of all byte n-grams and words of the training texts.
+def joined_key(context: np.ndarray, parent: np.ndarray, size: int) -> np.ndarray:
+    """Key of an n-gram of ``size`` words from those of all but its last and all but its first word."""
+    turn = np.uint64(11 * size)
+    return context ^ (parent << turn | parent >> (np.uint64(64) - turn))
+
+
+def joined_key_column(size: int) -> Column:
+    """The same over the columns ``context`` and ``parent``."""
+    turned = F.shiftleft("parent", 11 * size).bitwiseOR(F.shiftrightunsigned("parent", 64 - 11 * size))
+    return F.col("context").bitwiseXOR(turned)
+
+
+def word_grams(texts: list[list[bytes]], depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size from 1 word on: size, place of the last words, and keys of context, parent and n-gram.
+
+    Places count the tokens of all texts; no n-gram crosses from one text to the next.
+    """
+    keys = word_hashes(texts)
+    sizes = np.array([len(text) for text in texts])
+    number = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    yield 1, np.arange(len(keys)), keys, keys, keys
+    for size in range(2, depth + 2):
+        longer = np.zeros(len(keys), np.uint64)
+        longer[1:] = joined_key(keys[:-1], keys[1:], size)
+        at = np.flatnonzero(number >= size - 1)
+        yield size, at, keys[at - 1], keys[at], longer[at]
+        keys = longer
+
+
+def count_words(docs: DataFrame, params: TreeParams) -> DataFrame:
+    """``key, count`` of the words, in parts; rows with a ``part`` hold the spots of longer n-grams.
 
     Every task adds up its own counts before they are shuffled.
     """
-    def batches(source):
-        tallies = {GRAM: Tally(), WORD: Tally()}
+    def spot_rows(spots):
+        parts, offsets = spot_parts(spots)
+        return [[None] * len(parts), [None] * len(parts), parts, offsets]
+
+    def word_rows(tally):
+        tally.merge()
+        for lo in range(0, len(tally.keys), 500_000):
+            keys = tally.keys[lo:lo + 500_000].view(np.int64)
+            yield [keys, tally.counts[lo:lo + 500_000], [None] * len(keys), [None] * len(keys)]
 
-        def flush(kind: int):
-            tally, tallies[kind] = tallies[kind], Tally()
-            tally.merge()
-            for lo in range(0, len(tally.keys), 500_000):
-                keys = tally.keys[lo:lo + 500_000].view(np.int64)
-                yield [np.full(len(keys), kind, np.int32), keys, tally.counts[lo:lo + 500_000]]
+    def batches(source):
+        words, spots, size = Tally(), [], 0
+        for batch in source:
+            for _, texts in pieces(batch):
+                for length, _, _, _, keys in word_grams(texts, params.depth):
+                    if length == 1:
+                        words.add(keys)
+                    else:
+                        spots.append(gram_spots(keys))
+                        size += len(keys)
+                if size > 8_000_000:
+                    yield spot_rows(spots)
+                    spots, size = [], 0
+                if len(words.keys) > 4_000_000:
+                    yield from word_rows(words)
+                    words = Tally()
+        if size:
+            yield spot_rows(spots)
+        yield from word_rows(words)
+
+    return map_rows(with_id(docs), "key long, count long, part long, spots binary", batches)
+
+
+def count_grams(docs: DataFrame, repeated: np.ndarray, params: TreeParams) -> DataFrame:
+    """``size, context, parent, count`` of the n-grams of two words or more that occur ``min_count`` times."""
+    sent = docs.sparkSession.sparkContext.broadcast(packed(repeated))
+
+    def add_up(held):
+        for size, rows in held.items():
+            contexts, parents, keys = (np.concatenate(column) for column in zip(*rows))
+            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            for lo in range(0, len(first), 500_000):
+                part = first[lo:lo + 500_000]
+                yield [np.full(len(part), size, np.int32), contexts[part].view(np.int64), parents[part].view(np.int64),
+                       counts[lo:lo + 500_000]]
 
+    def batches(source):
+        marked = unpacked(sent.value)
+        held, total = {}, 0
         for batch in source:
             for _, texts in pieces(batch):
-                tallies[GRAM].add(byte_grams(texts, params.depth)[0])
-                tallies[WORD].add(word_hashes(texts))
-                for kind in (GRAM, WORD):
-                    if len(tallies[kind].keys) > 4_000_000:
-                        yield from flush(kind)
-        for kind in (GRAM, WORD):
-            yield from flush(kind)
-
-    parts = map_rows(with_id(docs), "kind int, key long, count long", batches)
-    return parts.groupBy("kind", "key").agg(F.sum("count").alias("count"))
-
-
-class SuffixTree:
-    """Retained contexts with their next-symbol distributions, as sorted arrays by depth."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], params: TreeParams):
-        """``levels[d]``: sorted codes of ``d`` context bytes and the next one, counts, and context totals."""
-        self.params = params
-        smooth = params.smoothing
-        root = np.full(256, smooth / 256)
-        if len(levels[0][0]):
-            root[levels[0][0].astype(np.int64)] += levels[0][1]
-        self.root = np.log10(root / root.sum())
-        kept = [np.zeros(0, np.uint64)]
-        gains = []
-        for d in range(1, params.depth + 1):
-            keys, counts, totals = levels[d]
-            contexts, owner = np.unique(keys >> np.uint64(8), return_inverse=True)
-            above = np.searchsorted(levels[d - 1][0], keys & np.uint64((1 << 8 * d) - 1))
-            gain = np.bincount(owner, counts * np.log(
-                counts / totals / (levels[d - 1][1][above] / levels[d - 1][2][above])), len(contexts))
-            gains.append((contexts, gain > params.min_gain * np.bincount(owner, minlength=len(contexts))))
-        wanted = np.zeros(0, np.uint64)
-        for d in range(params.depth, 0, -1):
-            contexts, diverges = gains[d - 1]
-            wanted = np.union1d(contexts[diverges], wanted & np.uint64((1 << 8 * d) - 1))
-            kept.insert(1, wanted)
-        self.contexts = kept
-        self.entries = [(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))]
-        self.backoff = [np.zeros(0)]
-        for d in range(1, params.depth + 1):
-            keys, counts, totals = levels[d]
-            mine = np.isin(keys >> np.uint64(8), kept[d])
-            keys, counts, totals = keys[mine], counts[mine], totals[mine]
-            below = 10 ** self.log_probability(keys, d - 1)
-            self.entries.append((keys, np.log10((counts + smooth * below) / (totals + smooth))))
-            first = np.unique(keys >> np.uint64(8), return_index=True)[1]
-            self.backoff.append(np.log10(smooth / (totals[first] + smooth)))
-
-    def log_probability(self, grams: np.ndarray, depth: int | None = None) -> np.ndarray:
-        """log10 probability of the lowest byte of each code after the bytes above it."""
-        depth = self.params.depth if depth is None else depth
-        result, open_ = np.zeros(len(grams)), np.arange(len(grams))
-        for d in range(depth, 0, -1):
-            codes = grams[open_] & np.uint64((1 << 8 * (d + 1)) - 1)
-            at, known = find(self.contexts[d], codes >> np.uint64(8))
-            entry, seen = find(self.entries[d][0], codes)
-            seen &= known
-            result[open_[seen]] += self.entries[d][1][entry[seen]]
-            missed = known & ~seen
-            result[open_[missed]] += self.backoff[d][at[missed]]
-            open_ = open_[~seen]
-        result[open_] += self.root[(grams[open_] & np.uint64(255)).astype(np.int64)]
-        return result
-
-
-class ScoreCache:
-    """Scores of recent n-grams, each in the one slot that its hash names."""
-
-    def __init__(self, tree: SuffixTree, bits: int = 21):
-        self.tree, self.shift = tree, np.uint64(64 - bits)
-        self.grams = np.full(1 << bits, np.uint64(0xFFFFFFFFFFFFFFFF))
-        self.scores = np.zeros(1 << bits)
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        slots = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
-        result = self.scores[slots]
-        missing = np.flatnonzero(self.grams[slots] != grams)
-        if len(missing):
-            distinct, place = np.unique(grams[missing], return_inverse=True)
-            scores = self.tree.log_probability(distinct)
-            result[missing] = scores[place]
-            # Of several n-grams for one slot the last stays, with its own score.
-            slots = ((distinct * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
-            last = len(slots) - 1 - np.unique(slots[::-1], return_index=True)[1]
-            self.grams[slots[last]], self.scores[slots[last]] = distinct[last], scores[last]
-        return result
+                for size, _, contexts, parents, keys in word_grams(texts, params.depth):
+                    if size > 1:
+                        often = is_marked(marked, gram_spots(keys))
+                        held.setdefault(size, []).append((contexts[often], parents[often], keys[often]))
+                        total += np.count_nonzero(often)
+                if total > 6_000_000:
+                    yield from add_up(held)
+                    held, total = {}, 0
+        yield from add_up(held)
+
+    parts = map_rows(with_id(docs), "size int, context long, parent long, count long", batches)
+    return (parts.groupBy("size", "context", "parent").agg(F.sum("count").alias("count"))
+            .where(F.col("count") >= params.min_count))
 
 
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,35 +197,45 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-def learn_tree(counts: DataFrame, params: TreeParams) -> SuffixTree:
-    """Prune the counted n-grams to frequent contexts on the cluster, then build the tree.
+def learn_tree(docs: DataFrame, params: TreeParams) -> tuple[DataFrame, int, int]:
+    """The tree as a table ``key, count, is_word, value``, the number of tokens, and that of different ones.
 
-    Only contexts above ``min_share`` reach the driver, each with at most 256 symbols.
+    The value of a word is the log10 of its count plus one.  The value of a context
+    (its inverted key) is the log10 share that it leaves to the shorter context.  That of
+    an n-gram is what its last word gains over that share.
     """
-    grams = counts.where(F.col("kind") == GRAM)
-    total = grams.agg(F.sum("count")).first()[0] or 0
-    # Shorter n-grams are few, so they are added up from those one byte shorter than the longest.
-    shorter = materialize(
-        grams.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * params.depth) - 1)).alias("key"))
-        .agg(F.sum("count").alias("count")), "suffix_tree_shorter")
-    masks = F.inline(F.array(*[F.struct(F.lit(d).alias("d"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask"))
-                               for d in range(params.depth)]))
-    by_depth = (shorter.select("key", "count", masks)
-                .groupBy("d", F.col("key").bitwiseAND(F.col("mask")).alias("key"))
-                .agg(F.sum("count").alias("count"))
-                .unionByName(grams.select(F.lit(params.depth).alias("d"), "key", "count")))
-    frequent = (by_depth.groupBy("d", F.shiftright("key", 8).alias("context"))
-                .agg(F.sum("count").alias("total"), F.collect_list(F.struct("key", "count")).alias("next"))
-                .where(F.col("total") >= params.min_share * total)
-                .select("d", "total", F.inline("next")))
-    table = frequent.toArrow()
-    d, key, count, all_ = (table.column(name).to_numpy() for name in ("d", "key", "count", "total"))
-    levels = []
-    for k in range(params.depth + 1):
-        mine = np.flatnonzero(d == k)
-        mine = mine[np.argsort(key[mine], kind="stable")]
-        levels.append((key[mine].astype(np.uint64), count[mine].astype(float), all_[mine].astype(float)))
-    return SuffixTree(levels, params)
+    described = materialize(count_words(docs, params), "suffix_tree_words")
+    words = materialize(described.where("part is null").groupBy("key").agg(F.sum("count").alias("count")), "suffix_tree_counts")
+    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    grams = materialize(count_grams(docs, shared_grams(described.where("part is not null")), params), "suffix_tree_grams")
+
+    table = words.select("key", "count", F.lit(True).alias("is_word"), F.log10(F.col("count") + 1.0).alias("value"))
+    shorter = words.select("key", "count", ((F.col("count") + 1.0) / (tokens + distinct + 1.0)).alias("chance"))
+    for size in range(2, params.depth + 2):
+        contexts = shorter.where(F.col("count") >= params.min_context).select(
+            F.col("key").alias("context"), F.col("count").alias("total"))
+        found = materialize(
+            grams.where(F.col("size") == size).drop("size")
+            .join(shorter.select(F.col("key").alias("parent"), "chance"), "parent").join(contexts, "context"),
+            "suffix_tree_next")
+        gain = F.sum(F.col("count") * F.log(F.col("count") / F.col("total") / F.col("chance")))
+        smooth = F.lit(params.smoothing) * F.count("*")
+        kept = (found.groupBy("context").agg(
+                    F.first("total").alias("count"), gain.alias("gain"), F.count("*").alias("next"),
+                    (F.first("total") + smooth).alias("whole"), (F.first("total") - F.sum("count") + smooth).alias("left"))
+                .where(F.col("gain") > params.min_gain * F.col("next")))
+        kept = materialize(kept.select("context", "count", "whole", (F.col("left") / F.col("whole")).alias("rest")),
+                           "suffix_tree_contexts")
+        # Without a retained context the chance is that of the shorter one.
+        smoothed = F.coalesce(F.col("count") / F.col("whole") + F.col("rest") * F.col("chance"), "chance")
+        shorter = materialize(
+            found.join(kept.drop("count"), "context", "left")
+            .select(joined_key_column(size).alias("key"), "count", smoothed.alias("chance"),
+                    F.log10(smoothed / F.col("chance") / F.col("rest")).alias("value")), "suffix_tree_level")
+        table = (table.unionByName(shorter.where("value is not null").select("key", "count", F.lit(False).alias("is_word"), "value"))
+                 .unionByName(kept.select(F.bitwise_not("context").alias("key"), "count", F.lit(False).alias("is_word"),
+                                          F.log10("rest").alias("value"))))
+    return table, tokens, distinct
 
 
 def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:
@@ -247,46 +243,54 @@ def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeP
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: tokens
     (words and one end), those seen in training, training tokens, and the log10
-    probabilities under single-word counts and under the suffix tree.  Null and
-    empty texts are a single end.  Repeated rows are scored each for itself.
+    probabilities under single-word counts and under the suffix tree.  All unseen
+    words count as one.  Null and empty texts are a single end.  Repeated rows are
+    scored each for itself.
     """
-    spark = docs.sparkSession
-    counts = materialize(count_corpus(training, params), "suffix_tree_counts")
-    words = counts.where(F.col("kind") == WORD).select("key", "count")
-    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("count") >= params.common_share * tokens).orderBy("key").toArrow()
-    common_keys = common.column("key").to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(common_keys)
-    sent = spark.sparkContext.broadcast(
-        (learn_tree(counts, params), common_keys[order], common.column("count").to_numpy()[order]))
+    tree, tokens, distinct = learn_tree(training, params)
+    common = tree.where(F.col("count") >= params.common_share * tokens).drop("count").toArrow()
+    keys = common.column("key").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    sent = docs.sparkSession.sparkContext.broadcast(
+        (keys[order], common.column("is_word").to_numpy()[order], common.column("value").to_numpy()[order],
+         packed(mark(tree.select("key"), KEY_BITS))))
 
     def batches(source):
-        tree, keys, seen = sent.value
-        cache = ScoreCache(tree)
+        keys, is_word, value, marked = sent.value
+        marked = unpacked(marked)
         for batch in source:
-            for ids, texts in pieces(batch, limit=400_000):
-                grams, starts = byte_grams(texts, params.depth)
-                scores = np.add.reduceat(cache.score(grams), starts)
-                hashes = word_hashes(texts)
+            for ids, texts in pieces(batch):
                 sizes = np.array([len(text) for text in texts])
                 owner = np.repeat(np.arange(len(texts)), sizes)
-                at, known = find(keys, hashes)
-                logs = np.bincount(owner[known], np.log10(seen[at[known]] + 1.0), len(texts))
-                rare = np.split(hashes[~known].view(np.int64),
-                                np.cumsum(np.bincount(owner[~known], minlength=len(texts)))[:-1])
-                row_ids = np.frombuffer(os.urandom(8 * len(ids)), np.int64)
-                yield [row_ids, ids, sizes, np.bincount(owner[known], minlength=len(texts)), logs, scores, rare]
+                wanted, owners = [], []
+                for size, at, contexts, _, grams in word_grams(texts, params.depth):
+                    for part in ([grams] if size == 1 else [grams, ~contexts]):
+                        in_tree = is_marked(marked, part)
+                        wanted.append(part[in_tree])
+                        owners.append(owner[at[in_tree]])
+                wanted, owners = np.concatenate(wanted), np.concatenate(owners)
+                at, known = find(keys, wanted)
+                mine, at = owners[known], at[known]
+                word = is_word[at]
+                rare = np.flatnonzero(~known)
+                rare = rare[np.argsort(owners[rare], kind="stable")]
+                lists = np.split(wanted[rare].view(np.int64), np.cumsum(np.bincount(owners[rare], minlength=len(texts)))[:-1])
+                yield [np.frombuffer(os.urandom(8 * len(ids)), np.int64), ids, sizes,
+                       np.bincount(mine[word], minlength=len(texts)),
+                       np.bincount(mine[word], value[at[word]], len(texts)),
+                       np.bincount(mine[~word], value[at[~word]], len(texts)), lists]
 
     passed = materialize(map_rows(
         with_id(docs), "row_id long, doc_id long, n_tokens long, n_common long, common_logs double, "
-        "score double, rare array<long>", batches), "suffix_tree_scores")
-    # Words too rare for every task to know are looked up by a join, once per text and word.
-    rare = (passed.select("row_id", F.explode("rare").alias("key")).groupBy("row_id", "key")
-            .agg(F.count("*").alias("n")).join(words, "key").groupBy("row_id")
-            .agg(F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("count") + 1.0)).alias("rare_logs")))
+        "common_gains double, rare array<long>", batches), "suffix_tree_scores")
+    rare = (passed.select("row_id", F.explode("rare").alias("key"))
+            .join(tree.where(F.col("count") < params.common_share * tokens), "key").groupBy("row_id")
+            .agg(F.count_if("is_word").alias("n_rare"), F.sum(F.when(F.col("is_word"), F.col("value"))).alias("rare_logs"),
+                 F.sum(F.when(~F.col("is_word"), F.col("value"))).alias("rare_gains")))
     zero = F.lit(0.0)
+    base = (F.col("common_logs") + F.coalesce("rare_logs", zero)
+            - F.col("n_tokens") * float(np.log10(tokens + distinct + 1)))
     return (passed.drop("rare").join(rare, "row_id", "left")
             .select("doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("common_logs") + F.coalesce("rare_logs", zero)
-                     - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"), "score"))
+                    F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+                    (base + F.col("common_gains") + F.coalesce("rare_gains", zero)).alias("score")))
