@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketforge.llm.marks import is_marked, mark, packed, unpacked
-from marketforge.llm.near_duplicates import gram_spots, shared_grams, spot_parts
+from marketforge.llm.near_duplicates import PART, SHARED_BITS, gram_spots, spot_parts
 from marketforge.llm.text import RollingHash, map_rows, split_words, with_id, word_bounds
 from marketforge.sources.stored import materialize
 
@@ -35,8 +35,8 @@ class TreeParams:
     """Size and smoothing of the tree.
 
     A context has at most ``depth`` words and occurs ``min_context`` times or more.
-    It knows the next words seen ``min_count`` times (2 at least) after it; the others
-    leave their share to the shorter context.  ``min_gain`` is what a context must tell
+    It knows the next words seen ``min_count`` times after it; the others leave
+    their share to the shorter context.  ``min_gain`` is what a context must tell
     about each next word, in nats.
     """
 
@@ -156,9 +156,31 @@ def count_words(docs: DataFrame, params: TreeParams) -> DataFrame:
     return map_rows(with_id(docs), "key long, count long, part long, spots binary", batches)
 
 
-def count_grams(docs: DataFrame, repeated: np.ndarray, params: TreeParams) -> DataFrame:
+def frequent_spots(described: DataFrame, least: tuple[int, ...]) -> list[np.ndarray]:
+    """For each number in ``least``, a bitmap of the n-grams that may occur that often.
+
+    The bitmaps have a fixed size.  N-grams that share a bit are counted without need, which costs time only.
+    """
+    def add_up(source):
+        seen = {}
+        for batch in source:
+            for part, spots in zip(batch["part"], batch["spots"]):
+                counts = np.bincount(np.frombuffer(spots, np.uint16), minlength=PART) + seen.get(part, 0)
+                seen[part] = np.minimum(counts, max(least)).astype(np.uint8)
+        for part, counts in seen.items():
+            yield [[part], [b"".join(np.packbits(counts >= n, bitorder="little").tobytes() for n in least)]]
+
+    bitmaps = np.zeros((len(least), (1 << SHARED_BITS) // PART, PART // 8), np.uint8)
+    rows = described.select("part", "spots").repartition(64, "part")
+    for row in map_rows(rows, "part long, bits binary", add_up).toLocalIterator():
+        bitmaps[:, row.part] = np.frombuffer(row.bits, np.uint8).reshape(len(least), -1)
+    return [bitmap.ravel() for bitmap in bitmaps]
+
+
+def count_grams(docs: DataFrame, described: DataFrame, params: TreeParams) -> DataFrame:
     """``size, context, parent, count`` of the n-grams of two words or more that occur ``min_count`` times."""
-    sent = docs.sparkSession.sparkContext.broadcast(packed(repeated))
+    spots = frequent_spots(described, (params.min_count, params.min_context))
+    sent = docs.sparkSession.sparkContext.broadcast([packed(bitmap) for bitmap in spots])
 
     def add_up(held):
         for size, rows in held.items():
@@ -170,13 +192,15 @@ def count_grams(docs: DataFrame, repeated: np.ndarray, params: TreeParams) -> Da
                        counts[lo:lo + 500_000]]
 
     def batches(source):
-        marked = unpacked(sent.value)
+        repeated, frequent = map(unpacked, sent.value)
         held, total = {}, 0
         for batch in source:
             for _, texts in pieces(batch):
                 for size, _, contexts, parents, keys in word_grams(texts, params.depth):
                     if size > 1:
-                        often = is_marked(marked, gram_spots(keys))
+                        often = is_marked(repeated, gram_spots(keys))
+                        if size > 2:
+                            often &= is_marked(frequent, gram_spots(contexts))
                         held.setdefault(size, []).append((contexts[often], parents[often], keys[often]))
                         total += np.count_nonzero(often)
                 if total > 6_000_000:
@@ -189,12 +213,24 @@ def count_grams(docs: DataFrame, repeated: np.ndarray, params: TreeParams) -> Da
             .where(F.col("count") >= params.min_count))
 
 
-def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each key in a sorted table, and whether it is there."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
+class KeyIndex:
+    """Places of sorted 64-bit hashes, found by their first bits and a few steps from there."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.append(keys, np.uint64(0xFFFFFFFFFFFFFFFF))
+        bits = max(8, len(keys).bit_length() + 1)
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ``wanted`` keys are there, and the place of each of those."""
+        at = self.starts[(wanted >> self.shift).astype(np.int64)]
+        ahead = np.flatnonzero(self.keys[at] < wanted)
+        while len(ahead):
+            at[ahead] += 1
+            ahead = ahead[self.keys[at[ahead]] < wanted[ahead]]
+        known = (self.keys[at] == wanted) & (at < len(self.keys) - 1)
+        return known, at[known]
 
 
 def learn_tree(docs: DataFrame, params: TreeParams) -> tuple[DataFrame, int, int]:
@@ -207,35 +243,34 @@ def learn_tree(docs: DataFrame, params: TreeParams) -> tuple[DataFrame, int, int
     described = materialize(count_words(docs, params), "suffix_tree_words")
     words = materialize(described.where("part is null").groupBy("key").agg(F.sum("count").alias("count")), "suffix_tree_counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    grams = materialize(count_grams(docs, shared_grams(described.where("part is not null")), params), "suffix_tree_grams")
+    grams = materialize(count_grams(docs, described.where("part is not null"), params), "suffix_tree_grams")
 
     table = words.select("key", "count", F.lit(True).alias("is_word"), F.log10(F.col("count") + 1.0).alias("value"))
     shorter = words.select("key", "count", ((F.col("count") + 1.0) / (tokens + distinct + 1.0)).alias("chance"))
     for size in range(2, params.depth + 2):
         contexts = shorter.where(F.col("count") >= params.min_context).select(
             F.col("key").alias("context"), F.col("count").alias("total"))
-        found = materialize(
-            grams.where(F.col("size") == size).drop("size")
-            .join(shorter.select(F.col("key").alias("parent"), "chance"), "parent").join(contexts, "context"),
-            "suffix_tree_next")
+        found = (grams.where(F.col("size") == size).drop("size")
+                 .join(shorter.select(F.col("key").alias("parent"), "chance"), "parent").join(contexts, "context"))
         gain = F.sum(F.col("count") * F.log(F.col("count") / F.col("total") / F.col("chance")))
         smooth = F.lit(params.smoothing) * F.count("*")
+        # Dealt out by context already, so neither this nor the join below moves the rows again.
         kept = (found.groupBy("context").agg(
-                    F.first("total").alias("count"), gain.alias("gain"), F.count("*").alias("next"),
-                    (F.first("total") + smooth).alias("whole"), (F.first("total") - F.sum("count") + smooth).alias("left"))
-                .where(F.col("gain") > params.min_gain * F.col("next")))
-        kept = materialize(kept.select("context", "count", "whole", (F.col("left") / F.col("whole")).alias("rest")),
-                           "suffix_tree_contexts")
+                    gain.alias("gain"), F.count("*").alias("next"), (F.first("total") + smooth).alias("whole"),
+                    (F.first("total") - F.sum("count") + smooth).alias("left"))
+                .where(F.col("gain") > params.min_gain * F.col("next"))
+                .select("context", "whole", (F.col("left") / F.col("whole")).alias("rest")))
         # Without a retained context the chance is that of the shorter one.
         smoothed = F.coalesce(F.col("count") / F.col("whole") + F.col("rest") * F.col("chance"), "chance")
         shorter = materialize(
-            found.join(kept.drop("count"), "context", "left")
-            .select(joined_key_column(size).alias("key"), "count", smoothed.alias("chance"),
+            found.join(kept, "context", "left")
+            .select(joined_key_column(size).alias("key"), "count", smoothed.alias("chance"), "context", "total", "rest",
                     F.log10(smoothed / F.col("chance") / F.col("rest")).alias("value")), "suffix_tree_level")
-        table = (table.unionByName(shorter.where("value is not null").select("key", "count", F.lit(False).alias("is_word"), "value"))
-                 .unionByName(kept.select(F.bitwise_not("context").alias("key"), "count", F.lit(False).alias("is_word"),
-                                          F.log10("rest").alias("value"))))
-    return table, tokens, distinct
+        states = shorter.where("rest is not null").groupBy("context").agg(F.first("total").alias("count"), F.first("rest").alias("rest"))
+        table = (table.unionByName(shorter.where("rest is not null").select("key", "count", F.lit(False).alias("is_word"), "value"))
+                 .unionByName(states.select(F.bitwise_not("context").alias("key"), "count", F.lit(False).alias("is_word"),
+                                            F.log10("rest").alias("value"))))
+    return materialize(table, "suffix_tree"), tokens, distinct
 
 
 def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:
@@ -257,7 +292,7 @@ def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeP
 
     def batches(source):
         keys, is_word, value, marked = sent.value
-        marked = unpacked(marked)
+        marked, index = unpacked(marked), KeyIndex(keys)
         for batch in source:
             for ids, texts in pieces(batch):
                 sizes = np.array([len(text) for text in texts])
@@ -269,8 +304,8 @@ def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeP
                         wanted.append(part[in_tree])
                         owners.append(owner[at[in_tree]])
                 wanted, owners = np.concatenate(wanted), np.concatenate(owners)
-                at, known = find(keys, wanted)
-                mine, at = owners[known], at[known]
+                known, at = index.find(wanted)
+                mine = owners[known]
                 word = is_word[at]
                 rare = np.flatnonzero(~known)
                 rare = rare[np.argsort(owners[rare], kind="stable")]
