@@ -347,10 +347,11 @@ def group_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams
 def keep_one_of_each_group(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Documents without words and rows without an id stay.  Of rows that repeat an id one stays.
+    Documents without words and rows without an id stay.  Of rows that repeat id and
+    text one stays.  Different texts with one id stay or go together.
     """
     grouped = group_near_duplicates(docs, params)
     copies = grouped.where("component_id <> doc_id").select("doc_id").distinct()
     known = docs.where(F.col("doc_id").isNotNull())
-    kept = known.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = known.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
     return kept.unionByName(docs.where(F.col("doc_id").isNull()))
