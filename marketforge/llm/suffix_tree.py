@@ -13,6 +13,7 @@ others are joined, and no task ever holds the whole tree.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -125,7 +126,9 @@ def count_words(docs: DataFrame, params: TreeParams) -> DataFrame:
     """
     def spot_rows(spots):
         parts, offsets = spot_parts(spots)
-        return [[None] * len(parts), [None] * len(parts), parts, offsets]
+        # Sorted offsets lie close together, so their steps shrink to about half.
+        steps = [zlib.compress(np.diff(np.frombuffer(part, np.uint16), prepend=np.uint16(0)), 1) for part in offsets]
+        return [[None] * len(parts), [None] * len(parts), parts, steps]
 
     def word_rows(tally):
         tally.merge()
@@ -165,7 +168,8 @@ def frequent_spots(described: DataFrame, least: tuple[int, ...]) -> list[np.ndar
         seen = {}
         for batch in source:
             for part, spots in zip(batch["part"], batch["spots"]):
-                counts = np.bincount(np.frombuffer(spots, np.uint16), minlength=PART) + seen.get(part, 0)
+                offsets = np.cumsum(np.frombuffer(zlib.decompress(spots), np.uint16), dtype=np.int64)
+                counts = np.bincount(offsets, minlength=PART) + seen.get(part, 0)
                 seen[part] = np.minimum(counts, max(least)).astype(np.uint8)
         for part, counts in seen.items():
             yield [[part], [b"".join(np.packbits(counts >= n, bitorder="little").tobytes() for n in least)]]
@@ -270,7 +274,7 @@ def learn_tree(docs: DataFrame, params: TreeParams) -> tuple[DataFrame, int, int
         table = (table.unionByName(shorter.where("rest is not null").select("key", "count", F.lit(False).alias("is_word"), "value"))
                  .unionByName(states.select(F.bitwise_not("context").alias("key"), "count", F.lit(False).alias("is_word"),
                                             F.log10("rest").alias("value"))))
-    return materialize(table, "suffix_tree"), tokens, distinct
+    return table, tokens, distinct
 
 
 def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:
