@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketforge.functions.columns import SECONDS_PER_DAY
-from marketforge.sources.stored import materialize
+from marketforge.sources import stored
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,16 @@ RECIPE_ID = ["Key", "Building", "Duration"]
 MAX_ROUNDS = 100
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Join this table by shuffling it: tables that grow with the catalog are never collected to be broadcast."""
+    return df.hint("merge")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store a round's result and read it back, to be joined by shuffling."""
+    return shuffled(stored.materialize(df, name))
+
+
 def recipe_lines(inputs: DataFrame, outputs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid input and output items of each distinct recipe, null tickers dropped."""
     ins = (inputs.where(F.col("InputMaterial").isNotNull())
@@ -46,8 +56,8 @@ def goods_tiers(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> DataFr
     """
     recipe_inputs = materialize(ins.select(*RECIPE_ID, "Ticker").distinct(), "tier_inputs")
     recipe_outputs = materialize(outs.select(*RECIPE_ID, "Ticker").distinct(), "tier_outputs")
-    universe = (materials.select("Ticker").unionByName(recipe_inputs.select("Ticker"))
-                .unionByName(recipe_outputs.select("Ticker")).distinct())
+    universe = shuffled(materials.select("Ticker").unionByName(recipe_inputs.select("Ticker"))
+                        .unionByName(recipe_outputs.select("Ticker")).distinct())
     produced = recipe_outputs.select("Ticker").distinct()
     input_free = recipe_outputs.join(recipe_inputs.select(*RECIPE_ID).distinct(), RECIPE_ID, "left_anti")
     seeds = (universe.join(produced, "Ticker", "left_anti")
@@ -69,7 +79,7 @@ def goods_tiers(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> DataFr
         if new.isEmpty():
             break
         # A union of file-backed rounds: later rounds re-read files, never replay plans.
-        tiers = tiers.unionByName(new)
+        tiers = shuffled(tiers.unionByName(new))
     return tiers
 
 
@@ -77,9 +87,9 @@ def production_tier(ins: DataFrame, outs: DataFrame, materials: DataFrame) -> Da
     """Production depth and number of producing recipes of every catalog good."""
     producers = (outs.select(*RECIPE_ID, "Ticker").distinct()
                  .groupBy("Ticker").agg(F.count(F.lit(1)).alias("Producers")))
-    return (materials.select("Ticker")
+    return (shuffled(materials).select("Ticker")
             .join(goods_tiers(ins, outs, materials), "Ticker", "left")
-            .join(producers, "Ticker", "left")
+            .join(shuffled(producers), "Ticker", "left")
             .select("Ticker", "Tier", F.coalesce("Producers", F.lit(0)).cast("bigint").alias("Producers")))
 
 
@@ -112,7 +122,7 @@ def raw_material_bill(ins: DataFrame, outs: DataFrame, materials: DataFrame) ->
         new = (parts.where(F.col("Tier") == tier).join(bills.withColumnRenamed("Ticker", "Input"), "Input")
                .groupBy("Ticker", "RawMaterial")
                .agg(F.sum(F.col("PerUnit") * F.col("UnitsPerUnit")).alias("UnitsPerUnit")))
-        bills = bills.unionByName(materialize(new, "bill_tier"))
+        bills = shuffled(bills.unionByName(materialize(new, "bill_tier")))
     produced = tiers.where(F.col("Tier") > 0).join(materials.select("Ticker"), "Ticker", "left_semi")
     return bills.join(produced, "Ticker", "left_semi")
 
@@ -124,7 +134,7 @@ def upstream_materials(ins: DataFrame, outs: DataFrame, materials: DataFrame) ->
     path found in round d-1 by one edge and keeps only (good, upstream)
     pairs not seen before, so the first depth found is the least.
     """
-    edges = (ins.select(*RECIPE_ID, F.col("Ticker").alias("Upstream"))
+    edges = (shuffled(ins).select(*RECIPE_ID, F.col("Ticker").alias("Upstream"))
              .join(outs.select(*RECIPE_ID, F.col("Ticker").alias("Via")), RECIPE_ID)
              .select("Upstream", "Via").distinct())
     edges = materialize(edges, "recipe_edges")
@@ -142,7 +152,7 @@ def upstream_materials(ins: DataFrame, outs: DataFrame, materials: DataFrame) ->
         step = materialize(step, "upstream_frontier")
         if step.isEmpty():
             break
-        found = found.unionByName(step)
+        found = shuffled(found.unionByName(step))
         frontier = step
     return found
 
@@ -156,9 +166,9 @@ def make_or_buy_cost(ins: DataFrame, outs: DataFrame, prices: DataFrame, labor:
     per output, the least of the buy price and the recipe costs.  Iteration
     stops when no cost moves by more than ``tolerance`` (relative).
     """
-    usable = (outs.select(*RECIPE_ID).distinct()
-              .where(F.col("Duration") > 0)
-              .join(labor.select("Building", "TotalLaborCostPerDay"), "Building"))
+    usable = shuffled(outs.select(*RECIPE_ID).distinct()
+                      .where(F.col("Duration") > 0)
+                      .join(labor.select("Building", "TotalLaborCostPerDay"), "Building"))
     recipe_labor = usable.select(
         *RECIPE_ID,
         (F.col("TotalLaborCostPerDay") * F.col("Duration") / F.lit(float(SECONDS_PER_DAY))).alias("L"))

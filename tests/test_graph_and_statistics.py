@@ -8,7 +8,9 @@ from collections import defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from marketforge.operators import graph as gr
 from marketforge.plans import books, economics as econ, market
 from tests.compare import duckdb_over
 
@@ -102,6 +104,15 @@ def test_upstream_materials_brute_force(spark, folder):
     assert got == expected
 
 
+def test_rounds_of_the_recipe_graph_are_never_broadcast(spark, capsys):
+    pairs = spark.createDataFrame([("AAA", "BBB"), ("BBB", "CCC")], "Ticker string, Upstream string")
+    later = gr.materialize(pairs, "rounds").select(F.col("Upstream").alias("Ticker"), F.lit(2).alias("Depth"))
+    joined = pairs.join(later, "Ticker")
+    assert joined.count() == 1
+    joined.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_make_or_buy_brute_force(spark, folder):
     con = duckdb_over(folder)
     prices = {r.Ticker: r.BidPrice for r in econ.evaluated_prices(spark, folder).collect()}
