@@ -16,9 +16,9 @@ from marketforge.sources.tables import Tables
 DEFAULT_CLOCK = "2024-03-15 00:00:00"
 
 
-def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+def _deduped(spark: SparkSession, data_dir: str, *dealt_by: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return bk.dedup(bk.both_sides(t.asks, t.bids))
+    return bk.dedup(bk.both_sides(t.asks, t.bids), *dealt_by)
 
 
 def book_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def latest_book_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_of_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best prices, spread, depth and imbalance of every book at every capture."""
-    return bk.top_of_book(_deduped(spark, data_dir))
+    return bk.top_of_book(_deduped(spark, data_dir, *bk.CAPTURE_KEY))
 
 
 def daily_book_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def seller_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_inferred_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and value traded per good, exchange and day, inferred from falling counts."""
-    return bk.inferred_fills(bk.inferred_fill_pairs(_deduped(spark, data_dir)))
+    return bk.inferred_fills(bk.inferred_fill_pairs(_deduped(spark, data_dir, *bk.ORDER_KEY)))
 
 
 def cross_exchange_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:

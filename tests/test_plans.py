@@ -51,3 +51,8 @@ def test_book_scans_read_only_needed_columns(spark, odd):
 def test_candle_filter_reaches_the_scan(spark, odd):
     plan = _full_plan(spark, market.recent_volume_history(spark, odd))
     assert "EqualTo(Ticker,WTR)" in plan and "EqualTo(Interval,DAY_ONE)" in plan
+
+
+def test_top_of_book_shuffles_the_books_once(spark, odd):
+    plan = books.top_of_book_history(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
