@@ -74,7 +74,7 @@ def cross_exchange_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_book_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile ask per good and exchange."""
-    return bk.approx_book_price_quantiles(_deduped(spark, data_dir))
+    return bk.approx_book_price_quantiles(_deduped(spark, data_dir, *bk.ORDER_KEY))
 
 
 def approx_distinct_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

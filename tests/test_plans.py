@@ -56,3 +56,9 @@ def test_candle_filter_reaches_the_scan(spark, odd):
 def test_top_of_book_shuffles_the_books_once(spark, odd):
     plan = books.top_of_book_history(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_price_quantiles_keep_no_table_of_rows_in_map_tasks(spark, odd):
+    plan = books.approx_book_price_quantiles(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    first_shuffle = plan.rindex("Exchange hashpartitioning")
+    assert "Aggregate" not in plan[first_shuffle:]
