@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketforge.operators.candles import MILLIS_PER_DAY
+from marketforge.sources.stored import materialize
 
 
 def ticker_features(keyed: DataFrame, materials: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def ask_fill_labels(deduped_asks: DataFrame, horizon_hours: int = 24) -> DataFra
     So are rows whose outcome is unknown: captures less than ``horizon_hours``
     before the last one, and orders that vanish within that time without a lower
     count, as they may have sold out or been withdrawn.
-    Both windows hold the captures of one order.
+    Both windows hold the captures of one order, and rows dealt out by order
+    are not shuffled for them.
     """
     asks = deduped_asks.where(F.col("ExchangeCode").isNotNull() & F.col("ItemCount").isNotNull()
                               & (F.col("ItemCost") > 0))
@@ -75,28 +77,28 @@ def ask_fill_labels(deduped_asks: DataFrame, horizon_hours: int = 24) -> DataFra
     horizon = horizon_hours * MILLIS_PER_DAY // 24 // 1000
     later = Window.partitionBy("OrderId").orderBy(secs).rangeBetween(1, horizon)
     newest = deduped_asks.agg(F.max(secs)).scalar()
-    labelled = (asks.join(best, ["MaterialTicker", "ExchangeCode", "captured_at"])
-                .select("OrderId", "MaterialTicker", "ExchangeCode", "captured_at", "ItemCost",
-                        "ItemCount", "BestAsk", F.min("ItemCount").over(later).alias("next_min"),
-                        F.max(secs).over(Window.partitionBy("OrderId")).alias("last_seen")))
+    labelled = asks.select("OrderId", "MaterialTicker", "ExchangeCode", "captured_at", "ItemCost", "ItemCount",
+                           F.min("ItemCount").over(later).alias("next_min"),
+                           F.max(secs).over(Window.partitionBy("OrderId")).alias("last_seen"))
     fell = F.coalesce(F.col("next_min") < F.col("ItemCount"), F.lit(False))
     labelled = labelled.where((secs + horizon <= newest) & (fell | (F.col("last_seen") >= secs + horizon)))
-    return labelled.select(
-        "OrderId", "MaterialTicker", "ExchangeCode", "captured_at",
-        (F.col("ItemCost") / F.col("BestAsk") - 1.0).alias("Premium"),
-        fell.cast("double").alias("Filled"))
+    return (labelled.withColumn("Filled", fell.cast("double")).drop("ItemCount", "next_min", "last_seen")
+            .join(best, ["MaterialTicker", "ExchangeCode", "captured_at"])
+            .select("OrderId", "MaterialTicker", "ExchangeCode", "captured_at",
+                    (F.col("ItemCost") / F.col("BestAsk") - 1.0).alias("Premium"), "Filled"))
 
 
 def fill_probability_model(labelled: DataFrame, test_share: int = 20, seed: int = 11):
     """Logistic model of fill probability; returns ``(held-out predictions, test AUC)``.
 
     Orders are split into training and held-out sets by a hash of OrderId,
-    so all captures of one order fall on the same side.
+    so all captures of one order fall on the same side.  The labelled rows are
+    stored once, as every step of fitting and scoring reads them again.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     split = F.pmod(F.xxhash64("OrderId", F.lit(seed)), F.lit(100)) < test_share
-    data = labelled.withColumn("log_premium", F.log1p(F.greatest(F.col("Premium"), F.lit(0.0))))
+    data = materialize(labelled, "ask_fill_labels").withColumn("log_premium", F.log1p(F.greatest(F.col("Premium"), F.lit(0.0))))
     train, test = data.where(~split), data.where(split)
     stages = [
         StringIndexer(inputCols=["MaterialTicker", "ExchangeCode"], outputCols=["t_idx", "x_idx"],

@@ -135,7 +135,7 @@ def fill_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketforge.operators import books as bk
     from marketforge.operators import models
     t = Tables(spark, data_dir)
-    deduped = bk.dedup(bk.with_side(t.asks, "ask"))
+    deduped = bk.dedup(bk.with_side(t.asks, "ask"), "OrderId")
     predictions, _ = models.fill_probability_model(models.ask_fill_labels(deduped))
     return predictions
 

@@ -47,3 +47,14 @@ def test_asks_without_a_known_outcome_are_not_labelled(spark):
                                        "captured_at timestamp, ItemCost double, ItemCount bigint")
     labels = {(r.OrderId, r.Filled) for r in models.ask_fill_labels(asks).collect()}
     assert labels == {("falls", 1.0), ("stays", 0.0)}
+
+
+def test_fill_model_labels_asks_once(spark):
+    """Made-up asks of 60 orders at two prices; the dearer ones stay unsold."""
+    labelled = spark.range(60).selectExpr(
+        "CAST(id AS STRING) AS OrderId", "'AAA' AS MaterialTicker", "'X1' AS ExchangeCode",
+        "TIMESTAMP'2024-03-01 00:00:00' AS captured_at", "CAST(id % 2 AS DOUBLE) AS Premium",
+        "CAST((id + 1) % 2 AS DOUBLE) * row_number() OVER (PARTITION BY id ORDER BY id) AS Filled")
+    predictions, auc = models.fill_probability_model(labelled)
+    assert auc == 1.0
+    assert "Window" not in predictions._jdf.queryExecution().executedPlan().toString()
