@@ -55,7 +55,7 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 def create_book_history(spark: SparkSession, table: str) -> None:
     """Create an empty managed book history partitioned by capture hour and batch."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({BOOK_HISTORY_DDL}) USING parquet "
-              "PARTITIONED BY (snapshot_date, snapshot_hour, batch_id)")
+              "OPTIONS (compression 'zstd') PARTITIONED BY (snapshot_date, snapshot_hour, batch_id)")
 
 
 def read_book_history(spark: SparkSession, table: str) -> DataFrame:

@@ -90,6 +90,13 @@ def test_retention_rewrites_only_mixed_batches(spark):
     assert set(files()) == {"new", "in", "day"}
 
 
+def test_book_histories_are_stored_with_strong_compression(spark, odd):
+    asks_table, _ = books.history_tables(spark, "compression_test")
+    hs.append_book_history(spark, bk.stamp(bk.with_side(Tables(spark, odd).asks, "ask")), asks_table, batch_id=0)
+    files = spark.table(asks_table).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_replayed_append_adds_nothing(spark, odd):
     hs.create_database(spark, "replay_test", fresh_folder())
     table = "replay_test.asks"
