@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketforge.operators.books import SNAPSHOT_COLUMNS
+from marketforge.operators.books import SNAPSHOT_COLUMNS, book_label
 from marketforge.operators.candles import CANDLE_COLUMNS, RAW_CANDLE_COLUMNS, upsert_candles
 from marketforge.operators.past import OVERRIDE_KEY, override_versions, settled_edits
 from marketforge.session import dynamic_partition_overwrite
@@ -69,10 +69,12 @@ def append_book_history(spark: SparkSession, stamped: DataFrame, table: str, bat
     Re-running the same batch id replaces that batch's partitions, so a
     replayed batch never adds copies; rows repeated inside a batch are kept.
     """
-    rows = stamped.select(*SNAPSHOT_COLUMNS,
-                          F.to_date("timestamp").alias("snapshot_date"), F.hour("timestamp").alias("snapshot_hour"),
-                          F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-    _replace_partitions(rows.hint("rebalance", "snapshot_date", "snapshot_hour"), table)
+    hours = {"snapshot_date": F.to_date("timestamp"), "snapshot_hour": F.hour("timestamp")}
+    # What follows from other columns is added after the shuffle.
+    rows = (stamped.drop("CXTicker").withColumns(hours).hint("rebalance", *hours)
+            .withColumns({"CXTicker": book_label(), "batch_id": F.lit(int(batch_id)).cast("bigint")})
+            .select(*SNAPSHOT_COLUMNS, *hours, "batch_id"))
+    _replace_partitions(rows, table)
 
 
 def _replace_partitions(rows: DataFrame, table: str) -> None:
