@@ -276,6 +276,20 @@ def test_stream_state_holds_recent_rows_only(spark):
     assert spark.read.parquet(f"{base}/top_of_book_handler/result").count() == 143
 
 
+def test_top_of_book_stream_writes_one_file_for_each_capture(spark):
+    """Made-up asks of 40 goods at three captures."""
+    rows = spark.range(120).selectExpr(
+        "CAST(id AS STRING) AS OrderId", "CONCAT('G', id % 40) AS MaterialTicker", "'CI1' AS ExchangeCode", "'c' AS CompanyId",
+        "'n' AS CompanyName", "'C' AS CompanyCode", "1L AS ItemCount", "2.0D AS ItemCost",
+        "TIMESTAMP'2024-03-01 00:00:00' + MAKE_DT_INTERVAL(0, id % 3) AS captured_at",
+        "TIMESTAMP'2024-03-01 04:00:00' AS landed_at")
+    base = fresh_folder()
+    sb.top_of_book_handler(spark, f"{base}/state", f"{base}/result")(bk.with_side(rows, "ask"), 0)
+    stored = spark.read.parquet(f"{base}/result")
+    assert stored.count() == 120
+    assert len(stored.inputFiles()) == 3
+
+
 def test_candle_stream_equals_batch_upsert(spark, odd):
     raw = Tables(spark, odd).candles_raw
     base = fresh_folder()
