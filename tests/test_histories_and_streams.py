@@ -290,6 +290,13 @@ def test_top_of_book_stream_writes_one_file_for_each_capture(spark):
     assert len(stored.inputFiles()) == 3
 
 
+def test_fill_stream_shuffles_the_books_once(spark, odd):
+    t = Tables(spark, odd)
+    rows = bk.dedup(bk.both_sides(t.asks, t.bids), *bk.ORDER_KEY)
+    plan = sb.with_neighbours(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_candle_stream_equals_batch_upsert(spark, odd):
     raw = Tables(spark, odd).candles_raw
     base = fresh_folder()
