@@ -281,6 +281,7 @@ def near_lines(pairs: DataFrame, docs: DataFrame, params: LineParams) -> DataFra
     texts = (map_rows(with_id(docs), "doc_id long, line long, content binary", fetch)
              .join(wanted, ["doc_id", "line"], "left_semi"))
     texts = materialize(texts.select(F.struct("doc_id", "line").alias("at"), "content"), "line_texts")
+    marked.destroy()
     compared = (pairs.join(texts.withColumnsRenamed({"at": "a", "content": "x"}), "a")
                 .join(texts.withColumnsRenamed({"at": "b", "content": "y"}), "b"))
 
@@ -359,6 +360,7 @@ def repeated_lines(docs: DataFrame, params: LineParams = LineParams()) -> DataFr
 
     found = materialize(map_rows(with_id(docs), "key long, doc_id long, line long, letters long, pairs long, gap boolean",
                                  look_up), "line_keys")
+    sent.destroy()
     looking = found.where("not gap").select("key", at, signature, F.lit(False).alias("own"))
     # Dealt out once, for both the summary of each key and the join with it.
     listed = looking.unionByName(indexed.withColumn("own", F.lit(True))).repartition("key")

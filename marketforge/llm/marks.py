@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of one of the bitmaps that Spark's bitmap functions build.
 _PART = 4096
+#: A folded bitmap has at least this many bits for each that is set.
+_SPARSE = 32
 
 
 def mark(keys: DataFrame, bits: int) -> np.ndarray:
@@ -22,13 +24,21 @@ def mark(keys: DataFrame, bits: int) -> np.ndarray:
     parts = (keys.where(F.col(keys.columns[0]).isNotNull()).groupBy(F.bitmap_bucket_number(spot).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits")))
     marked = np.zeros(max(_PART, 1 << bits >> 3), np.uint8)
-    for row in parts.toLocalIterator():
-        marked[(row.part - 1) * _PART:row.part * _PART] = np.frombuffer(row.bits, np.uint8)
+    # One job for all parts; together they are no larger than the bitmap.
+    for part, found in zip(*parts.toArrow().to_pydict().values()):
+        marked[(part - 1) * _PART:part * _PART] = np.frombuffer(found, np.uint8)
     return marked
 
 
 def packed(bitmap: np.ndarray) -> bytes:
-    """A bitmap as it is sent to every task; few of its bits are set, so it shrinks a lot."""
+    """A bitmap as it is sent to every task.
+
+    While few of its bits are set it is folded in half, as if it had been made with one bit less,
+    so it takes little memory in the tasks.
+    """
+    count = int(np.bitwise_count(bitmap).sum(dtype=np.int64))
+    while len(bitmap) > _PART and count * _SPARSE <= len(bitmap) * 4:
+        bitmap = bitmap[:len(bitmap) // 2] | bitmap[len(bitmap) // 2:]
     return zlib.compress(bitmap, 1)
 
 

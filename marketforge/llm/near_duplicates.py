@@ -22,7 +22,8 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketforge.llm.components import connected_components
@@ -55,11 +56,20 @@ def gram_spots(grams: np.ndarray) -> np.ndarray:
 
 
 def spot_parts(spots: list[np.ndarray]) -> tuple[np.ndarray, list[bytes]]:
-    """Sorted spots by part of the bitmap, each as its 16-bit offset there."""
+    """Spots by part of the bitmap, packed for :func:`spot_offsets`.
+
+    Sorted offsets lie close together, so their steps shrink to about half.
+    """
     ordered = np.sort(np.concatenate(spots).astype(np.uint32))
     parts, first = np.unique(ordered // PART, return_index=True)
     offsets = (ordered % PART).astype(np.uint16)
-    return parts, [offsets[a:b].tobytes() for a, b in zip(first, [*first[1:], len(offsets)])]
+    return parts, [zlib.compress(np.diff(offsets[a:b], prepend=np.uint16(0)), 1)
+                   for a, b in zip(first, [*first[1:], len(offsets)])]
+
+
+def spot_offsets(data: bytes) -> np.ndarray:
+    """Sorted offsets of the spots of one part."""
+    return np.cumsum(np.frombuffer(zlib.decompress(data), np.uint16), dtype=np.int64)
 
 
 def describe_sets(docs: DataFrame, params: JaccardParams) -> DataFrame:
@@ -106,18 +116,18 @@ def shared_grams(described: DataFrame) -> np.ndarray:
         seen = {}  # per spot: bit 0 if seen once, bit 1 if seen again
         for batch in source:
             for part, spots in zip(batch["part"], batch["spots"]):
-                spots = np.frombuffer(spots, np.uint16)
+                spots = spot_offsets(spots)
                 state = seen.setdefault(part, np.zeros(PART, np.uint8))
                 state[spots] = state[spots] << 1 | 1
                 state[spots[1:][spots[1:] == spots[:-1]]] = 3
                 state &= 3
         for part, state in seen.items():
-            yield [[part], [np.packbits(state == 3, bitorder="little").tobytes()]]
+            yield [[part], [zlib.compress(np.packbits(state == 3, bitorder="little"), 1)]]
 
     shared = np.zeros((1 << SHARED_BITS) // 8, np.uint8)
     rows = described.where("part is not null").select("part", "spots").repartition(64, "part")
-    for row in map_rows(rows, "part long, bits binary", add_up).toLocalIterator():
-        shared[row.part * PART // 8:(row.part + 1) * PART // 8] = np.frombuffer(row.bits, np.uint8)
+    for row in map_rows(rows, "part long, bits binary", add_up).collect():
+        shared[row.part * PART // 8:(row.part + 1) * PART // 8] = np.frombuffer(zlib.decompress(row.bits), np.uint8)
     return shared
 
 
@@ -181,8 +191,9 @@ def join_keys(grams: np.ndarray, magnitudes: np.ndarray, shared: np.ndarray, lim
     return np.concatenate(keys), np.concatenate(ranks)
 
 
-def inverted_lists(docs: DataFrame, firsts: DataFrame, described: DataFrame, params: JaccardParams) -> DataFrame:
-    """``key, id, n, rank``: the join keys of the documents ``firsts``, dealt out by key."""
+def inverted_lists(docs: DataFrame, firsts: DataFrame, described: DataFrame,
+                   params: JaccardParams) -> tuple[DataFrame, Broadcast]:
+    """``key, id, n, rank``: the join keys of the documents ``firsts``, dealt out by key; and what its tasks were sent."""
     magnitudes, mean_list = gram_frequencies(described.where("chunk is not null"))
     limit = small_set_limit(mean_list, params)
     sent = docs.sparkSession.sparkContext.broadcast((magnitudes, packed(shared_grams(described)), packed(mark(firsts, ID_BITS))))
@@ -199,7 +210,7 @@ def inverted_lists(docs: DataFrame, firsts: DataFrame, described: DataFrame, par
                     yield [keys.view(np.int64), np.full(len(keys), ids[k]), np.full(len(keys), len(grams), np.int32),
                            ranks.astype(np.int32)]
 
-    return map_rows(with_id(docs), "key long, id long, n int, rank int", batches).repartition("key")
+    return map_rows(with_id(docs), "key long, id long, n int, rank int", batches).repartition("key"), sent
 
 
 def shared_lists(listed: DataFrame) -> DataFrame:
@@ -294,6 +305,12 @@ def _candidates(pairs: DataFrame, params: JaccardParams) -> DataFrame:
     return pairs.where(possible).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def _may_be_smaller(member: str, params: JaccardParams) -> Column:
+    """Whether a list member can be similar enough to a set of its own size or a larger one."""
+    size, rank = F.col(f"{member}.n"), F.col(f"{member}.rank")
+    return (100 + params.percent) * (size - rank) >= 2 * params.percent * size
+
+
 def group_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row; a component is named by its smallest id.
 
@@ -308,18 +325,22 @@ def group_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams
     classes = materialize(filled.groupBy(*digest).agg(F.min("doc_id").alias("first")), "jaccard_classes")
     members = filled.join(classes, digest).select("doc_id", "first")
 
-    listed = inverted_lists(docs, classes.select("first"), described, params)
+    listed, sent = inverted_lists(docs, classes.select("first"), described, params)
     # Every member of a list is first compared with the one that has the smallest id.
     lists = materialize(shared_lists(listed), "jaccard_lists")
+    sent.destroy()
     links = linked(_candidates(lists.where("x.id <> y.id"), params), docs, params)
 
-    lists = lists.select("key", "x")
+    # A centre has met all members of its list, so it leaves the list.
+    lists = lists.where("x <> y").select("key", "x")
     for k in range(1, params.centre_rounds + 2):
         groups = connected_components(links)
         grouped = (lists.select("key", "x").join(groups, F.col("x.id") == F.col("id"), "left")
                    .select("key", "x", F.coalesce("component", "x.id").alias("component")))
-        # Only lists whose members are in different groups can still add a link that matters.
-        mixed = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+        # Only lists whose members are in different groups can still add a link that matters, and
+        # only if the shared gram is among the rarest of a member, as it is for the smaller of two linked sets.
+        mixed = (grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                            F.bool_or(_may_be_smaller("x", params)).alias("open")).where("lo < hi and open"))
         lists = materialize(grouped.join(mixed.select("key"), "key", "left_semi"), "jaccard_lists")
         if lists.isEmpty():
             break
@@ -327,7 +348,8 @@ def group_near_duplicates(docs: DataFrame, params: JaccardParams = JaccardParams
             # Another centre for each list, picked by a hash.
             others = lists.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(k), "key", "x.id"), "component", "x")).alias("c"))
             others = others.select("key", F.col("c.component").alias("other"), F.col("c.x").alias("y"))
-            pairs = lists.join(others, "key").where("component <> other")
+            met = lists.join(others, "key")
+            pairs, lists = met.where("component <> other"), met.where("x <> y").select("key", "x")
         else:
             pairs = lists.join(lists.select("key", F.col("component").alias("other"), F.col("x").alias("y")), "key")
             pairs = pairs.where("component < other")

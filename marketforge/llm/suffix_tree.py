@@ -12,17 +12,17 @@ others are joined, and no task ever holds the whole tree.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketforge.llm.marks import is_marked, mark, packed, unpacked
-from marketforge.llm.near_duplicates import PART, SHARED_BITS, gram_spots, spot_parts
+from marketforge.llm.near_duplicates import PART, SHARED_BITS, gram_spots, spot_offsets, spot_parts
 from marketforge.llm.text import RollingHash, map_rows, split_words, with_id, word_bounds
 from marketforge.sources.stored import materialize
 
@@ -126,9 +126,7 @@ def count_words(docs: DataFrame, params: TreeParams) -> DataFrame:
     """
     def spot_rows(spots):
         parts, offsets = spot_parts(spots)
-        # Sorted offsets lie close together, so their steps shrink to about half.
-        steps = [zlib.compress(np.diff(np.frombuffer(part, np.uint16), prepend=np.uint16(0)), 1) for part in offsets]
-        return [[None] * len(parts), [None] * len(parts), parts, steps]
+        return [[None] * len(parts), [None] * len(parts), parts, offsets]
 
     def word_rows(tally):
         tally.merge()
@@ -168,16 +166,15 @@ def frequent_spots(described: DataFrame, least: tuple[int, ...]) -> list[np.ndar
         seen = {}
         for batch in source:
             for part, spots in zip(batch["part"], batch["spots"]):
-                offsets = np.cumsum(np.frombuffer(zlib.decompress(spots), np.uint16), dtype=np.int64)
-                counts = np.bincount(offsets, minlength=PART) + seen.get(part, 0)
+                counts = np.bincount(spot_offsets(spots), minlength=PART) + seen.get(part, 0)
                 seen[part] = np.minimum(counts, max(least)).astype(np.uint8)
         for part, counts in seen.items():
-            yield [[part], [b"".join(np.packbits(counts >= n, bitorder="little").tobytes() for n in least)]]
+            yield [[part], [zlib.compress(np.concatenate([np.packbits(counts >= n, bitorder="little") for n in least]), 1)]]
 
     bitmaps = np.zeros((len(least), (1 << SHARED_BITS) // PART, PART // 8), np.uint8)
     rows = described.select("part", "spots").repartition(64, "part")
-    for row in map_rows(rows, "part long, bits binary", add_up).toLocalIterator():
-        bitmaps[:, row.part] = np.frombuffer(row.bits, np.uint8).reshape(len(least), -1)
+    for row in map_rows(rows, "part long, bits binary", add_up).collect():
+        bitmaps[:, row.part] = np.frombuffer(zlib.decompress(row.bits), np.uint8).reshape(len(least), -1)
     return [bitmap.ravel() for bitmap in bitmaps]
 
 
@@ -213,8 +210,10 @@ def count_grams(docs: DataFrame, described: DataFrame, params: TreeParams) -> Da
         yield from add_up(held)
 
     parts = map_rows(with_id(docs), "size int, context long, parent long, count long", batches)
-    return (parts.groupBy("size", "context", "parent").agg(F.sum("count").alias("count"))
-            .where(F.col("count") >= params.min_count))
+    grams = materialize(parts.groupBy("size", "context", "parent").agg(F.sum("count").alias("count"))
+                        .where(F.col("count") >= params.min_count), "suffix_tree_grams")
+    sent.destroy()
+    return grams
 
 
 class KeyIndex:
@@ -247,7 +246,7 @@ def learn_tree(docs: DataFrame, params: TreeParams) -> tuple[DataFrame, int, int
     described = materialize(count_words(docs, params), "suffix_tree_words")
     words = materialize(described.where("part is null").groupBy("key").agg(F.sum("count").alias("count")), "suffix_tree_counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    grams = materialize(count_grams(docs, described.where("part is not null"), params), "suffix_tree_grams")
+    grams = count_grams(docs, described.where("part is not null"), params)
 
     table = words.select("key", "count", F.lit(True).alias("is_word"), F.log10(F.col("count") + 1.0).alias("value"))
     shorter = words.select("key", "count", ((F.col("count") + 1.0) / (tokens + distinct + 1.0)).alias("chance"))
@@ -297,6 +296,8 @@ def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeP
     def batches(source):
         keys, is_word, value, marked = sent.value
         marked, index = unpacked(marked), KeyIndex(keys)
+        # Numbered within its task, a row has nearly the same id as the row before it, which takes little space.
+        next_row = TaskContext.get().partitionId() << 40
         for batch in source:
             for ids, texts in pieces(batch):
                 sizes = np.array([len(text) for text in texts])
@@ -314,7 +315,9 @@ def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeP
                 rare = np.flatnonzero(~known)
                 rare = rare[np.argsort(owners[rare], kind="stable")]
                 lists = np.split(wanted[rare].view(np.int64), np.cumsum(np.bincount(owners[rare], minlength=len(texts)))[:-1])
-                yield [np.frombuffer(os.urandom(8 * len(ids)), np.int64), ids, sizes,
+                rows = np.arange(next_row, next_row + len(ids))
+                next_row += len(ids)
+                yield [rows, ids, sizes,
                        np.bincount(mine[word], minlength=len(texts)),
                        np.bincount(mine[word], value[at[word]], len(texts)),
                        np.bincount(mine[~word], value[at[~word]], len(texts)), lists]
@@ -322,6 +325,7 @@ def score_texts(docs: DataFrame, training: DataFrame, params: TreeParams = TreeP
     passed = materialize(map_rows(
         with_id(docs), "row_id long, doc_id long, n_tokens long, n_common long, common_logs double, "
         "common_gains double, rare array<long>", batches), "suffix_tree_scores")
+    sent.destroy()
     rare = (passed.select("row_id", F.explode("rare").alias("key"))
             .join(tree.where(F.col("count") < params.common_share * tokens), "key").groupBy("row_id")
             .agg(F.count_if("is_word").alias("n_rare"), F.sum(F.when(F.col("is_word"), F.col("value"))).alias("rare_logs"),
